@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing characters with code point 0-32 (what Java's trim removes).
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# (``\z`` is the very end: Java's ``$`` would also match before a final newline.)
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # A server-time prefix: exactly 13 ASCII digits and a pipe.
 ENVELOPE_PREFIX = r"^[0-9]{13}\|"
 
@@ -17,7 +18,7 @@ def strip_control(c: Column) -> Column:
 
 
 def strip_trailing_pipes(c: Column) -> Column:
-    return F.regexp_replace(c, r"\|+$", "")
+    return F.regexp_replace(c, r"\|+\z", "")
 
 
 def is_envelope_line(line: Column) -> Column:

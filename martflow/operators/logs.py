@@ -104,7 +104,7 @@ def _parsed_envelopes(lines: DataFrame) -> DataFrame:
         F.substring("line", 1, 13).alias("server_time"),
         _envelope_body(F.col("line")).alias("body"),
         "dt",
-    ).select("server_time", F.expr("try_parse_json(body)").alias("v"), "dt")
+    ).select("server_time", "body", F.expr("try_parse_json(body)").alias("v"), "dt")
 
 
 def parse_envelopes(lines: DataFrame) -> DataFrame:
@@ -123,21 +123,24 @@ def explode_events(lines: DataFrame) -> DataFrame:
     """One row per event object (holding both ``en`` and ``kv``) of each kept envelope.
 
     Elements that are not objects, or lack either key, are skipped while
-    their siblings survive. ``event_json`` is the JSON text of ``kv``.
+    their siblings survive. ``event_json`` is the JSON text of ``kv`` with its
+    keys in their original order. The VARIANT parse tells objects from other
+    elements; a second, string-typed parse of ``et`` supplies the raw text.
     """
     env = _parsed_envelopes(lines).select(
         *_common_from_variant(),
         "server_time",
         F.expr("try_variant_get(v, '$.et', 'array<variant>')").alias("et"),
+        F.from_json("body", "et array<string>")["et"].alias("et_text"),
         "dt",
     )
-    events = env.select(*COMMON_COLUMNS, "server_time", "dt", F.explode("et").alias("e"))
-    events = events.select(
-        *COMMON_COLUMNS,
-        F.expr("try_variant_get(e, '$.en', 'string')").alias("event_name"),
-        F.expr("try_variant_get(e, '$.kv', 'variant')").alias("kv"),
-        "server_time",
-        "dt",
-    ).where(F.col("event_name").isNotNull() & F.col("kv").isNotNull())
-    return events.select(
-        *COMMON_COLUMNS, "event_name", F.to_json("kv").alias("event_json"), "server_time", "dt")
+    pairs = F.arrays_zip(F.col("et").alias("e"), F.col("et_text").alias("t"))
+    events = env.select(*COMMON_COLUMNS, "server_time", "dt", F.explode(pairs).alias("p"))
+    is_object = F.expr("schema_of_variant(p.e)").startswith("OBJECT")
+    holds = (F.expr("try_variant_get(p.e, '$.en', 'string')").isNotNull()
+             & F.expr("try_variant_get(p.e, '$.kv', 'variant')").isNotNull())
+    events = events.where(is_object & holds).select(
+        *COMMON_COLUMNS, F.from_json(F.col("p.t"), "en string, kv string").alias("ev"),
+        "server_time", "dt")
+    return events.select(*COMMON_COLUMNS, F.col("ev.en").alias("event_name"),
+                         F.col("ev.kv").alias("event_json"), "server_time", "dt")
