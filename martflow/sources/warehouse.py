@@ -73,7 +73,9 @@ class Warehouse:
         return df.withColumn(column, F.col(column).cast("date"))
 
     def read_day(self, table: str, day: _dt.date, column: str = "dt") -> DataFrame:
-        return self.read(table, column=column).where(F.col(column) == F.lit(day))
+        """One partition, read from its own folder (no listing of the other partitions)."""
+        df = self.spark.read.parquet(f"{self.path(table)}/{column}={day.isoformat()}")
+        return df.withColumn(column, F.lit(day))
 
     def count_day(self, table: str, day: _dt.date, column: str = "dt") -> int:
         return self.spark.read.parquet(f"{self.path(table)}/{column}={day.isoformat()}").count()
@@ -98,9 +100,3 @@ class Warehouse:
 
     def is_done(self, stage: str, day: _dt.date) -> bool:
         return self.exists(f"{self.root}/_progress/{stage}/{day.isoformat()}")
-
-    def clear_done(self, stage: str, day: _dt.date) -> None:
-        """Forget a marker this warehouse wrote (used before rerunning a stage)."""
-        fs, p = self._fs(f"{self.root}/_progress/{stage}/{day.isoformat()}")
-        if fs.exists(p):
-            fs.delete(p, False)
