@@ -190,3 +190,34 @@ def sale_detail_daily(lines: DataFrame, user_versions: DataFrame, skus: DataFram
         (F.months_between(F.col("dt"), F.col("birthday"), False) / 12).alias("user_age"),
         "sku_price", "sku_name", "sku_tm_id", "sku_category3_id", "spu_id",
         "sku_num", "order_count", "order_amount", "dt")
+
+
+def activity_daily(orders: DataFrame, activity_orders: DataFrame, activities: DataFrame,
+                   first: _dt.date | None, last: _dt.date) -> DataFrame:
+    """Per campaign and day D: campaign orders created on D, and those created on D-1 or D
+    that were paid on D. A campaign has a row on D when it has an order created on D-1 or D.
+
+    ``orders`` is the accumulated order fact (creation and payment times);
+    ``activity_orders`` links orders to campaigns; ``activities`` is the
+    campaign dimension, which may hold one row per rule, so it is reduced to
+    one row per campaign before the join. Each order emits at most three day
+    events, so any range of days is one aggregate.
+    """
+    links = activity_orders.select("order_id", "activity_id").dropDuplicates(["order_id"])
+    linked = orders.join(links, orders["id"] == links["order_id"])
+    cday, pday = F.to_date("create_time"), F.to_date("payment_time")
+    paid_in_time = F.when(F.datediff(pday, cday).between(0, 1), pday)
+    events = linked.select("activity_id", F.explode(F.array(
+        F.struct(cday.alias("dt"), F.lit(1).alias("o"), F.lit(0).alias("p")),
+        F.struct(F.date_add(cday, 1).alias("dt"), F.lit(0).alias("o"), F.lit(0).alias("p")),
+        F.struct(paid_in_time.alias("dt"), F.lit(0).alias("o"), F.lit(1).alias("p")))).alias("e"))
+    events = _days(events.select("activity_id", "e.dt", "e.o", "e.p"), first, last)
+    counts = events.groupBy("dt", "activity_id").agg(
+        F.sum("o").cast("bigint").alias("order_count"),
+        F.sum("p").cast("bigint").alias("payment_count"))
+    campaigns = activities.select(
+        F.col("id").alias("activity_id"), "activity_name", "activity_type", "start_time",
+        "end_time", "create_time").dropDuplicates(["activity_id"])
+    return counts.join(campaigns, "activity_id").select(
+        F.col("activity_id").alias("id"), "activity_name", "activity_type", "start_time",
+        "end_time", "create_time", "order_count", "payment_count", "dt")

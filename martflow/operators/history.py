@@ -105,3 +105,84 @@ def device_reports_range(device_daily: DataFrame, first: _dt.date, last: _dt.dat
     return wide.select(F.col("day").alias("dt"),
                        *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m)
                          for m in REPORT_COLUMNS])
+
+
+def active_devices_history(device_daily: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+    """The active-devices report for every day of [first, last]."""
+    r = device_reports_range(device_daily, first, last)
+    return r.select(
+        "dt", "day_count", "wk_count", "mn_count",
+        F.when(F.dayofweek("dt") == 1, "Y").otherwise("N").alias("is_weekend"),
+        F.when(F.last_day("dt") == F.col("dt"), "Y").otherwise("N").alias("is_monthend"))
+
+
+def _calendar(df: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+    return df.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("dt"))
+
+
+def member_summary_history(user_daily: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+    """The member report for every day of [first, last] from per-user first days.
+
+    As of D, a user is known once its first daily row is on or before D, and
+    paying once its first payment day is; those are running counts. Active,
+    new and new paying users are counts of that very day.
+    """
+    rows = user_daily.where(F.col("dt") <= F.lit(last))
+    per_user = rows.groupBy("user_id").agg(
+        F.min("dt").alias("seen"),
+        F.min(F.when(F.col("login_count") > 0, F.col("dt"))).alias("login"),
+        F.min(F.when(F.col("payment_count") > 0, F.col("dt"))).alias("pay"))
+    firsts = per_user.select(F.explode(F.array(
+        F.struct(F.lit("users").alias("m"), F.col("seen").alias("dt")),
+        F.struct(F.lit("payment_users").alias("m"), F.col("pay").alias("dt")),
+        F.struct(F.lit("day_new_users").alias("m"), F.col("login").alias("dt")),
+        F.struct(F.lit("day_new_payment_users").alias("m"), F.col("pay").alias("dt")))).alias("e")
+    ).select("e.m", "e.dt").where(F.col("dt").isNotNull())
+    daily_active = rows.where(F.col("login_count") > 0).select(
+        F.lit("day_users").alias("m"), "dt")
+    counts = firsts.unionByName(daily_active).groupBy("dt").pivot(
+        "m", ["users", "payment_users", "day_new_users", "day_new_payment_users", "day_users"]
+    ).count()
+    days = _calendar(user_daily, first, last).unionByName(
+        counts.select("dt").where(F.col("dt") < F.lit(first)))
+    filled = days.join(counts, "dt", "left").na.fill(0)
+    upto = Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
+    out = filled.select(
+        "dt", "day_users", "day_new_users", "day_new_payment_users",
+        F.sum("payment_users").over(upto).alias("payment_users"),
+        F.sum("users").over(upto).alias("users"))
+    out = out.where(F.col("dt") >= F.lit(first))
+    frac = [("day_users2users", "day_users", "users"),
+            ("payment_users2users", "payment_users", "users"),
+            ("day_new_users2users", "day_new_users", "day_users")]
+    return out.select(
+        "dt", *[F.col(c).cast("bigint").alias(c) for c in
+                ["day_users", "day_new_users", "day_new_payment_users", "payment_users", "users"]],
+        *[F.try_divide(F.col(a).cast("double"), F.col(b).cast("double")).alias(n)
+          for n, a, b in frac])
+
+
+def conversion_funnel_history(active: DataFrame, user_daily: DataFrame, first: _dt.date,
+                              last: _dt.date) -> DataFrame:
+    """The day funnel for every day of [first, last]; ``active`` holds (dt, day_count)."""
+    users = (user_daily.where(F.col("dt").between(F.lit(first), F.lit(last)))
+             .groupBy("dt").agg(
+                 F.count_if(F.col("cart_count") > 0).alias("cart_u_count"),
+                 F.count_if(F.col("order_count") > 0).alias("order_u_count"),
+                 F.count_if(F.col("payment_count") > 0).alias("payment_u_count")))
+    j = _calendar(user_daily, first, last).join(
+        active.select("dt", F.col("day_count").alias("total_visitor_m_count")), "dt", "left") \
+        .join(users, "dt", "left").na.fill(0)
+
+    def pct(a: str, b: str):
+        return F.try_divide(F.col(a).cast("double") * 100.0, F.col(b).cast("double"))
+
+    return j.select(
+        "dt", F.col("total_visitor_m_count").cast("bigint").alias("total_visitor_m_count"),
+        F.col("cart_u_count").cast("bigint").alias("cart_u_count"),
+        pct("cart_u_count", "total_visitor_m_count").alias("visitor2cart_convert_ratio"),
+        F.col("order_u_count").cast("bigint").alias("order_u_count"),
+        pct("order_u_count", "cart_u_count").alias("cart2order_convert_ratio"),
+        F.col("payment_u_count").cast("bigint").alias("payment_u_count"),
+        pct("payment_u_count", "order_u_count").alias("order2payment_convert_ratio"))

@@ -277,23 +277,26 @@ def payment_summary(user_daily: DataFrame, sku_daily: DataFrame, orders: DataFra
         "payment_avg_time")
 
 
-def brand_repurchase(sale_detail: DataFrame, day: _dt.date) -> DataFrame:
+def brand_repurchase(sale_detail: DataFrame, skus: DataFrame, day: _dt.date) -> DataFrame:
     """Over D's month to date, per brand and top-level category: buyers with at least one,
-    two and three purchases (order lines), and the repeat shares.
+    two and three purchases (order lines), and the shares of repeat buyers.
 
-    ``sale_detail`` needs ``sku_tm_id``, ``sku_category1_id`` and ``sku_category1_name``.
-    Aggregates per buyer first, then per brand and category.
+    ``sale_detail`` holds daily (user, SKU) purchases; ``skus`` is the flattened
+    SKU dimension, which supplies the top-level category. Purchases are summed
+    per buyer first, then counted per brand and category.
     """
     rows = sale_detail.where(_between("dt", month_start(day), day))
-    keys = ["sku_tm_id", "sku_category1_id", "sku_category1_name"]
+    dim = skus.select(F.col("id").alias("sku_id"), "category1_id", "category1_name") \
+        .dropDuplicates(["sku_id"])
+    rows = rows.join(dim, "sku_id")
+    keys = ["sku_tm_id", "category1_id", "category1_name"]
     per_user = rows.groupBy("user_id", *keys).agg(F.sum("order_count").alias("buys"))
     out = per_user.groupBy(*keys).agg(
         count_where(F.col("buys") >= 1).alias("buycount"),
         count_where(F.col("buys") >= 2).alias("buy_twice_last"),
         count_where(F.col("buys") >= 3).alias("buy_3times_last"))
     return out.select(
-        F.col("sku_tm_id").alias("tm_id"), F.col("sku_category1_id").alias("category1_id"),
-        F.col("sku_category1_name").alias("category1_name"),
+        F.col("sku_tm_id").alias("tm_id"), "category1_id", "category1_name",
         "buycount", "buy_twice_last",
         ratio(F.col("buy_twice_last"), F.col("buycount")).alias("buy_twice_last_ratio"),
         "buy_3times_last",
