@@ -47,12 +47,12 @@ def training_set(device_daily: DataFrame, day: _dt.date, horizon: int = HORIZON)
     """Features as of D - horizon, labelled 1.0 when the device has no row in the next ``horizon`` days."""
     cutoff = shift(day, -horizon)
     feats = device_features(device_daily, cutoff)
+    # Both sides derive from device_daily, so the later side's key gets its own name.
     later = (device_daily.where(F.col("dt").between(F.lit(shift(cutoff, 1)), F.lit(day)))
-             .select("mid_id").distinct().withColumn("seen", F.lit(1)))
-    joined = feats.join(later, feats["mid_id"].eqNullSafe(later["mid_id"]), "left") \
-        .drop(later["mid_id"])
-    return joined.withColumn("label", F.when(F.col("seen").isNull(), 1.0).otherwise(0.0)) \
-        .drop("seen")
+             .select(F.col("mid_id").alias("later_mid")).distinct())
+    joined = feats.join(later, feats["mid_id"].eqNullSafe(later["later_mid"]), "left")
+    return joined.withColumn("label", F.when(F.col("later_mid").isNull(), 1.0).otherwise(0.0)) \
+        .drop("later_mid")
 
 
 def fit_churn_model(training: DataFrame, reg: float = 0.01):

@@ -99,11 +99,11 @@ def returning_devices(device_topic: DataFrame, device_daily: DataFrame, day: _dt
     """Devices seen this week, first seen before it, and absent all of last week."""
     w = week_start(day)
     last_week = (device_daily.where(_between("dt", shift(w, -7), shift(w, -1)))
-                 .select("mid_id").distinct())
+                 .select(F.col("mid_id").alias("seen_mid")).distinct())
     back = device_topic.where((F.col("login_date_last") >= _d(w))
                               & (F.col("login_date_first") < _d(w)))
     # NULL device ids are one device, so the anti join must match NULL to NULL.
-    kept = back.join(last_week, back["mid_id"].eqNullSafe(last_week["mid_id"]), "left_anti")
+    kept = back.join(last_week, back["mid_id"].eqNullSafe(last_week["seen_mid"]), "left_anti")
     return kept.agg(F.count(F.lit(1)).cast("bigint").alias("back_count")).select(
         _d(day).alias("dt"), F.lit(day_label(w, shift(w, 6))).alias("wk_dt"), "back_count")
 
