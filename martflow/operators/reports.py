@@ -36,62 +36,83 @@ def _between(c: str, lo: _dt.date, hi: _dt.date) -> Column:
 # ---------------------------------------------------------------- devices
 
 
+def _device_counts(day: _dt.date, lags: tuple[int, ...] = (1, 2, 3), days: int = 7
+                   ) -> list[Column]:
+    """Every count the snapshot reports need, as aggregates over the device topic."""
+    w = week_start(day)
+    first, last = F.col("login_date_first"), F.col("login_date_last")
+    aggs = [
+        count_where(last == _d(day)).alias("day_count"),
+        count_where(last.between(F.lit(w), F.lit(shift(w, 6)))).alias("wk_count"),
+        count_where(last.between(F.lit(month_start(day)), F.lit(month_end(day)))).alias("mn_count"),
+        count_where(first == _d(day)).alias("new_mid_count"),
+        count_where((first == last) & (last <= _d(shift(day, -days)))).alias("silent_count"),
+        count_where(last <= _d(shift(day, -days))).alias("wastage_count"),
+    ]
+    for n in lags:
+        cohort = first == _d(shift(day, -n))
+        aggs += [count_where(cohort).alias(f"new_{n}"),
+                 count_where(cohort & (last == _d(day))).alias(f"ret_{n}")]
+    return aggs
+
+
+def _from_counts(one: DataFrame, day: _dt.date, lags: tuple[int, ...] = (1, 2, 3)
+                 ) -> dict[str, DataFrame]:
+    rows = F.array(*[F.struct(
+        _d(shift(day, -n)).alias("create_date"), F.lit(n).cast("bigint").alias("retention_day"),
+        F.col(f"ret_{n}").alias("retention_count"), F.col(f"new_{n}").alias("new_mid_count"))
+        for n in lags])
+    return {
+        "active_devices": one.select(
+            _d(day).alias("dt"), "day_count", "wk_count", "mn_count",
+            F.lit("Y" if day.weekday() == 6 else "N").alias("is_weekend"),
+            F.lit("Y" if day == month_end(day) else "N").alias("is_monthend")),
+        "new_devices": one.select(_d(day).alias("dt"), _d(day).alias("create_date"),
+                                  "new_mid_count"),
+        "silent_devices": one.select(_d(day).alias("dt"), "silent_count"),
+        "churned_devices": one.select(_d(day).alias("dt"), "wastage_count"),
+        "device_retention": one.select(F.inline(rows)).select(
+            _d(day).alias("dt"), "create_date", "retention_day", "retention_count",
+            "new_mid_count",
+            percent(F.col("retention_count"), F.col("new_mid_count")).alias("retention_ratio")),
+    }
+
+
+def device_snapshot_reports(device_topic: DataFrame, day: _dt.date) -> dict[str, DataFrame]:
+    """Active, new, silent and churned devices and retention, from one scan of the topic.
+
+    The one-row aggregate is cached, so writing all five reports scans the
+    (large) device snapshot once.
+    """
+    return _from_counts(device_topic.agg(*_device_counts(day)).cache(), day)
+
+
 def active_devices(device_topic: DataFrame, day: _dt.date) -> DataFrame:
     """Devices last seen on D, in D's Monday-to-Sunday week and in D's month."""
-    w = week_start(day)
-    last = "login_date_last"
-    return device_topic.agg(
-        count_where(F.col(last) == _d(day)).alias("day_count"),
-        count_where(_between(last, w, shift(w, 6))).alias("wk_count"),
-        count_where(_between(last, month_start(day), month_end(day))).alias("mn_count"),
-    ).select(
-        _d(day).alias("dt"), "day_count", "wk_count", "mn_count",
-        F.lit("Y" if day.weekday() == 6 else "N").alias("is_weekend"),
-        F.lit("Y" if day == month_end(day) else "N").alias("is_monthend"))
+    return _from_counts(device_topic.agg(*_device_counts(day)), day)["active_devices"]
 
 
 def new_devices(device_topic: DataFrame, day: _dt.date) -> DataFrame:
-    return device_topic.agg(
-        count_where(F.col("login_date_first") == _d(day)).alias("new_mid_count"),
-    ).select(_d(day).alias("dt"), _d(day).alias("create_date"), "new_mid_count")
+    """Devices first seen on D."""
+    return _from_counts(device_topic.agg(*_device_counts(day)), day)["new_devices"]
 
 
-def silent_devices(device_topic: DataFrame, day: _dt.date, days: int = 7) -> DataFrame:
-    """Devices seen on a single day that lies at least ``days`` days before D."""
-    cond = ((F.col("login_date_first") == F.col("login_date_last"))
-            & (F.col("login_date_last") <= _d(shift(day, -days))))
-    return device_topic.agg(count_where(cond).alias("silent_count")).select(
-        _d(day).alias("dt"), "silent_count")
+def silent_devices(device_topic: DataFrame, day: _dt.date) -> DataFrame:
+    """Devices seen on a single day that lies at least seven days before D."""
+    return _from_counts(device_topic.agg(*_device_counts(day)), day)["silent_devices"]
 
 
-def churned_devices(device_topic: DataFrame, day: _dt.date, days: int = 7) -> DataFrame:
-    """Devices whose last launch is at least ``days`` days before D."""
-    cond = F.col("login_date_last") <= _d(shift(day, -days))
-    return device_topic.agg(count_where(cond).alias("wastage_count")).select(
-        _d(day).alias("dt"), "wastage_count")
+def churned_devices(device_topic: DataFrame, day: _dt.date) -> DataFrame:
+    """Devices whose last launch is at least seven days before D."""
+    return _from_counts(device_topic.agg(*_device_counts(day)), day)["churned_devices"]
 
 
-def device_retention(device_topic: DataFrame, day: _dt.date, lags: tuple[int, ...] = (1, 2, 3)
-                     ) -> DataFrame:
-    """One row per lag n: the cohort first seen on D-n and how many of it were active on D.
+def device_retention(device_topic: DataFrame, day: _dt.date) -> DataFrame:
+    """One row per lag n in 1..3: the cohort first seen on D-n and how many were active on D.
 
-    One aggregate computes every lag; ``inline`` turns it into rows, so an
-    empty cohort still yields its row.
+    ``inline`` turns the one-row aggregate into rows, so an empty cohort still yields its row.
     """
-    first, last = F.col("login_date_first"), F.col("login_date_last")
-    aggs = []
-    for n in lags:
-        cohort = first == _d(shift(day, -n))
-        aggs += [count_where(cohort).alias(f"new_{n}"),
-                 count_where(cohort & (last == _d(day))).alias(f"ret_{n}")]
-    one = device_topic.agg(*aggs)
-    rows = F.array(*[F.struct(
-        _d(shift(day, -n)).alias("create_date"), F.lit(n).cast("bigint").alias("retention_day"),
-        F.col(f"ret_{n}").alias("retention_count"), F.col(f"new_{n}").alias("new_mid_count"))
-        for n in lags])
-    return one.select(F.inline(rows)).select(
-        _d(day).alias("dt"), "create_date", "retention_day", "retention_count", "new_mid_count",
-        percent(F.col("retention_count"), F.col("new_mid_count")).alias("retention_ratio"))
+    return _from_counts(device_topic.agg(*_device_counts(day)), day)["device_retention"]
 
 
 def returning_devices(device_topic: DataFrame, device_daily: DataFrame, day: _dt.date

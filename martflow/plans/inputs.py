@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.dates import shift, to_day
 from martflow.operators import daily, logs, model
-from martflow.sources.tables import day_bounds, read_input
+from martflow.sources.tables import day_bounds, read_input, spread
 
 
 class Inputs:
@@ -47,10 +47,11 @@ class Inputs:
     # ------------------------------------------------------------ logs
 
     def lines(self, first: _dt.date | None, last: _dt.date) -> DataFrame:
+        """Landed log lines of the days, spread over the cores before any parsing."""
         df = self.table("app_log")
         if first is None:
-            return df.where(F.col("dt") <= F.lit(last))
-        return df.where(F.col("dt").between(F.lit(first), F.lit(last)))
+            return spread(df.where(F.col("dt") <= F.lit(last)))
+        return spread(df.where(F.col("dt").between(F.lit(first), F.lit(last))))
 
     def launches(self, first: _dt.date | None, last: _dt.date) -> DataFrame:
         return logs.parse_launches(self.lines(first, last))

@@ -25,10 +25,9 @@ from pyspark.sql import functions as F
 from martflow.functions.dates import shift, week_start
 from martflow.operators import daily, events, logs, model, reports, topics
 from martflow.schemas import SHOP_TABLES
-from martflow.sources.tables import read_input, schema_problems
+from martflow.sources.tables import read_input, schema_problems, spread
 from martflow.sources.warehouse import Warehouse
 
-RESULT_SCHEMA = "table_name string, rows bigint"
 STAGES = ["shop_extract_day", "log_detail_day", "shop_detail_day", "summary_day", "topic_day",
           "report_day"]
 REPORTS = ["active_devices", "new_devices", "silent_devices", "returning_devices",
@@ -46,10 +45,6 @@ class MissingState(RuntimeError):
     pass
 
 
-def _result(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
-    return spark.createDataFrame(counts, RESULT_SCHEMA)
-
-
 def _raw(wh: Warehouse, name: str) -> DataFrame:
     return wh.read(f"raw/{name}")
 
@@ -76,7 +71,7 @@ def shop_extract_day(spark: SparkSession, source: str, wh: Warehouse, day: _dt.d
     frames = _checked_inputs(spark, source)
     for name, df in frames.items():
         wh.write_day(df.where(F.col("dt") == F.lit(day)), f"raw/{name}", day)
-    return _result(spark, [(n, wh.count_day(f"raw/{n}", day)) for n in frames])
+    return wh.row_counts([(n, f"raw/{n}") for n in frames], day)
 
 
 def shop_extract_days(spark: SparkSession, source: str, wh: Warehouse, first: _dt.date,
@@ -97,20 +92,20 @@ def log_detail_day(spark: SparkSession, source: str, wh: Warehouse, day: _dt.dat
     Base events are written first and read back, so the ten typed tables
     start from stored rows instead of re-parsing the envelopes.
     """
-    lines = read_input(spark, source, "app_log").where(F.col("dt") == F.lit(day))
+    lines = spread(read_input(spark, source, "app_log").where(F.col("dt") == F.lit(day)))
     wh.write_day(logs.parse_launches(lines), "dwd/parse_launches", day)
     wh.write_day(logs.explode_events(lines), "dwd/explode_events", day)
     base = wh.read_day("dwd/explode_events", day)
     for name, table in events.EVENT_TABLES.items():
         wh.write_day(events.event_table(base, name), f"dwd/{table}", day)
-    return _result(spark, [(t, wh.count_day(f"dwd/{t}", day)) for t in LOG_TABLES])
+    return wh.row_counts([(t, f"dwd/{t}") for t in LOG_TABLES], day)
 
 
 def log_detail_days(spark: SparkSession, source: str, wh: Warehouse, first: _dt.date,
                     last: _dt.date) -> None:
     """Bootstrap: launches of every arrival day in [first, last] in one job."""
-    lines = read_input(spark, source, "app_log").where(
-        F.col("dt").between(F.lit(first), F.lit(last)))
+    lines = spread(read_input(spark, source, "app_log").where(
+        F.col("dt").between(F.lit(first), F.lit(last))))
     wh.write_days(logs.parse_launches(lines), "dwd/parse_launches")
 
 
@@ -138,14 +133,14 @@ def _touched_dates(df: DataFrame, column: str) -> list[_dt.date]:
 
 def _merge_coupon_step(wh: Warehouse, day: _dt.date) -> None:
     table = "dwd/merge_coupon_use"
-    changes = _raw(wh, "coupon_use").where(F.col("dt") == F.lit(day))
+    changes = wh.read_days("raw/coupon_use", day, day)
     if not wh.exists(wh.path(table)):
         merged = model.merge_coupon_use(_raw(wh, "coupon_use"), day)
     else:
         touched = _touched_dates(changes.select(F.to_date("get_time").alias("d")), "d")
         if not touched:
             return
-        old = wh.read(table, column="part_date").where(F.col("part_date").isin(touched))
+        old = wh.read_dates(table, touched, column="part_date")
         merged = model.fold_coupon_use(old.drop("part_date"), changes)
     wh.write_days(wh.stage(merged, "merge_coupon_use", day), table, column="part_date")
 
@@ -155,14 +150,13 @@ def _merge_orders_step(wh: Warehouse, day: _dt.date) -> None:
     if not wh.exists(wh.path(table)):
         merged = model.merge_orders(_raw(wh, "order_info"), _raw(wh, "order_status_log"), day)
     else:
-        changes = model.order_changes(
-            _raw(wh, "order_info").where(F.col("dt") == F.lit(day)),
-            _raw(wh, "order_status_log").where(F.col("dt") == F.lit(day)))
+        changes = model.order_changes(wh.read_days("raw/order_info", day, day),
+                                      wh.read_days("raw/order_status_log", day, day))
         part = F.to_date(F.coalesce(F.col("create_time"), F.col("order_create_time")))
         touched = _touched_dates(changes.select(part.alias("d")), "d")
         if not touched:
             return
-        old = wh.read(table, column="part_date").where(F.col("part_date").isin(touched))
+        old = wh.read_dates(table, touched, column="part_date")
         merged = model.fold_orders(old, changes)
     wh.write_days(wh.stage(merged, "merge_orders", day), table, column="part_date")
 
@@ -174,7 +168,7 @@ def shop_detail_day(spark: SparkSession, wh: Warehouse, day: _dt.date) -> DataFr
     On an empty warehouse, history and accumulating facts are built in one
     pass from every raw day up to D.
     """
-    raw = {n: _raw(wh, n) for n in SHOP_TABLES}
+    raw = {n: wh.read_days(f"raw/{n}", day, day) for n in SHOP_TABLES}
     wh.write_day(model.fact_order_detail(raw["order_detail"], raw["order_info"], day),
                  "dwd/fact_order_detail", day)
     wh.write_day(model.fact_payment(raw["payment_info"], raw["order_info"], day),
@@ -187,9 +181,8 @@ def shop_detail_day(spark: SparkSession, wh: Warehouse, day: _dt.date) -> DataFr
     _user_history_step(wh, day)
     _merge_coupon_step(wh, day)
     _merge_orders_step(wh, day)
-    counts = [(t, wh.count_day(f"dwd/{t}", day)) for t in DETAIL_TABLES[:7]]
-    counts += [(t, wh.read(f"dwd/{t}", column="part_date").count()) for t in DETAIL_TABLES[7:]]
-    return _result(spark, counts)
+    return wh.row_counts([(t, f"dwd/{t}") for t in DETAIL_TABLES[:7]], day).unionByName(
+        wh.row_counts([(t, f"dwd/{t}") for t in DETAIL_TABLES[7:]]))
 
 
 # ---------------------------------------------------------------- 4. summaries
@@ -198,9 +191,11 @@ SUMMARY_TABLES = ["device_daily", "user_daily", "sku_daily", "coupon_daily", "sa
 
 
 def _summaries(wh: Warehouse, first: _dt.date, last: _dt.date) -> dict[str, DataFrame]:
-    raw = {n: _raw(wh, n) for n in SHOP_TABLES}
-    launches = wh.read("dwd/parse_launches").where(
-        F.col("dt").between(F.lit(first), F.lit(last)))
+    """The five summaries for [first, last], reading only the partitions they need
+    (order lines and orders of the day before, for payments)."""
+    lo = shift(first, -1)
+    raw = {n: wh.read_days(f"raw/{n}", lo, last) for n in SHOP_TABLES}
+    launches = wh.read_days("dwd/parse_launches", first, last)
     history = wh.read_day("dwd/user_history", last).drop("dt")
     return {
         "device_daily": daily.device_daily(launches),
@@ -218,7 +213,7 @@ def _summaries(wh: Warehouse, first: _dt.date, last: _dt.date) -> dict[str, Data
 def summary_day(spark: SparkSession, wh: Warehouse, day: _dt.date) -> DataFrame:
     for name, df in _summaries(wh, day, day).items():
         wh.write_day(df, f"dws/{name}", day)
-    return _result(spark, [(t, wh.count_day(f"dws/{t}", day)) for t in SUMMARY_TABLES])
+    return wh.row_counts([(t, f"dws/{t}") for t in SUMMARY_TABLES], day)
 
 
 def summary_days(wh: Warehouse, first: _dt.date, last: _dt.date) -> None:
@@ -248,7 +243,7 @@ def topic_bootstrap(spark: SparkSession, wh: Warehouse, day: _dt.date) -> DataFr
     """Topic snapshots for D straight from every stored daily summary up to D."""
     for name, df in _closed_topics(wh, day).items():
         wh.write_day(df.drop("dt"), f"dwt/{name}", day)
-    return _result(spark, [(t, wh.count_day(f"dwt/{t}", day)) for t in TOPICS])
+    return wh.row_counts([(t, f"dwt/{t}") for t in TOPICS], day)
 
 
 def topic_day(spark: SparkSession, wh: Warehouse, day: _dt.date, first_day: _dt.date
@@ -264,12 +259,11 @@ def topic_day(spark: SparkSession, wh: Warehouse, day: _dt.date, first_day: _dt.
         else:
             raise MissingState(f"snapshot {t} for {prev_day} is missing; run topic_day for it "
                                f"or topic_bootstrap first")
-    dws = {t: wh.read(f"dws/{t}") for t in SUMMARY_TABLES}
     trailing_from = shift(day, -topics.TRAILING_DAYS)
-    recent = {t: dws[t].where(F.col("dt").between(F.lit(trailing_from), F.lit(day)))
-              for t in ("user_daily", "sku_daily")}
-    today = {t: dws[t].where(F.col("dt") == F.lit(day)) for t in SUMMARY_TABLES}
-    empty = {t: df.where(F.lit(False)) for t, df in _closed_topics(wh, day).items()}
+    recent = {t: wh.read_days(f"dws/{t}", trailing_from, day) for t in ("user_daily", "sku_daily")}
+    today = {t: wh.read_day(f"dws/{t}", day) for t in SUMMARY_TABLES}
+    empty = {t: df.where(F.lit(False)) for t, df in _closed_topics(wh, day).items()} \
+        if any(p is None for p in prev.values()) else {}
 
     def base(t: str) -> DataFrame:
         return prev[t] if prev[t] is not None else empty[t].drop("dt")
@@ -279,42 +273,40 @@ def topic_day(spark: SparkSession, wh: Warehouse, day: _dt.date, first_day: _dt.
         "user_topic": topics.fold_user_topic(base("user_topic"), today["user_daily"],
                                              recent["user_daily"], day),
         "sku_topic": topics.fold_sku_topic(base("sku_topic"), today["sku_daily"],
-                                           recent["sku_daily"], _raw(wh, "sku_info"), day),
+                                           recent["sku_daily"], wh.read_days("raw/sku_info", day, day),
+                                           day),
         "coupon_topic": topics.fold_coupon_topic(base("coupon_topic"), today["coupon_daily"], day),
     }
     for name, df in out.items():
         wh.write_day(df, f"dwt/{name}", day)
-    return _result(spark, [(t, wh.count_day(f"dwt/{t}", day)) for t in TOPICS])
+    return wh.row_counts([(t, f"dwt/{t}") for t in TOPICS], day)
 
 
 # ---------------------------------------------------------------- 6. reports
 
 
 def compute_reports(wh: Warehouse, day: _dt.date) -> dict[str, DataFrame]:
-    """The eighteen one-day reports for D from stored topics, summaries and facts."""
+    """The eighteen one-day reports for D from stored topics, summaries and facts.
+
+    Only the partitions a report needs are read. The five reports over the
+    device topic share one aggregate, so the snapshot is scanned once.
+    """
     w = week_start(day)
     dt_ = {t: wh.read_day(f"dwt/{t}", day) for t in TOPICS}
-    dws = {t: wh.read(f"dws/{t}") for t in SUMMARY_TABLES}
-    device_daily = dws["device_daily"]
-    user_daily, sku_daily = dws["user_daily"], dws["sku_daily"]
-    orders = wh.read("dwd/merge_orders", column="part_date").where(
-        F.col("part_date") == F.lit(day))
-    active = reports.active_devices(dt_["device_topic"], day)
+    streak_days = wh.read_days("dws/device_daily", shift(w, -14), day)
+    user_daily = wh.read_day("dws/user_daily", day)
+    sku_daily = wh.read_day("dws/sku_daily", day)
+    orders = wh.read_days("dwd/merge_orders", day, day, column="part_date")
+    device = reports.device_snapshot_reports(dt_["device_topic"], day)
     return {
-        "active_devices": active,
-        "new_devices": reports.new_devices(dt_["device_topic"], day),
-        "silent_devices": reports.silent_devices(dt_["device_topic"], day),
+        **device,
         "returning_devices": reports.returning_devices(
             dt_["device_topic"],
-            device_daily.where(F.col("dt").between(F.lit(shift(w, -7)), F.lit(shift(w, -1)))), day),
-        "churned_devices": reports.churned_devices(dt_["device_topic"], day),
-        "device_retention": reports.device_retention(dt_["device_topic"], day),
-        "consecutive_weeks": reports.consecutive_weeks(
-            device_daily.where(F.col("dt").between(F.lit(shift(w, -14)), F.lit(day))), day),
-        "consecutive_days": reports.consecutive_days(
-            device_daily.where(F.col("dt").between(F.lit(shift(day, -6)), F.lit(day))), day),
+            streak_days.where(F.col("dt").between(F.lit(shift(w, -7)), F.lit(shift(w, -1)))), day),
+        "consecutive_weeks": reports.consecutive_weeks(streak_days, day),
+        "consecutive_days": reports.consecutive_days(streak_days, day),
         "member_summary": reports.member_summary(dt_["user_topic"], day),
-        "conversion_funnel": reports.conversion_funnel(active, user_daily, day),
+        "conversion_funnel": reports.conversion_funnel(device["active_devices"], user_daily, day),
         "product_counts": reports.product_counts(dt_["sku_topic"], day),
         "top_sales": reports.top_sales(sku_daily, day),
         "top_favorited": reports.top_favorited(sku_daily, day),
@@ -328,9 +320,10 @@ def compute_reports(wh: Warehouse, day: _dt.date) -> dict[str, DataFrame]:
 
 def report_day(spark: SparkSession, wh: Warehouse, day: _dt.date) -> DataFrame:
     """Store each report's rows for D in its history, replacing earlier rows for D."""
-    for name, df in compute_reports(wh, day).items():
-        wh.write_day(df, f"ads/{name}", day)
-    return _result(spark, [(r, wh.count_day(f"ads/{r}", day)) for r in REPORTS])
+    out = compute_reports(wh, day)
+    for name in REPORTS:
+        wh.write_day(out[name], f"ads/{name}", day)
+    return wh.row_counts([(r, f"ads/{r}") for r in REPORTS], day)
 
 
 # ---------------------------------------------------------------- the chain

@@ -329,3 +329,9 @@ def merge_coupon_use(spark: SparkSession, root: str, day: Day = None) -> DataFra
 def merge_orders(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     src, d = _setup(spark, root, day)
     return src.merged_orders(d)
+
+
+def device_daily_sketches(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
+    """Per landed day up to D: an HLL sketch of launching devices, launch rows, NULL-device flag."""
+    src, d = _setup(spark, root, day)
+    return sketches.daily_device_sketches(src.launches(None, d))

@@ -77,9 +77,46 @@ class Warehouse:
         df = self.spark.read.parquet(f"{self.path(table)}/{column}={day.isoformat()}")
         return df.withColumn(column, F.lit(day))
 
+    def read_days(self, table: str, first: _dt.date, last: _dt.date, column: str = "dt"
+                  ) -> DataFrame:
+        """Partitions ``first``..``last`` only, read from their folders.
+
+        Listing stays proportional to the days read, however many days the
+        table holds. Days without a partition contribute no rows.
+        """
+        days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        return self.read_dates(table, days, column)
+
+    def read_dates(self, table: str, days: list[_dt.date], column: str = "dt") -> DataFrame:
+        """The partitions named by ``days`` (those that exist)."""
+        paths = [f"{self.path(table)}/{column}={d.isoformat()}" for d in days]
+        paths = [p for p in paths if self.exists(p)]
+        if not paths:
+            return self.read(table, column=column).where(F.lit(False))
+        df = self.spark.read.option("basePath", self.path(table)).parquet(*paths)
+        return df.withColumn(column, F.col(column).cast("date"))
+
     def count_day(self, table: str, day: _dt.date, column: str = "dt") -> int:
         return self.spark.read.parquet(f"{self.path(table)}/{column}={day.isoformat()}").count()
 
+    def row_counts(self, tables: list[tuple[str, str]], day: _dt.date | None = None,
+                   column: str = "dt") -> DataFrame:
+        """``(table_name, rows)`` for each (name, table), counted in one job.
+
+        With ``day`` the count covers that partition, else the whole table.
+        """
+        parts = []
+        for name, table in tables:
+            path = self.path(table) if day is None else \
+                f"{self.path(table)}/{column}={day.isoformat()}"
+            parts.append(self.spark.read.parquet(path)
+                         .agg(F.count(F.lit(1)).alias("rows"))
+                         .select(F.lit(name).alias("table_name"), "rows"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     # ------------------------------------------------------------ staged rewrites
 
     def stage(self, df: DataFrame, name: str, day: _dt.date) -> DataFrame:
