@@ -3,8 +3,8 @@
 Each report is a handful of rows for day D computed from the topic tables or
 daily summaries. Single-row reports are global aggregates (partial counts per
 task, one tiny final merge), so they return one row even on empty input, with
-counts 0 and ratios NULL. Reports combining two sources join their one-row
-aggregates on ``dt``.
+counts 0 and ratios NULL. Reports combining several sources aggregate a
+tagged union of them once instead of joining one-row results.
 """
 
 from __future__ import annotations
@@ -191,15 +191,20 @@ def conversion_funnel(active: DataFrame, user_daily: DataFrame, day: _dt.date) -
     """Visitors, then users who carted, ordered and paid on D, each stage over the previous × 100.
 
     ``active`` is the active_devices row for D. Stages are independent counts.
+    The visitor row and the user rows are unioned and aggregated once, so no
+    join is planned.
     """
-    users = user_daily.where(F.col("dt") == _d(day)).agg(
+    rows = active.select(F.col("day_count").alias("visitors")).unionByName(
+        user_daily.where(F.col("dt") == _d(day)).select("cart_count", "order_count",
+                                                        "payment_count"),
+        allowMissingColumns=True)
+    one = rows.agg(
+        F.coalesce(F.max("visitors"), F.lit(0)).cast("bigint").alias("total_visitor_m_count"),
         count_where(F.col("cart_count") > 0).alias("cart_u_count"),
         count_where(F.col("order_count") > 0).alias("order_u_count"),
-        count_where(F.col("payment_count") > 0).alias("payment_u_count"),
-    ).withColumn("dt", _d(day))
-    j = active.select("dt", F.col("day_count").alias("total_visitor_m_count")).join(users, "dt")
-    return j.select(
-        "dt", "total_visitor_m_count", "cart_u_count",
+        count_where(F.col("payment_count") > 0).alias("payment_u_count"))
+    return one.select(
+        _d(day).alias("dt"), "total_visitor_m_count", "cart_u_count",
         percent(F.col("cart_u_count"), F.col("total_visitor_m_count"))
         .alias("visitor2cart_convert_ratio"),
         "order_u_count",
@@ -275,27 +280,30 @@ def payment_summary(user_daily: DataFrame, sku_daily: DataFrame, orders: DataFra
     """Payments on D, paying users and SKUs, and mean minutes from order to payment.
 
     ``orders`` is the accumulated order fact as of D; the mean covers orders
-    created on D and paid no later than the end of D.
+    created on D and paid no later than the end of D. The three sources are
+    unioned with a tag and aggregated once.
     """
-    users = user_daily.where(F.col("dt") == _d(day)).agg(
-        F.coalesce(F.sum("payment_count"), F.lit(0)).cast("bigint").alias("payment_count"),
-        F.coalesce(F.sum("payment_amount"), F.lit(0)).cast(MONEY).alias("payment_amount"),
-        count_where(F.col("payment_count") > 0).alias("payment_user_count"),
-    ).withColumn("dt", _d(day))
-    skus = sku_daily.where(F.col("dt") == _d(day)).agg(
-        count_where(F.col("payment_count") > 0).alias("payment_sku_count"),
-    ).withColumn("dt", _d(day))
     start = _dt.datetime.combine(day, _dt.time())
     end = start + _dt.timedelta(days=1)
+    users = user_daily.where(F.col("dt") == _d(day)).select(
+        F.lit("u").alias("src"), "payment_count", "payment_amount")
+    skus = sku_daily.where(F.col("dt") == _d(day)).select(
+        F.lit("s").alias("src"), F.col("payment_count").alias("sku_payments"))
     paid = orders.where((F.col("create_time") >= F.lit(start)) & (F.col("create_time") < F.lit(end))
                         & F.col("payment_time").isNotNull() & (F.col("payment_time") < F.lit(end)))
     secs = F.unix_timestamp(F.col("payment_time").cast("timestamp")) - \
         F.unix_timestamp(F.col("create_time").cast("timestamp"))
-    wait = paid.agg((F.avg(secs) / 60).cast("double").alias("payment_avg_time")) \
-        .withColumn("dt", _d(day))
-    return users.join(skus, "dt").join(wait, "dt").select(
-        "dt", "payment_count", "payment_amount", "payment_user_count", "payment_sku_count",
-        "payment_avg_time")
+    waits = paid.select(F.lit("o").alias("src"), secs.alias("wait_seconds"))
+    rows = users.unionByName(skus, allowMissingColumns=True) \
+        .unionByName(waits, allowMissingColumns=True)
+    return rows.agg(
+        F.coalesce(F.sum("payment_count"), F.lit(0)).cast("bigint").alias("payment_count"),
+        F.coalesce(F.sum("payment_amount"), F.lit(0)).cast(MONEY).alias("payment_amount"),
+        count_where(F.col("payment_count") > 0).alias("payment_user_count"),
+        count_where(F.col("sku_payments") > 0).alias("payment_sku_count"),
+        (F.avg("wait_seconds") / 60).cast("double").alias("payment_avg_time"),
+    ).select(_d(day).alias("dt"), "payment_count", "payment_amount", "payment_user_count",
+             "payment_sku_count", "payment_avg_time")
 
 
 def brand_repurchase(sale_detail: DataFrame, skus: DataFrame, day: _dt.date) -> DataFrame:
