@@ -145,13 +145,18 @@ def sku_daily(lines: DataFrame, orders: DataFrame, payments: DataFrame, refunds:
     return out.select("sku_id", *SKU_MEASURES, "dt")
 
 
-def coupon_daily(coupon_use: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+def coupon_daily(coupon_use: DataFrame, first: _dt.date, last: _dt.date,
+                 literal: bool = False) -> DataFrame:
     """Per coupon and day: distinct claims claimed, applied and used that day.
 
     The day's extract holds every claim with any milestone on that day, so a
-    claim taken earlier and used today counts as used.
+    claim taken earlier and used today counts as used. ``literal`` counts only
+    claims taken that day, as the original summary (which read the claim-day
+    partition) did.
     """
     claims = _days(coupon_use, first, last).dropDuplicates(["dt", "id"])
+    if literal:
+        claims = claims.where(F.to_date("get_time") == F.col("dt"))
 
     def on_day(ts: str) -> Column:
         return F.coalesce(F.count_if(F.to_date(ts) == F.col("dt")), F.lit(0)).cast("bigint")

@@ -42,25 +42,48 @@ def _kind(line: Column) -> Column:
             .when(launch, F.lit("launch")))
 
 
-def topic_of(line: Column) -> Column:
-    """Routing rule: envelopes and everything without 'start' go to the event topic."""
+def _literal_kind(line: Column) -> Column:
+    """The original classification: any line mentioning 'start' is checked as a launch, and
+    an envelope must split on '|' into exactly two parts (trailing pipes ignored)."""
+    mentions_start = F.coalesce(line.contains("start"), F.lit(False))
+    body = strip_trailing_pipes(line)
+    two_parts = F.size(F.split(body, r"\|")) == 2
+    prefix = F.substring_index(body, "|", 1)
+    rest = strip_control(F.substring_index(body, "|", -1))
+    envelope = two_parts & prefix.rlike(r"^[0-9]{13}$") & is_braced(rest)
+    return (F.when(mentions_start,
+                   F.when(is_braced(strip_control(line)), F.lit("launch")))
+            .when(envelope, F.lit("event")))
+
+
+def topic_of(line: Column, literal: bool = False) -> Column:
+    """Routing rule: envelopes and everything without 'start' go to the event topic.
+
+    With ``literal`` the topic depends on the substring 'start' alone.
+    """
+    mentions_start = F.coalesce(line.contains("start"), F.lit(False))
+    if literal:
+        return F.when(mentions_start, F.lit(TOPIC_START)).otherwise(F.lit(TOPIC_EVENT))
     return (F.when(is_envelope_line(line), F.lit(TOPIC_EVENT))
-            .when(F.coalesce(line.contains("start"), F.lit(False)), F.lit(TOPIC_START))
+            .when(mentions_start, F.lit(TOPIC_START))
             .otherwise(F.lit(TOPIC_EVENT)))
 
 
-def clean_log_lines(lines: DataFrame) -> DataFrame:
+def clean_log_lines(lines: DataFrame, literal: bool = False) -> DataFrame:
     """Keep well-formed launch records and event envelopes; lines are not changed.
 
     JSON is not parsed here: a record only has to be brace-delimited once
     edge control characters (and, for envelopes, trailing pipes) are removed.
+    With ``literal`` the original rules apply: an envelope whose text mentions
+    'start' is judged as a launch, and a pipe inside the body drops the line.
     """
-    return lines.where(_kind(F.col("line")).isNotNull()).select("line", "dt")
+    kind = _literal_kind(F.col("line")) if literal else _kind(F.col("line"))
+    return lines.where(kind.isNotNull()).select("line", "dt")
 
 
-def route_log_lines(lines: DataFrame) -> DataFrame:
+def route_log_lines(lines: DataFrame, literal: bool = False) -> DataFrame:
     """Tag every line with its topic; nothing is dropped."""
-    return lines.select("line", topic_of(F.col("line")).alias("topic"), "dt")
+    return lines.select("line", topic_of(F.col("line"), literal).alias("topic"), "dt")
 
 
 def clean_and_route(lines: DataFrame) -> DataFrame:

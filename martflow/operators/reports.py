@@ -226,13 +226,16 @@ def product_counts(sku_topic: DataFrame, day: _dt.date) -> DataFrame:
     ).select(_d(day).alias("dt"), "sku_num", "spu_num")
 
 
-def top_n(df: DataFrame, measure: Column, name: str, day: _dt.date, n: int = 10) -> DataFrame:
+def top_n(df: DataFrame, measure: Column, name: str, day: _dt.date, n: int = 10,
+          ascending: bool = False) -> DataFrame:
     """The ``n`` rows with the highest ``measure`` (NULLs last), ties to the smaller sku_id.
 
     ``orderBy`` + ``limit`` plans as a per-task top-n and one final merge.
+    ``ascending`` takes the lowest instead.
     """
+    order = F.col(name).asc_nulls_last() if ascending else F.col(name).desc_nulls_last()
     return (df.select(_d(day).alias("dt"), "sku_id", measure.alias(name))
-            .orderBy(F.col(name).desc_nulls_last(), F.col("sku_id").asc_nulls_last())
+            .orderBy(order, F.col("sku_id").asc_nulls_last())
             .limit(n))
 
 
@@ -241,14 +244,18 @@ def top_sales(sku_daily: DataFrame, day: _dt.date, n: int = 10) -> DataFrame:
     return top_n(rows, F.col("payment_amount").cast(MONEY), "payment_amount", day, n)
 
 
-def top_favorited(sku_daily: DataFrame, day: _dt.date, n: int = 10) -> DataFrame:
+def top_favorited(sku_daily: DataFrame, day: _dt.date, n: int = 10,
+                  literal: bool = False) -> DataFrame:
+    """Most favourited SKUs on D; ``literal`` keeps the original ascending order."""
     rows = sku_daily.where(F.col("dt") == _d(day))
-    return top_n(rows, F.col("favor_count"), "favor_count", day, n)
+    return top_n(rows, F.col("favor_count"), "favor_count", day, n, ascending=literal)
 
 
-def top_carted(sku_daily: DataFrame, day: _dt.date, n: int = 10) -> DataFrame:
+def top_carted(sku_daily: DataFrame, day: _dt.date, n: int = 10,
+               literal: bool = False) -> DataFrame:
+    """SKUs with most units carted on D; ``literal`` keeps the original ascending order."""
     rows = sku_daily.where(F.col("dt") == _d(day))
-    return top_n(rows, F.col("cart_num"), "cart_num", day, n)
+    return top_n(rows, F.col("cart_num"), "cart_num", day, n, ascending=literal)
 
 
 def top_refund_rate(sku_topic: DataFrame, day: _dt.date, n: int = 10) -> DataFrame:

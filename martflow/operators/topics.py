@@ -97,10 +97,13 @@ USER_TOPIC_COLUMNS = [
     "payment_last_30d_count", "payment_last_30d_amount", "dt"]
 
 
-def _user_trailing(user_daily: DataFrame, day: _dt.date, days: int) -> list[Column]:
+def _user_trailing(user_daily: DataFrame, day: _dt.date, days: int,
+                   literal: bool = False) -> list[Column]:
     recent = _since(day, days)
+    # The original report counted days with an order here; ``literal`` keeps that.
+    active = "order_count" if literal else "login_count"
     return [
-        F.coalesce(F.count_if(recent & (F.col("login_count") > 0)), F.lit(0))
+        F.coalesce(F.count_if(recent & (F.col(active) > 0)), F.lit(0))
         .cast("bigint").alias("login_last_30d_count"),
         _sum_if(recent, "order_count", "bigint").alias("order_last_30d_count"),
         _sum_if(recent, "order_amount", MONEY).alias("order_last_30d_amount"),
@@ -109,8 +112,13 @@ def _user_trailing(user_daily: DataFrame, day: _dt.date, days: int) -> list[Colu
     ]
 
 
-def user_topic(user_daily: DataFrame, day: _dt.date, trailing_days: int = TRAILING_DAYS) -> DataFrame:
-    """Per user: first/last launch, order and payment days, lifetime and trailing totals."""
+def user_topic(user_daily: DataFrame, day: _dt.date, trailing_days: int = TRAILING_DAYS,
+               literal: bool = False) -> DataFrame:
+    """Per user: first/last launch, order and payment days, lifetime and trailing totals.
+
+    With ``literal``, ``login_last_30d_count`` counts days with an order, as the
+    original report did.
+    """
     rows = _upto(user_daily, day)
 
     def first_last(measure: str, name: str) -> list[Column]:
@@ -127,7 +135,7 @@ def user_topic(user_daily: DataFrame, day: _dt.date, trailing_days: int = TRAILI
         *first_last("payment_count", "payment"),
         F.coalesce(F.sum("payment_count"), F.lit(0)).cast("bigint").alias("payment_count"),
         F.coalesce(F.sum("payment_amount"), F.lit(0)).cast(MONEY).alias("payment_amount"),
-        *_user_trailing(rows, day, trailing_days))
+        *_user_trailing(rows, day, trailing_days, literal))
     return out.select(*USER_TOPIC_COLUMNS[:-1], F.lit(day).alias("dt"))
 
 
@@ -197,10 +205,18 @@ def _with_spu(topic: DataFrame, skus: DataFrame, day: _dt.date) -> DataFrame:
 
 
 def sku_topic(sku_daily: DataFrame, skus: DataFrame, day: _dt.date,
-              trailing_days: int = TRAILING_DAYS) -> DataFrame:
-    """Per SKU: trailing and lifetime sums of every daily measure; SPU from D's catalogue."""
+              trailing_days: int = TRAILING_DAYS, literal: bool = False) -> DataFrame:
+    """Per SKU: trailing and lifetime sums of every daily measure; SPU from D's catalogue.
+
+    With ``literal``, lifetime ``payment_num`` and ``payment_amount`` accumulate
+    the daily payment count, as the original table did.
+    """
     rows = _upto(sku_daily, day)
-    totals = [F.coalesce(F.sum(m), F.lit(0)).cast(t).alias(m) for m, t in SKU_MEASURES.items()]
+    source = {m: m for m in SKU_MEASURES}
+    if literal:
+        source.update(payment_num="payment_count", payment_amount="payment_count")
+    totals = [F.coalesce(F.sum(source[m]), F.lit(0)).cast(t).alias(m)
+              for m, t in SKU_MEASURES.items()]
     out = rows.groupBy("sku_id").agg(*_sku_trailing(day, trailing_days), *totals)
     return _with_spu(out, skus, day)
 

@@ -124,3 +124,14 @@ def test_typed_tables_have_contract_columns(spark, name):
     out = events.event_table(logs.explode_events(frame(spark, [envelope([])])), name)
     assert out.columns[:17][0] == "mid_id"
     assert out.columns[-2:] == ["server_time", "dt"]
+
+
+def test_literal_rules_reproduce_original_drops(spark):
+    restart = envelope([{"en": "error", "kv": {"errorDetail": "restart loop"}}])
+    piped = envelope([{"en": "display", "kv": {"place": "a|b"}}])
+    df = frame(spark, [restart, piped, envelope([]) + "||"])
+    assert logs.clean_log_lines(df).count() == 3
+    kept = [r.line for r in logs.clean_log_lines(df, literal=True).collect()]
+    assert kept == [envelope([]) + "||"]
+    topics = {r.line: r.topic for r in logs.route_log_lines(df, literal=True).collect()}
+    assert topics[restart] == "topic_start" and topics[piped] == "topic_event"

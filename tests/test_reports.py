@@ -109,3 +109,33 @@ def test_funnel_ratio_can_exceed_100(spark):
                                   "payment_count bigint, dt date")
     f = reports.conversion_funnel(active, users, D).first()
     assert f.cart2order_convert_ratio == 200.0 and f.visitor2cart_convert_ratio == 10.0
+
+
+def test_literal_top_lists_ascend(spark):
+    rows = [(i, i, 13 - i, 1, 0, 0, 0, 0) for i in range(1, 13)]
+    fav = reports.top_favorited(_sku(spark, rows), D, literal=True).collect()
+    assert [r.favor_count for r in fav] == list(range(1, 11))
+    fav = reports.top_favorited(_sku(spark, rows), D).collect()
+    assert [r.favor_count for r in fav] == list(range(12, 2, -1))
+
+
+def test_literal_topic_measures(spark):
+    from martflow.operators import topics
+    users = spark.createDataFrame(
+        [(1, 1, 0, D - dt.timedelta(days=k), k == 0) for k in range(3)],
+        "user_id bigint, login_count bigint, order_count bigint, dt date, o boolean")
+    users = users.withColumn("order_count", users.o.cast("bigint")).drop("o")
+    for c in ("order_amount", "payment_amount"):
+        users = users.withColumn(c, users.order_count.cast("decimal(38,2)"))
+    users = users.withColumn("payment_count", users.order_count)
+    assert topics.user_topic(users, D).first().login_last_30d_count == 3
+    assert topics.user_topic(users, D, literal=True).first().login_last_30d_count == 1
+    sku = spark.createDataFrame([(7, D)], "sku_id bigint, dt date")
+    for m, t in topics.SKU_MEASURES.items():
+        sku = sku.withColumn(m, (sku.sku_id * 0 + (30 if m == "payment_amount" else
+                                                   3 if m == "payment_num" else 1)).cast(t))
+    catalogue = spark.createDataFrame([(7, 1, D)], "id bigint, spu_id bigint, dt date")
+    fixed = topics.sku_topic(sku, catalogue, D).first()
+    orig = topics.sku_topic(sku, catalogue, D, literal=True).first()
+    assert (fixed.payment_count, fixed.payment_num, float(fixed.payment_amount)) == (1, 3, 30.0)
+    assert (orig.payment_count, orig.payment_num, float(orig.payment_amount)) == (1, 1, 1.0)
