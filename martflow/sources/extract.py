@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.dates import in_day
@@ -72,3 +72,19 @@ def state_as_of(source: DataFrame, day: _dt.date) -> DataFrame:
     rows = source.where(F.col("dt") <= F.lit(day))
     latest = rows.groupBy("id").agg(F.max("dt").alias("dt"))
     return rows.join(latest, ["id", "dt"], "left_semi").dropDuplicates(["id"])
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
+              partition_column: str | None = None, lower: int | None = None,
+              upper: int | None = None, num_partitions: int = 1) -> DataFrame:
+    """A database table read by ``num_partitions`` parallel range queries on a numeric column.
+
+    Filters applied to the result (such as ``extract_new``'s time range) are
+    sent to the database as WHERE clauses, where an index on the time column
+    can serve them.
+    """
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                           upperBound=upper, numPartitions=num_partitions,
+                           properties=properties)

@@ -90,3 +90,29 @@ def test_upsert_replaces_matching_days_only(spark):
     upsert_by_key(new, target)
     got = sorted((r.dt, r.v) for r in spark.read.parquet(target).collect())
     assert got == [(d1, 1), (d2, 20), (d3, 30)]
+
+
+def test_jdbc_upsert_and_partitioned_extract(spark):
+    """Embedded in-memory Derby: visible only inside this JVM, no server or port."""
+    from martflow.sources.export import upsert_jdbc
+    from martflow.sources.extract import extract_new, read_jdbc
+    url, props = "jdbc:derby:memory:martflow_test;create=true", {}
+    d1, d2, d3 = dt.date(2025, 6, 1), dt.date(2025, 6, 2), dt.date(2025, 6, 3)
+    upsert_jdbc(spark.createDataFrame([(d1, 1), (d2, 2)], "dt date, v bigint"), url,
+                "report_rows", "dt", props)
+    upsert_jdbc(spark.createDataFrame([(d2, 20), (d3, 30)], "dt date, v bigint"), url,
+                "report_rows", "dt", props)
+    upsert_jdbc(spark.createDataFrame([(d2, 20), (d3, 30)], "dt date, v bigint"), url,
+                "report_rows", "dt", props)
+    got = sorted((r[0], r[1]) for r in spark.read.jdbc(url, "report_rows", properties=props)
+                 .collect())
+    assert got == [(d1, 1), (d2, 20), (d3, 30)]
+    times = [dt.datetime(2025, 6, 1, 23, 59, 59), dt.datetime(2025, 6, 2, 0, 0, 0),
+             dt.datetime(2025, 6, 2, 23, 0, 0), dt.datetime(2025, 6, 3, 0, 0, 0)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)],
+                                 "id bigint, payment_time timestamp_ntz")
+    rows.write.jdbc(url, "payments", mode="overwrite", properties=props)
+    src = read_jdbc(spark, url, "payments", props, "id", 0, 4, 2)
+    assert src.rdd.getNumPartitions() == 2
+    picked = sorted(r.id for r in extract_new(src, "payment_time", d2).collect())
+    assert picked == [1, 2]
