@@ -13,9 +13,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.dates import shift, to_day
+from martflow.functions.dates import to_day
 from martflow.operators import daily, logs, model
-from martflow.sources.tables import day_bounds, read_input, spread
+from martflow.sources.tables import day_bounds, input_path, read_input, spread
+
+# Day bounds of landed logs, keyed by (path, modification time, length).
+_BOUNDS: dict[tuple, tuple[_dt.date, _dt.date]] = {}
 
 
 class Inputs:
@@ -31,10 +34,19 @@ class Inputs:
 
     @cached_property
     def bounds(self) -> tuple[_dt.date, _dt.date]:
-        lo, hi = day_bounds(self.table("app_log").select("dt"))
-        if lo is None:
-            raise ValueError(f"app_log under {self.root} holds no days")
-        return lo, hi
+        """First and last landed log day, remembered per version of the landed log."""
+        path = input_path(self.root, "app_log")
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        status = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()) \
+            .getFileStatus(p)
+        version = (path, status.getModificationTime(), status.getLen())
+        if version not in _BOUNDS:
+            lo, hi = day_bounds(self.table("app_log").select("dt"))
+            if lo is None:
+                raise ValueError(f"app_log under {self.root} holds no days")
+            _BOUNDS[version] = (lo, hi)
+        return _BOUNDS[version]
 
     def day(self, day: str | _dt.date | None) -> _dt.date:
         """The business day: as given, else the latest landed log day."""
@@ -88,6 +100,3 @@ class Inputs:
 
     def merged_orders(self, day: _dt.date) -> DataFrame:
         return model.merge_orders(self.table("order_info"), self.table("order_status_log"), day)
-
-    def week_days(self, day: _dt.date, weeks: int) -> _dt.date:
-        return shift(day, -7 * weeks)

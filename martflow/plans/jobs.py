@@ -89,14 +89,19 @@ LOG_TABLES = ["parse_launches", "explode_events", *events.EVENT_TABLES.values()]
 def log_detail_day(spark: SparkSession, source: str, wh: Warehouse, day: _dt.date) -> DataFrame:
     """Launch table, base event table and ten typed event tables for arrival day D.
 
-    Base events are written first and read back, so the ten typed tables
-    start from stored rows instead of re-parsing the envelopes.
+    Base events are written first, split by event name inside the day, and
+    read back: each typed table reads only its own event name's files instead
+    of re-parsing the envelopes or rescanning the whole day.
     """
     lines = spread(read_input(spark, source, "app_log").where(F.col("dt") == F.lit(day)))
     wh.write_day(logs.parse_launches(lines), "dwd/parse_launches", day)
-    wh.write_day(logs.explode_events(lines), "dwd/explode_events", day)
-    base = wh.read_day("dwd/explode_events", day)
+    parsed = logs.explode_events(lines)
+    wh.write_day(parsed, "dwd/explode_events", day, partition_by=["event_name"])
+    layout = parsed.drop("dt").select(*[c for c in parsed.columns if c not in ("dt", "event_name")],
+                                      "event_name").schema
+    base = wh.read_day("dwd/explode_events", day, schema=layout)
     for name, table in events.EVENT_TABLES.items():
+        # The event-name filter prunes to that name's folder of the day.
         wh.write_day(events.event_table(base, name), f"dwd/{table}", day)
     return wh.row_counts([(t, f"dwd/{t}") for t in LOG_TABLES], day)
 

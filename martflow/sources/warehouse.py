@@ -51,13 +51,19 @@ class Warehouse:
 
     # ------------------------------------------------------------ day partitions
 
-    def write_day(self, df: DataFrame, table: str, day: _dt.date, column: str = "dt") -> None:
+    def write_day(self, df: DataFrame, table: str, day: _dt.date, column: str = "dt",
+                  partition_by: list[str] | None = None) -> None:
         """Replace partition ``column = day`` of ``table`` with ``df`` (static overwrite).
 
-        An empty ``df`` still clears the partition.
+        An empty ``df`` still clears the partition. ``partition_by`` splits the
+        day further (for example by event name), so readers of one part prune
+        the rest.
         """
         out = f"{self.path(table)}/{column}={day.isoformat()}"
-        df.drop(column).write.mode("overwrite").parquet(out)
+        writer = df.drop(column).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(out)
 
     def write_days(self, df: DataFrame, table: str, column: str = "dt") -> None:
         """Replace only the partitions present in ``df`` (dynamic overwrite)."""
@@ -72,9 +78,14 @@ class Warehouse:
         df = reader.parquet(self.path(table))
         return df.withColumn(column, F.col(column).cast("date"))
 
-    def read_day(self, table: str, day: _dt.date, column: str = "dt") -> DataFrame:
-        """One partition, read from its own folder (no listing of the other partitions)."""
-        df = self.spark.read.parquet(f"{self.path(table)}/{column}={day.isoformat()}")
+    def read_day(self, table: str, day: _dt.date, column: str = "dt",
+                 schema: T.StructType | None = None) -> DataFrame:
+        """One partition, read from its own folder (no listing of the other partitions).
+
+        With ``schema`` a partition holding no data files reads as empty.
+        """
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        df = reader.parquet(f"{self.path(table)}/{column}={day.isoformat()}")
         return df.withColumn(column, F.lit(day))
 
     def read_days(self, table: str, first: _dt.date, last: _dt.date, column: str = "dt"

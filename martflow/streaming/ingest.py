@@ -37,6 +37,20 @@ def read_lines(spark: SparkSession, path: str, files_per_trigger: int | None = N
     return reader.parquet(path)
 
 
+def read_kafka_lines(spark: SparkSession, servers: str, topic: str,
+                     max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Lines from a Kafka topic as ``(line, dt)``, ``dt`` being the record's arrival day.
+
+    Needs the Spark Kafka connector on the classpath.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", "earliest"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select(F.col("value").cast("string").alias("line"),
+                                F.to_date("timestamp").alias("dt"))
+
+
 def start_ingest(lines: DataFrame, sink: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Land kept lines with their topic, partitioned by topic and arrival day."""
