@@ -120,7 +120,7 @@ def test_explode_skips_bad_elements_keeps_siblings(spark):
 
 
 @pytest.mark.parametrize("name", sorted(events.EVENT_TABLES))
-def test_typed_tables_have_contract_columns(spark, name):
+def test_typed_tables_have_common_then_payload_columns(spark, name):
     out = events.event_table(logs.explode_events(frame(spark, [envelope([])])), name)
     assert out.columns[:17][0] == "mid_id"
     assert out.columns[-2:] == ["server_time", "dt"]
