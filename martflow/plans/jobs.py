@@ -383,7 +383,8 @@ def bootstrap_until(spark: SparkSession, source: str, wh: Warehouse, first_day:
                     last: _dt.date) -> None:
     """Build every stage's state as of ``last`` in a handful of range jobs, so daily
     folding can start at ``last + 1``: raw extracts, launches, detail (history and
-    accumulating facts in one pass), summaries, topic snapshots and the day's reports.
+    accumulating facts in one pass), summaries and topic snapshots. Reports of
+    earlier days are not needed by later ones and are left to backfills.
     """
     shop_extract_days(spark, source, wh, first_day, last)
     log_detail_days(spark, source, wh, first_day, last)
@@ -392,4 +393,3 @@ def bootstrap_until(spark: SparkSession, source: str, wh: Warehouse, first_day:
     _merge_orders_step(wh, last)
     summary_days(wh, first_day, last)
     topic_bootstrap(spark, wh, last)
-    report_day(spark, wh, last)

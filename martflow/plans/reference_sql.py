@@ -687,3 +687,116 @@ REFERENCE_SQL = {
     "merge_coupon_use": MERGE_COUPON_USE,
     "merge_orders": MERGE_ORDERS,
 }
+
+# ---------------------------------------------------------------- multi-day and stage results
+
+CALENDAR = ("cal AS (SELECT unnest(generate_series((SELECT min(dt) FROM app_log), "
+            "(SELECT max(dt) FROM app_log), INTERVAL 1 DAY))::DATE AS d)")
+
+# Every device's state as of every landed day, by brute force over the calendar.
+DEVICE_STATE = """state AS (
+  SELECT c.d, date_trunc('week', c.d)::DATE AS w, x.mid_id,
+    min(x.dt) AS first, max(x.dt) AS last,
+    count(*) FILTER (WHERE x.dt BETWEEN date_trunc('week', c.d)::DATE - 7
+                                    AND date_trunc('week', c.d)::DATE - 1) AS last_week_days,
+    count(DISTINCT (x.dt - (date_trunc('week', c.d)::DATE - 14)) // 7)
+      FILTER (WHERE x.dt >= date_trunc('week', c.d)::DATE - 14) AS recent_weeks,
+    list(x.dt) FILTER (WHERE x.dt >= c.d - 6) AS span
+  FROM cal c JOIN device_daily x ON x.dt <= c.d
+  GROUP BY c.d, x.mid_id)"""
+
+_RANGE_SELECT = """
+    SELECT c.d AS dt,
+      count(s.d) FILTER (WHERE s.last = c.d)::BIGINT AS day_count,
+      count(s.d) FILTER (WHERE s.last BETWEEN s.w AND s.w + 6)::BIGINT AS wk_count,
+      count(s.d) FILTER (WHERE date_trunc('month', s.last) = date_trunc('month', c.d))::BIGINT
+        AS mn_count,
+      count(s.d) FILTER (WHERE s.first = c.d)::BIGINT AS new_mid_count,
+      count(s.d) FILTER (WHERE s.first = s.last AND s.last <= c.d - 7)::BIGINT AS silent_count,
+      count(s.d) FILTER (WHERE s.last >= s.w AND s.first < s.w AND s.last_week_days = 0)::BIGINT
+        AS back_count,
+      count(s.d) FILTER (WHERE s.last <= c.d - 7)::BIGINT AS wastage_count,
+      count(s.d) FILTER (WHERE s.recent_weeks = 3)::BIGINT AS week_continuity_count,
+      count(s.d) FILTER (WHERE len(list_filter(s.span, lambda t: list_contains(s.span, t - 1)
+                                               AND list_contains(s.span, t - 2))) > 0)::BIGINT
+        AS day_continuity_count,
+      count(s.d) FILTER (WHERE s.first = c.d - 1 AND s.last = c.d)::BIGINT AS retained_1d,
+      count(s.d) FILTER (WHERE s.first = c.d - 2 AND s.last = c.d)::BIGINT AS retained_2d,
+      count(s.d) FILTER (WHERE s.first = c.d - 3 AND s.last = c.d)::BIGINT AS retained_3d
+    FROM cal c LEFT JOIN state s ON s.d = c.d
+    GROUP BY c.d"""
+
+DEVICE_REPORTS_RANGE = _q(*_LOG, LAUNCHES, DEVICE_DAILY_ALL, CALENDAR, DEVICE_STATE,
+                          body=_RANGE_SELECT)
+
+_ACTIVE_ROWS = """
+    SELECT dt, day_count, wk_count, mn_count,
+      CASE WHEN dayofweek(dt) = 0 THEN 'Y' ELSE 'N' END AS is_weekend,
+      CASE WHEN last_day(dt) = dt THEN 'Y' ELSE 'N' END AS is_monthend
+    FROM ranged"""
+
+
+def _ranged(where: str) -> str:
+    return _q(*_LOG, LAUNCHES, DEVICE_DAILY_ALL, CALENDAR, DEVICE_STATE,
+              "ranged AS (" + textwrap.dedent(_RANGE_SELECT).strip() + ")",
+              body=_ACTIVE_ROWS + " " + where)
+
+
+# The export target ends up holding the active-devices row of every landed day.
+REPORT_EXPORT = _ranged("")
+DAILY_RUN = _ranged("WHERE dt = (SELECT d FROM p)")
+BACKFILL_DAYS = _ranged("WHERE dt > (SELECT d FROM p) - 3")
+
+
+def _counts(*pairs: tuple[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql}))::BIGINT AS rows"
+        for name, sql in pairs)
+
+
+TOPIC_COUNTS = _q(*_LOG, LAUNCHES, DEVICE_DAILY_ALL, DEVICE_TOPIC, USER_DAILY_ALL, USER_TOPIC,
+                  SKU_DAILY_ALL, SKU_TOPIC, body=_counts(
+                      ("device_topic", "SELECT * FROM device_topic"),
+                      ("user_topic", "SELECT * FROM user_topic"),
+                      ("sku_topic", "SELECT * FROM sku_topic"),
+                      ("coupon_topic", "SELECT DISTINCT coupon_id FROM coupon_use "
+                                       "WHERE dt <= (SELECT d FROM p)")))
+
+SUMMARY_COUNTS = _q(*_LOG, LAUNCHES, DEVICE_DAILY_ALL, USER_DAILY_ALL, SKU_DAILY_ALL,
+                    body=_counts(
+                        ("device_daily", "SELECT * FROM device_daily WHERE dt = (SELECT d FROM p)"),
+                        ("user_daily", "SELECT * FROM user_daily WHERE dt = (SELECT d FROM p)"),
+                        ("sku_daily", "SELECT * FROM sku_daily WHERE dt = (SELECT d FROM p)"),
+                        ("coupon_daily", "SELECT DISTINCT coupon_id FROM coupon_use "
+                                         "WHERE dt = (SELECT d FROM p)"),
+                        ("sale_detail_daily", SALE_DETAIL_DAILY.strip())))
+
+_EXTRACT_NAMES = ["order_info", "order_status_log", "order_detail", "payment_info",
+                  "order_refund_info", "comment_info", "cart_info", "favor_info", "coupon_use",
+                  "user_info", "sku_info"]
+SHOP_EXTRACT_COUNTS = _q(DAY, body=_counts(
+    *[(n, f"SELECT * FROM {n} WHERE dt = (SELECT d FROM p)") for n in _EXTRACT_NAMES]))
+
+_EVENT_NAMES = [("display", "display_events"), ("newsdetail", "newsdetail_events"),
+                ("loading", "loading_events"), ("ad", "ad_events"),
+                ("notification", "notification_events"),
+                ("active_background", "background_events"), ("comment", "comment_events"),
+                ("favorites", "favorites_events"), ("praise", "praise_events"),
+                ("error", "error_events")]
+LOG_DETAIL_COUNTS = _q(*_LOG, LAUNCHES, ENVELOPES, BASE_EVENTS, body=_counts(
+    ("parse_launches", "SELECT * FROM launches WHERE dt = (SELECT d FROM p)"),
+    ("explode_events", "SELECT * FROM base_events WHERE dt = (SELECT d FROM p)"),
+    *[(t, f"SELECT * FROM base_events WHERE dt = (SELECT d FROM p) AND event_name = '{e}'")
+      for e, t in _EVENT_NAMES]))
+
+REFERENCE_SQL.update({
+    "device_reports_range": DEVICE_REPORTS_RANGE,
+    "report_export": REPORT_EXPORT,
+    "daily_run": DAILY_RUN,
+    "backfill_days": BACKFILL_DAYS,
+    "topic_day": TOPIC_COUNTS,
+    "topic_bootstrap": TOPIC_COUNTS,
+    "shop_extract_day": SHOP_EXTRACT_COUNTS,
+    "log_detail_day": LOG_DETAIL_COUNTS,
+    "summary_day": SUMMARY_COUNTS,
+})

@@ -73,7 +73,11 @@ def topic_day(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
 
 def report_day(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     wh, d, first = _prepared(spark, root, day, "report")
-    jobs.daily_run(spark, root, wh, d, first)
+    jobs.shop_extract_day(spark, root, wh, d)
+    jobs.log_detail_day(spark, root, wh, d)
+    jobs.shop_detail_day(spark, wh, d)
+    jobs.summary_day(spark, wh, d)
+    jobs.topic_day(spark, wh, d, first)
     return jobs.report_day(spark, wh, d)
 
 

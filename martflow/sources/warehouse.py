@@ -66,8 +66,14 @@ class Warehouse:
         writer.parquet(out)
 
     def write_days(self, df: DataFrame, table: str, column: str = "dt") -> None:
-        """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Replace only the partitions present in ``df`` (dynamic overwrite).
+
+        The rebalance hint groups rows by partition value before writing and
+        lets adaptive execution split large days and merge small ones, so each
+        day gets a few right-sized files instead of one file per task.
+        """
+        (df.hint("rebalance", column).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(self.path(table)))
 
     def read(self, table: str, schema: T.StructType | None = None, column: str = "dt") -> DataFrame:
