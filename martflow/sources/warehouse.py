@@ -146,6 +146,15 @@ class Warehouse:
         df.write.mode("overwrite").parquet(out)
         return self.spark.read.parquet(out)
 
+    def write_static(self, df: DataFrame, table: str) -> DataFrame:
+        """Replace an unpartitioned table (a small dimension loaded once) and read it back.
+
+        The rows are staged first, so ``df`` may itself read the table being replaced.
+        """
+        staged = self.stage(df, f"static/{table}", _dt.date.min)
+        staged.write.mode("overwrite").parquet(self.path(table))
+        return self.spark.read.parquet(self.path(table))
+
     # ------------------------------------------------------------ progress markers
 
     def mark_done(self, stage: str, day: _dt.date) -> None:

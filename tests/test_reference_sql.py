@@ -1,22 +1,44 @@
-"""Every query with reference SQL equals it, on the regular and on the odd tables."""
+"""Queries with reference SQL equal it, on the regular and on the odd tables.
+
+Single-day and range queries are checked on both folders; the stateful jobs
+(which build a warehouse first) on the smallest folder only, to keep the
+suite's run time reasonable.
+"""
 
 from __future__ import annotations
 
 import pytest
 
-from martflow.plans import queries
+from martflow.plans import queries, ranges, stateful
 from martflow.plans.reference_sql import REFERENCE_SQL
 from oracle import compare, duck
 
+QUICK = sorted(n for n in REFERENCE_SQL if hasattr(queries, n) or hasattr(ranges, n))
+STATEFUL = ["shop_extract_day", "log_detail_day", "topic_bootstrap", "daily_run"]
+
+
+def resolve(name: str):
+    for module in (queries, ranges, stateful):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
 
 @pytest.fixture(scope="module")
-def cons(sf01, odd):
-    return {"sf0.01": (sf01, duck(sf01)), "odd": (odd, duck(odd))}
+def cons(sf001, sf01, odd):
+    return {"sf0.001": (sf001, duck(sf001)), "sf0.01": (sf01, duck(sf01)), "odd": (odd, duck(odd))}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", QUICK)
 def test_query_matches_reference(spark, cons, folder, name):
     root, con = cons[folder]
-    ok, msg = compare(getattr(queries, name)(spark, root), con, REFERENCE_SQL[name])
+    ok, msg = compare(resolve(name)(spark, root), con, REFERENCE_SQL[name])
+    assert ok, msg
+
+
+@pytest.mark.parametrize("name", STATEFUL)
+def test_stateful_job_matches_reference(spark, cons, name):
+    root, con = cons["sf0.001"]
+    ok, msg = compare(resolve(name)(spark, root), con, REFERENCE_SQL[name])
     assert ok, msg
