@@ -86,8 +86,12 @@ def user_daily(launches: DataFrame, carts: DataFrame, orders: DataFrame, payment
 
 
 def unique_lines(lines: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
-    """Order lines of the days, a line id extracted twice counted once."""
-    return _days(lines, first, last).dropDuplicates(["id"])
+    """Order lines of the days, a line id extracted twice counted once.
+
+    Lines sharing an id are identical copies, so ``distinct`` removes them with
+    a hash aggregate (copies meet map-side before the shuffle).
+    """
+    return _days(lines, first, last).distinct()
 
 
 SKU_MEASURES = {
@@ -154,7 +158,7 @@ def coupon_daily(coupon_use: DataFrame, first: _dt.date, last: _dt.date,
     claims taken that day, as the original summary (which read the claim-day
     partition) did.
     """
-    claims = _days(coupon_use, first, last).dropDuplicates(["dt", "id"])
+    claims = _days(coupon_use, first, last).distinct()  # rows sharing (dt, id) are copies
     if literal:
         claims = claims.where(F.to_date("get_time") == F.col("dt"))
 
@@ -188,7 +192,7 @@ def sale_detail_daily(lines: DataFrame, user_versions: DataFrame, skus: DataFram
     catalogue = _days(skus, first, last).select(
         "dt", F.col("id").alias("sku_id"), F.col("price").alias("sku_price"), "sku_name",
         F.col("tm_id").alias("sku_tm_id"), F.col("category3_id").alias("sku_category3_id"),
-        "spu_id").dropDuplicates(["dt", "sku_id"])
+        "spu_id").distinct()  # catalogue rows sharing (dt, id) are copies
     out = with_user.join(catalogue, ["dt", "sku_id"])
     return out.select(
         "user_id", "sku_id", "user_gender", "user_level",

@@ -20,7 +20,13 @@ def _on(day: _dt.date) -> Column:
 
 
 def _unique(df: DataFrame, *keys: str) -> DataFrame:
-    return df.dropDuplicates(list(keys))
+    """One row per ``keys`` for tables whose rows sharing those keys are identical copies.
+
+    ``distinct`` then equals keeping one row per key, and plans as a hash
+    aggregate that removes copies map-side (``dropDuplicates`` on wide text
+    rows would plan a sort-based aggregate).
+    """
+    return df.distinct()
 
 
 # ---------------------------------------------------------------- day facts
@@ -43,7 +49,7 @@ def fact_order_detail(lines: DataFrame, orders: DataFrame, day: _dt.date) -> Dat
 
 def fact_payment(payments: DataFrame, orders: DataFrame, day: _dt.date) -> DataFrame:
     """Payments of D with the paid order's province; payments without that day's order drop."""
-    pay = _unique(payments.where(_on(day)), "id")
+    pay = payments.where(_on(day))  # payment ids are unique
     od = _unique(orders.where(_on(day)), "id").select(
         F.col("id").alias("order_id"), "province_id")
     return pay.join(od, "order_id").select(
@@ -53,14 +59,14 @@ def fact_payment(payments: DataFrame, orders: DataFrame, day: _dt.date) -> DataF
 
 
 def fact_refund(refunds: DataFrame, day: _dt.date) -> DataFrame:
-    return _unique(refunds.where(_on(day)), "id").select(
+    return refunds.where(_on(day)).select(  # refund ids are unique
         "id", "user_id", "order_id", "sku_id", "refund_type", "refund_num", "refund_amount",
         "refund_reason_type", "create_time", "dt")
 
 
 def fact_review(reviews: DataFrame, day: _dt.date) -> DataFrame:
     """Reviews of D without their text."""
-    return _unique(reviews.where(_on(day)), "id").select(
+    return reviews.where(_on(day)).select(  # review ids are unique
         "id", "user_id", "sku_id", "spu_id", "order_id", "appraise", "create_time", "dt")
 
 

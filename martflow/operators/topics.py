@@ -198,8 +198,7 @@ def _sku_trailing(day: _dt.date, days: int) -> list[Column]:
 
 
 def _with_spu(topic: DataFrame, skus: DataFrame, day: _dt.date) -> DataFrame:
-    listed = (skus.where(_on(day)).select(F.col("id").alias("sku_id"), "spu_id")
-              .dropDuplicates(["sku_id"]))
+    listed = skus.where(_on(day)).select(F.col("id").alias("sku_id"), "spu_id").distinct()
     return topic.join(listed, "sku_id", "left").select(*sku_topic_columns()[:-1],
                                                        F.lit(day).alias("dt"))
 

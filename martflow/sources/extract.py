@@ -58,7 +58,7 @@ def extract_changed(source: DataFrame, time_cols: list[str], day: _dt.date) -> D
 
 def extract_order_lines(lines: DataFrame, orders: DataFrame, day: _dt.date) -> DataFrame:
     """Lines created on D, each taking ``user_id`` from its order; lines of unknown orders drop."""
-    ln = extract_new(lines, "create_time", day).dropDuplicates(["id"]).drop("user_id")
+    ln = extract_new(lines, "create_time", day).distinct().drop("user_id")  # copies share ids
     owners = orders.groupBy(F.col("id").alias("order_id")).agg(F.max("user_id").alias("user_id"))
     return ln.join(owners, "order_id").select(
         "id", "order_id", "user_id", "sku_id", "sku_name", "order_price", "sku_num", "create_time")
@@ -71,7 +71,7 @@ def state_as_of(source: DataFrame, day: _dt.date) -> DataFrame:
     """
     rows = source.where(F.col("dt") <= F.lit(day))
     latest = rows.groupBy("id").agg(F.max("dt").alias("dt"))
-    return rows.join(latest, ["id", "dt"], "left_semi").dropDuplicates(["id"])
+    return rows.join(latest, ["id", "dt"], "left_semi").distinct()  # (id, dt) copies
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
