@@ -37,17 +37,27 @@ def day_label(first: _dt.date, last: _dt.date) -> str:
     return f"{first.isoformat()}_{last.isoformat()}"
 
 
+def wall_time(moment: _dt.datetime) -> Column:
+    """A zone-free timestamp literal (``timestamp_ntz``).
+
+    Shop times carry no zone; a plain ``lit(datetime)`` would be read in the
+    Python process's zone and compared after conversion to the session zone,
+    which shifts day boundaries when the two differ.
+    """
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_day(ts: Column, day: _dt.date) -> Column:
     """``ts`` lies in [day 00:00, day+1 00:00); a range the scan can push down."""
     start = _dt.datetime.combine(day, _dt.time())
-    return (ts >= F.lit(start)) & (ts < F.lit(start + _dt.timedelta(days=1)))
+    return (ts >= wall_time(start)) & (ts < wall_time(start + _dt.timedelta(days=1)))
 
 
 def in_days(ts: Column, first: _dt.date, last: _dt.date) -> Column:
     """``ts`` lies in [first 00:00, last+1 00:00)."""
     start = _dt.datetime.combine(first, _dt.time())
     end = _dt.datetime.combine(last, _dt.time()) + _dt.timedelta(days=1)
-    return (ts >= F.lit(start)) & (ts < F.lit(end))
+    return (ts >= wall_time(start)) & (ts < wall_time(end))
 
 
 def days_between(first: _dt.date, last: _dt.date) -> list[_dt.date]:

@@ -19,6 +19,7 @@ from martflow.functions.dates import (
     month_end,
     month_start,
     shift,
+    wall_time,
     week_start,
 )
 from martflow.functions.measures import count_where, percent, ratio
@@ -296,10 +297,11 @@ def payment_summary(user_daily: DataFrame, sku_daily: DataFrame, orders: DataFra
         F.lit("u").alias("src"), "payment_count", "payment_amount")
     skus = sku_daily.where(F.col("dt") == _d(day)).select(
         F.lit("s").alias("src"), F.col("payment_count").alias("sku_payments"))
-    paid = orders.where((F.col("create_time") >= F.lit(start)) & (F.col("create_time") < F.lit(end))
-                        & F.col("payment_time").isNotNull() & (F.col("payment_time") < F.lit(end)))
-    secs = F.unix_timestamp(F.col("payment_time").cast("timestamp")) - \
-        F.unix_timestamp(F.col("create_time").cast("timestamp"))
+    paid = orders.where((F.col("create_time") >= wall_time(start))
+                        & (F.col("create_time") < wall_time(end))
+                        & F.col("payment_time").isNotNull()
+                        & (F.col("payment_time") < wall_time(end)))
+    secs = F.timestamp_diff("SECOND", F.col("create_time"), F.col("payment_time"))
     waits = paid.select(F.lit("o").alias("src"), secs.alias("wait_seconds"))
     rows = users.unionByName(skus, allowMissingColumns=True) \
         .unionByName(waits, allowMissingColumns=True)

@@ -121,7 +121,7 @@ DETAIL_TABLES = ["fact_order_detail", "fact_payment", "fact_refund", "fact_revie
                  "merge_coupon_use", "merge_orders"]
 
 
-def _user_history_step(wh: Warehouse, day: _dt.date) -> None:
+def store_user_history(wh: Warehouse, day: _dt.date) -> None:
     prev = shift(day, -1)
     if wh.has_day("dwd/user_history", prev):
         history = model.fold_user_history(wh.read_day("dwd/user_history", prev).drop("dt"),
@@ -136,7 +136,7 @@ def _touched_dates(df: DataFrame, column: str) -> list[_dt.date]:
     return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
-def _merge_coupon_step(wh: Warehouse, day: _dt.date) -> None:
+def merge_coupon_use_step(wh: Warehouse, day: _dt.date) -> None:
     table = "dwd/merge_coupon_use"
     changes = wh.read_days("raw/coupon_use", day, day)
     if not wh.exists(wh.path(table)):
@@ -150,7 +150,7 @@ def _merge_coupon_step(wh: Warehouse, day: _dt.date) -> None:
     wh.write_days(wh.stage(merged, "merge_coupon_use", day), table, column="part_date")
 
 
-def _merge_orders_step(wh: Warehouse, day: _dt.date) -> None:
+def merge_orders_step(wh: Warehouse, day: _dt.date) -> None:
     table = "dwd/merge_orders"
     if not wh.exists(wh.path(table)):
         merged = model.merge_orders(_raw(wh, "order_info"), _raw(wh, "order_status_log"), day)
@@ -183,9 +183,9 @@ def shop_detail_day(spark: SparkSession, wh: Warehouse, day: _dt.date) -> DataFr
     wh.write_day(model.fact_cart_snapshot(raw["cart_info"], day), "dwd/fact_cart_snapshot", day)
     wh.write_day(model.fact_favorite_snapshot(raw["favor_info"], day),
                  "dwd/fact_favorite_snapshot", day)
-    _user_history_step(wh, day)
-    _merge_coupon_step(wh, day)
-    _merge_orders_step(wh, day)
+    store_user_history(wh, day)
+    merge_coupon_use_step(wh, day)
+    merge_orders_step(wh, day)
     return wh.row_counts([(t, f"dwd/{t}") for t in DETAIL_TABLES[:7]], day).unionByName(
         wh.row_counts([(t, f"dwd/{t}") for t in DETAIL_TABLES[7:]]))
 
@@ -388,8 +388,8 @@ def bootstrap_until(spark: SparkSession, source: str, wh: Warehouse, first_day:
     """
     shop_extract_days(spark, source, wh, first_day, last)
     log_detail_days(spark, source, wh, first_day, last)
-    _user_history_step(wh, last)
-    _merge_coupon_step(wh, last)
-    _merge_orders_step(wh, last)
+    store_user_history(wh, last)
+    merge_coupon_use_step(wh, last)
+    merge_orders_step(wh, last)
     summary_days(wh, first_day, last)
     topic_bootstrap(spark, wh, last)

@@ -87,7 +87,7 @@ def topic_bootstrap(spark: SparkSession, root: str, day: Day = None) -> DataFram
     wh = new_warehouse(spark, "bootstrap")
     jobs.shop_extract_days(spark, root, wh, first, d)
     jobs.log_detail_days(spark, root, wh, first, d)
-    jobs._user_history_step(wh, d)
+    jobs.store_user_history(wh, d)
     jobs.summary_days(wh, first, d)
     return jobs.topic_bootstrap(spark, wh, d)
 

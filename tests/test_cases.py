@@ -167,8 +167,8 @@ def test_merge_rewrites_touched_partitions_whole(spark):
     change = [(1, 5, 9, 100, "1403", ts(days(-1), 8), ts(D, 9), ts(D, 10), D)]
     raw = table(spark, "coupon_use", first + change)
     wh.write_days(raw, "raw/coupon_use")
-    jobs._merge_coupon_step(wh, days(-1))
-    jobs._merge_coupon_step(wh, D)
+    jobs.merge_coupon_use_step(wh, days(-1))
+    jobs.merge_coupon_use_step(wh, D)
     got = {r.id: (r.coupon_status, r.part_date) for r in
            wh.read("dwd/merge_coupon_use", column="part_date").collect()}
     assert got == {1: ("1403", days(-1)), 2: ("1401", days(-1)), 3: ("1401", days(-5))}

@@ -42,3 +42,16 @@ def test_stateful_job_matches_reference(spark, cons, name):
     root, con = cons["sf0.001"]
     ok, msg = compare(resolve(name)(spark, root), con, REFERENCE_SQL[name])
     assert ok, msg
+
+
+@pytest.mark.parametrize("name", ["payment_summary", "extract_new_rows", "user_daily",
+                                  "merge_orders"])
+def test_results_do_not_depend_on_the_session_zone(spark, cons, name):
+    root, con = cons["sf0.01"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ok, msg = compare(resolve(name)(spark, root), con, REFERENCE_SQL[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert ok, msg
