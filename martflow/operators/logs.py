@@ -167,3 +167,40 @@ def explode_events(lines: DataFrame) -> DataFrame:
         "server_time", "dt")
     return events.select(*COMMON_COLUMNS, F.col("ev.en").alias("event_name"),
                          F.col("ev.kv").alias("event_json"), "server_time", "dt")
+
+
+def _is_event(e: Column) -> Column:
+    """An ``et`` element that is a JSON object holding both ``en`` and ``kv``."""
+    return (F.schema_of_variant(e).startswith("OBJECT")
+            & F.try_variant_get(e, "$.en", "string").isNotNull()
+            & F.try_variant_get(e, "$.kv", "variant").isNotNull())
+
+
+def log_quality(lines: DataFrame) -> DataFrame:
+    """Per arrival day: what validation and parsing did to the landed lines.
+
+    ``lines`` landed; ``kept_launches`` and ``kept_envelopes`` passed validation;
+    ``dropped_lines`` did not; ``bad_launch_json`` and ``bad_envelope_json`` are
+    kept records whose JSON does not parse; ``event_elements`` counts the
+    elements of every ``et`` array and ``events`` those that are event objects
+    holding ``en`` and ``kv`` (the rest are skipped). One pass, partial counts
+    per task, one row per day.
+    """
+    line = F.col("line")
+    kind = _kind(line)
+    parsed = lines.select(
+        "dt", kind.alias("kind"),
+        F.when(kind == "launch", F.try_parse_json(strip_control(line))).alias("launch"),
+        F.when(kind == "event", F.try_parse_json(_envelope_body(line))).alias("v"))
+    et = F.try_variant_get(F.col("v"), "$.et", "array<variant>")
+    counts = parsed.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("kind") == "launch").alias("kept_launches"),
+        F.count_if(F.col("kind") == "event").alias("kept_envelopes"),
+        F.count_if(F.col("kind").isNull()).alias("dropped_lines"),
+        F.count_if((F.col("kind") == "launch") & F.col("launch").isNull()).alias("bad_launch_json"),
+        F.count_if((F.col("kind") == "event") & F.col("v").isNull()).alias("bad_envelope_json"),
+        F.coalesce(F.sum(F.size(et)), F.lit(0)).alias("event_elements"),
+        F.coalesce(F.sum(F.size(F.filter(et, _is_event))), F.lit(0)).alias("events"))
+    return counts.select("dt", *[F.col(c).cast("bigint").alias(c) for c in counts.columns
+                                 if c != "dt"])

@@ -335,3 +335,9 @@ def device_daily_sketches(spark: SparkSession, root: str, day: Day = None) -> Da
     """Per landed day up to D: an HLL sketch of launching devices, launch rows, NULL-device flag."""
     src, d = _setup(spark, root, day)
     return sketches.daily_device_sketches(src.launches(None, d))
+
+
+def log_quality_daily(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
+    """Validation and parsing outcome of every landed log day up to D."""
+    src, d = _setup(spark, root, day)
+    return logs.log_quality(src.lines(None, d))

@@ -800,3 +800,26 @@ REFERENCE_SQL.update({
     "log_detail_day": LOG_DETAIL_COUNTS,
     "summary_day": SUMMARY_COUNTS,
 })
+
+LOG_QUALITY_DAILY = _q(*_LOG, body="""
+    SELECT dt, count(*)::BIGINT AS lines,
+      count(*) FILTER (WHERE kind = 'launch')::BIGINT AS kept_launches,
+      count(*) FILTER (WHERE kind = 'event')::BIGINT AS kept_envelopes,
+      count(*) FILTER (WHERE kind IS NULL)::BIGINT AS dropped_lines,
+      count(*) FILTER (WHERE kind = 'launch' AND NOT launch_ok)::BIGINT AS bad_launch_json,
+      count(*) FILTER (WHERE kind = 'event' AND jbody IS NULL)::BIGINT AS bad_envelope_json,
+      coalesce(sum(len(et)), 0)::BIGINT AS event_elements,
+      coalesce(sum(len(list_filter(et, lambda e: json_type(e) = 'OBJECT'
+                                   AND json_extract_string(e, '$.en') IS NOT NULL
+                                   AND json_extract(e, '$.kv') IS NOT NULL))), 0)::BIGINT
+        AS events
+    FROM (
+      SELECT dt, kind, launch_ok, jbody,
+        CASE WHEN json_type(jbody, '$.et') = 'ARRAY' THEN json_extract(jbody, '$.et[*]') END AS et
+      FROM (
+        SELECT dt, kind, json_valid(trimmed) AS launch_ok,
+          CASE WHEN kind = 'event' AND json_valid(body) THEN body END AS jbody
+        FROM kinds WHERE dt <= (SELECT d FROM p)))
+    GROUP BY dt""")
+
+REFERENCE_SQL["log_quality_daily"] = LOG_QUALITY_DAILY
