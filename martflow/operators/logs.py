@@ -116,24 +116,36 @@ def parse_launches(lines: DataFrame) -> DataFrame:
 def _common_from_variant() -> list[Column]:
     """The 17 device columns of the envelope variant ``v``'s ``cm`` object; '' when absent."""
     return [
-        F.coalesce(F.expr(f"try_variant_get(v, '$.cm.{key}', 'string')"), F.lit("")).alias(name)
+        F.coalesce(F.try_variant_get(F.col("v"), f"$.cm.{key}", "string"), F.lit("")).alias(name)
         for key, name in COMMON_FIELDS
     ]
 
 
+def _events_array(v: Column) -> Column:
+    """The ``et`` array of an envelope variant, NULL when absent or not an array."""
+    return F.try_variant_get(v, "$.et", "array<variant>")
+
+
+def _is_event(e: Column) -> Column:
+    """An ``et`` element that is a JSON object holding both ``en`` and ``kv``."""
+    return (F.schema_of_variant(e).startswith("OBJECT")
+            & F.try_variant_get(e, "$.en", "string").isNotNull()
+            & F.try_variant_get(e, "$.kv", "variant").isNotNull())
+
+
 def _parsed_envelopes(lines: DataFrame) -> DataFrame:
     """Kept envelopes as (server_time, v variant of the body, dt); v is NULL if unparseable."""
     return envelope_lines(lines).select(
         F.substring("line", 1, 13).alias("server_time"),
         _envelope_body(F.col("line")).alias("body"),
         "dt",
-    ).select("server_time", "body", F.expr("try_parse_json(body)").alias("v"), "dt")
+    ).select("server_time", "body", F.try_parse_json("body").alias("v"), "dt")
 
 
 def parse_envelopes(lines: DataFrame) -> DataFrame:
     """Device fields, server time and event count of each kept envelope."""
     env = _parsed_envelopes(lines)
-    et = F.expr("try_variant_get(v, '$.et', 'array<variant>')")
+    et = _events_array(F.col("v"))
     return env.select(
         *_common_from_variant(),
         "server_time",
@@ -153,29 +165,19 @@ def explode_events(lines: DataFrame) -> DataFrame:
     env = _parsed_envelopes(lines).select(
         *_common_from_variant(),
         "server_time",
-        F.expr("try_variant_get(v, '$.et', 'array<variant>')").alias("et"),
+        _events_array(F.col("v")).alias("et"),
         F.from_json("body", "et array<string>")["et"].alias("et_text"),
         "dt",
     )
     pairs = F.arrays_zip(F.col("et").alias("e"), F.col("et_text").alias("t"))
     events = env.select(*COMMON_COLUMNS, "server_time", "dt", F.explode(pairs).alias("p"))
-    is_object = F.expr("schema_of_variant(p.e)").startswith("OBJECT")
-    holds = (F.expr("try_variant_get(p.e, '$.en', 'string')").isNotNull()
-             & F.expr("try_variant_get(p.e, '$.kv', 'variant')").isNotNull())
-    events = events.where(is_object & holds).select(
+    events = events.where(_is_event(F.col("p.e"))).select(
         *COMMON_COLUMNS, F.from_json(F.col("p.t"), "en string, kv string").alias("ev"),
         "server_time", "dt")
     return events.select(*COMMON_COLUMNS, F.col("ev.en").alias("event_name"),
                          F.col("ev.kv").alias("event_json"), "server_time", "dt")
 
 
-def _is_event(e: Column) -> Column:
-    """An ``et`` element that is a JSON object holding both ``en`` and ``kv``."""
-    return (F.schema_of_variant(e).startswith("OBJECT")
-            & F.try_variant_get(e, "$.en", "string").isNotNull()
-            & F.try_variant_get(e, "$.kv", "variant").isNotNull())
-
-
 def log_quality(lines: DataFrame) -> DataFrame:
     """Per arrival day: what validation and parsing did to the landed lines.
 
@@ -192,7 +194,7 @@ def log_quality(lines: DataFrame) -> DataFrame:
         "dt", kind.alias("kind"),
         F.when(kind == "launch", F.try_parse_json(strip_control(line))).alias("launch"),
         F.when(kind == "event", F.try_parse_json(_envelope_body(line))).alias("v"))
-    et = F.try_variant_get(F.col("v"), "$.et", "array<variant>")
+    et = _events_array(F.col("v"))
     counts = parsed.groupBy("dt").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("kind") == "launch").alias("kept_launches"),
