@@ -79,13 +79,18 @@ def _from_counts(one: DataFrame, day: _dt.date, lags: tuple[int, ...] = (1, 2, 3
     }
 
 
-def device_snapshot_reports(device_topic: DataFrame, day: _dt.date) -> dict[str, DataFrame]:
-    """Active, new, silent and churned devices and retention, from one scan of the topic.
+def device_counts(device_topic: DataFrame, day: _dt.date) -> DataFrame:
+    """One row with every count the five device snapshot reports need (one scan)."""
+    return device_topic.agg(*_device_counts(day))
 
-    The one-row aggregate is cached, so writing all five reports scans the
-    (large) device snapshot once.
+
+def device_snapshot_reports(counts: DataFrame, day: _dt.date) -> dict[str, DataFrame]:
+    """Active, new, silent and churned devices and retention from ``device_counts``.
+
+    Storing the one-row counts first lets all five reports be written while
+    the (large) device snapshot is scanned once.
     """
-    return _from_counts(device_topic.agg(*_device_counts(day)).cache(), day)
+    return _from_counts(counts, day)
 
 
 def active_devices(device_topic: DataFrame, day: _dt.date) -> DataFrame:

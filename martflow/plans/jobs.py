@@ -294,7 +294,7 @@ def compute_reports(wh: Warehouse, day: _dt.date) -> dict[str, DataFrame]:
     """The eighteen one-day reports for D from stored topics, summaries and facts.
 
     Only the partitions a report needs are read. The five reports over the
-    device topic share one aggregate, so the snapshot is scanned once.
+    device topic share one aggregate, staged once, so the snapshot is scanned once.
     """
     w = week_start(day)
     dt_ = {t: wh.read_day(f"dwt/{t}", day) for t in TOPICS}
@@ -302,7 +302,8 @@ def compute_reports(wh: Warehouse, day: _dt.date) -> dict[str, DataFrame]:
     user_daily = wh.read_day("dws/user_daily", day)
     sku_daily = wh.read_day("dws/sku_daily", day)
     orders = wh.read_days("dwd/merge_orders", day, day, column="part_date")
-    device = reports.device_snapshot_reports(dt_["device_topic"], day)
+    counts = wh.stage(reports.device_counts(dt_["device_topic"], day), "device_counts", day)
+    device = reports.device_snapshot_reports(counts, day)
     return {
         **device,
         "returning_devices": reports.returning_devices(
