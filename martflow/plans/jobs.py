@@ -18,6 +18,8 @@ one job each and serve bootstraps into an empty warehouse.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,23 @@ def _raw(wh: Warehouse, name: str) -> DataFrame:
     return wh.read(f"raw/{name}")
 
 
+def together(calls: list[Callable[[], object]], workers: int = 8) -> None:
+    """Run independent writes as concurrent Spark jobs from driver threads.
+
+    Each call is one job over its own inputs and outputs, so the scheduler can
+    overlap them instead of leaving the cluster idle between small jobs. The
+    first failure is raised after all calls finish; the stage is then rerun
+    whole, which every stage allows.
+    """
+    if not calls:
+        return
+    with ThreadPoolExecutor(max_workers=min(workers, len(calls))) as pool:
+        futures = [pool.submit(c) for c in calls]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 # ---------------------------------------------------------------- 1. extracts
 
 
@@ -69,16 +88,18 @@ def _checked_inputs(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 def shop_extract_day(spark: SparkSession, source: str, wh: Warehouse, day: _dt.date) -> DataFrame:
     """Write partition D of the eleven raw shop tables."""
     frames = _checked_inputs(spark, source)
-    for name, df in frames.items():
-        wh.write_day(df.where(F.col("dt") == F.lit(day)), f"raw/{name}", day)
+    together([lambda n=n, df=df: wh.write_day(df.where(F.col("dt") == F.lit(day)), f"raw/{n}", day)
+              for n, df in frames.items()])
     return wh.row_counts([(n, f"raw/{n}") for n in frames], day)
 
 
 def shop_extract_days(spark: SparkSession, source: str, wh: Warehouse, first: _dt.date,
                       last: _dt.date) -> None:
     """Bootstrap: write every partition in [first, last] of the raw shop tables."""
-    for name, df in _checked_inputs(spark, source).items():
-        wh.write_days(df.where(F.col("dt").between(F.lit(first), F.lit(last))), f"raw/{name}")
+    frames = _checked_inputs(spark, source)
+    together([lambda n=n, df=df: wh.write_days(
+        df.where(F.col("dt").between(F.lit(first), F.lit(last))), f"raw/{n}")
+        for n, df in frames.items()])
 
 
 # ---------------------------------------------------------------- 2. log detail
@@ -94,15 +115,16 @@ def log_detail_day(spark: SparkSession, source: str, wh: Warehouse, day: _dt.dat
     of re-parsing the envelopes or rescanning the whole day.
     """
     lines = spread(read_input(spark, source, "app_log").where(F.col("dt") == F.lit(day)))
-    wh.write_day(logs.parse_launches(lines), "dwd/parse_launches", day)
     parsed = logs.explode_events(lines)
-    wh.write_day(parsed, "dwd/explode_events", day, partition_by=["event_name"])
+    together([
+        lambda: wh.write_day(logs.parse_launches(lines), "dwd/parse_launches", day),
+        lambda: wh.write_day(parsed, "dwd/explode_events", day, partition_by=["event_name"])])
     layout = parsed.drop("dt").select(*[c for c in parsed.columns if c not in ("dt", "event_name")],
                                       "event_name").schema
     base = wh.read_day("dwd/explode_events", day, schema=layout)
-    for name, table in events.EVENT_TABLES.items():
-        # The event-name filter prunes to that name's folder of the day.
-        wh.write_day(events.event_table(base, name), f"dwd/{table}", day)
+    # Each event-name filter prunes to that name's folder of the day.
+    together([lambda n=n, t=t: wh.write_day(events.event_table(base, n), f"dwd/{t}", day)
+              for n, t in events.EVENT_TABLES.items()])
     return wh.row_counts([(t, f"dwd/{t}") for t in LOG_TABLES], day)
 
 
@@ -174,18 +196,17 @@ def shop_detail_day(spark: SparkSession, wh: Warehouse, day: _dt.date) -> DataFr
     pass from every raw day up to D.
     """
     raw = {n: wh.read_days(f"raw/{n}", day, day) for n in SHOP_TABLES}
-    wh.write_day(model.fact_order_detail(raw["order_detail"], raw["order_info"], day),
-                 "dwd/fact_order_detail", day)
-    wh.write_day(model.fact_payment(raw["payment_info"], raw["order_info"], day),
-                 "dwd/fact_payment", day)
-    wh.write_day(model.fact_refund(raw["order_refund_info"], day), "dwd/fact_refund", day)
-    wh.write_day(model.fact_review(raw["comment_info"], day), "dwd/fact_review", day)
-    wh.write_day(model.fact_cart_snapshot(raw["cart_info"], day), "dwd/fact_cart_snapshot", day)
-    wh.write_day(model.fact_favorite_snapshot(raw["favor_info"], day),
-                 "dwd/fact_favorite_snapshot", day)
-    store_user_history(wh, day)
-    merge_coupon_use_step(wh, day)
-    merge_orders_step(wh, day)
+    facts = {
+        "fact_order_detail": model.fact_order_detail(raw["order_detail"], raw["order_info"], day),
+        "fact_payment": model.fact_payment(raw["payment_info"], raw["order_info"], day),
+        "fact_refund": model.fact_refund(raw["order_refund_info"], day),
+        "fact_review": model.fact_review(raw["comment_info"], day),
+        "fact_cart_snapshot": model.fact_cart_snapshot(raw["cart_info"], day),
+        "fact_favorite_snapshot": model.fact_favorite_snapshot(raw["favor_info"], day),
+    }
+    together([lambda t=t, df=df: wh.write_day(df, f"dwd/{t}", day) for t, df in facts.items()]
+             + [lambda: store_user_history(wh, day), lambda: merge_coupon_use_step(wh, day),
+                lambda: merge_orders_step(wh, day)])
     return wh.row_counts([(t, f"dwd/{t}") for t in DETAIL_TABLES[:7]], day).unionByName(
         wh.row_counts([(t, f"dwd/{t}") for t in DETAIL_TABLES[7:]]))
 
@@ -216,8 +237,8 @@ def _summaries(wh: Warehouse, first: _dt.date, last: _dt.date) -> dict[str, Data
 
 
 def summary_day(spark: SparkSession, wh: Warehouse, day: _dt.date) -> DataFrame:
-    for name, df in _summaries(wh, day, day).items():
-        wh.write_day(df, f"dws/{name}", day)
+    together([lambda n=n, df=df: wh.write_day(df, f"dws/{n}", day)
+              for n, df in _summaries(wh, day, day).items()])
     return wh.row_counts([(t, f"dws/{t}") for t in SUMMARY_TABLES], day)
 
 
@@ -227,8 +248,8 @@ def summary_days(wh: Warehouse, first: _dt.date, last: _dt.date) -> None:
     User versions valid on each day are the same in the history as of
     ``last``, so one history snapshot serves the whole range.
     """
-    for name, df in _summaries(wh, first, last).items():
-        wh.write_days(df, f"dws/{name}")
+    together([lambda n=n, df=df: wh.write_days(df, f"dws/{n}")
+              for n, df in _summaries(wh, first, last).items()])
 
 
 # ---------------------------------------------------------------- 5. topics
@@ -246,8 +267,8 @@ def _closed_topics(wh: Warehouse, day: _dt.date) -> dict[str, DataFrame]:
 
 def topic_bootstrap(spark: SparkSession, wh: Warehouse, day: _dt.date) -> DataFrame:
     """Topic snapshots for D straight from every stored daily summary up to D."""
-    for name, df in _closed_topics(wh, day).items():
-        wh.write_day(df.drop("dt"), f"dwt/{name}", day)
+    together([lambda n=n, df=df: wh.write_day(df.drop("dt"), f"dwt/{n}", day)
+              for n, df in _closed_topics(wh, day).items()])
     return wh.row_counts([(t, f"dwt/{t}") for t in TOPICS], day)
 
 
@@ -282,8 +303,7 @@ def topic_day(spark: SparkSession, wh: Warehouse, day: _dt.date, first_day: _dt.
                                            day),
         "coupon_topic": topics.fold_coupon_topic(base("coupon_topic"), today["coupon_daily"], day),
     }
-    for name, df in out.items():
-        wh.write_day(df, f"dwt/{name}", day)
+    together([lambda n=n, df=df: wh.write_day(df, f"dwt/{n}", day) for n, df in out.items()])
     return wh.row_counts([(t, f"dwt/{t}") for t in TOPICS], day)
 
 
@@ -327,8 +347,7 @@ def compute_reports(wh: Warehouse, day: _dt.date) -> dict[str, DataFrame]:
 def report_day(spark: SparkSession, wh: Warehouse, day: _dt.date) -> DataFrame:
     """Store each report's rows for D in its history, replacing earlier rows for D."""
     out = compute_reports(wh, day)
-    for name in REPORTS:
-        wh.write_day(out[name], f"ads/{name}", day)
+    together([lambda n=n: wh.write_day(out[n], f"ads/{n}", day) for n in REPORTS])
     return wh.row_counts([(r, f"ads/{r}") for r in REPORTS], day)
 
 
@@ -388,9 +407,8 @@ def bootstrap_until(spark: SparkSession, source: str, wh: Warehouse, first_day:
     earlier days are not needed by later ones and are left to backfills.
     """
     shop_extract_days(spark, source, wh, first_day, last)
-    log_detail_days(spark, source, wh, first_day, last)
-    store_user_history(wh, last)
-    merge_coupon_use_step(wh, last)
-    merge_orders_step(wh, last)
+    together([lambda: log_detail_days(spark, source, wh, first_day, last),
+              lambda: store_user_history(wh, last), lambda: merge_coupon_use_step(wh, last),
+              lambda: merge_orders_step(wh, last)])
     summary_days(wh, first_day, last)
     topic_bootstrap(spark, wh, last)
