@@ -126,6 +126,11 @@ def _events_array(v: Column) -> Column:
     return F.try_variant_get(v, "$.et", "array<variant>")
 
 
+def _length(arr: Column) -> Column:
+    """Elements in ``arr``, 0 when it is NULL (``size`` alone gives -1 without ANSI mode)."""
+    return F.when(arr.isNotNull(), F.size(arr)).otherwise(F.lit(0))
+
+
 def _is_event(e: Column) -> Column:
     """An ``et`` element that is a JSON object holding both ``en`` and ``kv``."""
     return (F.schema_of_variant(e).startswith("OBJECT")
@@ -149,7 +154,7 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
     return env.select(
         *_common_from_variant(),
         "server_time",
-        F.coalesce(F.size(et), F.lit(0)).cast("bigint").alias("et_count"),
+        _length(et).cast("bigint").alias("et_count"),
         "dt",
     )
 
@@ -202,7 +207,7 @@ def log_quality(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("kind").isNull()).alias("dropped_lines"),
         F.count_if((F.col("kind") == "launch") & F.col("launch").isNull()).alias("bad_launch_json"),
         F.count_if((F.col("kind") == "event") & F.col("v").isNull()).alias("bad_envelope_json"),
-        F.coalesce(F.sum(F.size(et)), F.lit(0)).alias("event_elements"),
-        F.coalesce(F.sum(F.size(F.filter(et, _is_event))), F.lit(0)).alias("events"))
+        F.coalesce(F.sum(_length(et)), F.lit(0)).alias("event_elements"),
+        F.coalesce(F.sum(_length(F.filter(et, _is_event))), F.lit(0)).alias("events"))
     return counts.select("dt", *[F.col(c).cast("bigint").alias(c) for c in counts.columns
                                  if c != "dt"])

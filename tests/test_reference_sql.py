@@ -55,3 +55,16 @@ def test_results_do_not_depend_on_the_session_zone(spark, cons, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert ok, msg
+
+
+@pytest.mark.parametrize("name", ["parse_envelopes", "log_quality_daily", "user_daily",
+                                  "member_summary", "top_refund_rate"])
+def test_results_do_not_depend_on_ansi_mode(spark, cons, name):
+    root, con = cons["odd"]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        ok, msg = compare(resolve(name)(spark, root), con, REFERENCE_SQL[name])
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert ok, msg
