@@ -116,3 +116,31 @@ def test_jdbc_upsert_and_partitioned_extract(spark):
     assert src.rdd.getNumPartitions() == 2
     picked = sorted(r.id for r in extract_new(src, "payment_time", d2).collect())
     assert picked == [1, 2]
+
+
+def test_ingest_resumes_with_new_files_after_a_stop(spark, sf001):
+    from martflow.functions.dates import shift
+    src = Inputs(spark, sf001)
+    first, last = src.bounds
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="landed-")
+
+    def land(lo, hi):
+        day = lo
+        while day <= hi:
+            src.table("app_log").where(F.col("dt") == F.lit(day)).coalesce(1) \
+                .write.parquet(f"{landing}/{day.isoformat()}")
+            day = shift(day, 1)
+
+    def run():
+        lines = ingest.read_lines(spark, f"{landing}/*", files_per_trigger=2)
+        q = ingest.start_ingest(lines, f"{out}/t", f"{out}/c")
+        q.awaitTermination()
+
+    land(first, shift(first, 9))
+    run()
+    land(shift(first, 10), last)
+    run()
+    got = spark.read.parquet(f"{out}/t").select("line", "topic", F.col("dt").cast("date"))
+    want = logs.clean_and_route(src.table("app_log"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
