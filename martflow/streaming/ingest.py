@@ -37,6 +37,21 @@ def read_lines(spark: SparkSession, path: str, files_per_trigger: int | None = N
     return reader.parquet(path)
 
 
+def read_text_lines(spark: SparkSession, path: str, files_per_trigger: int | None = None
+                    ) -> DataFrame:
+    """Plain-text log files as ``(line, dt)``, one row per text line.
+
+    Files land under folders named ``dt=yyyy-MM-dd`` (the arrival day), as the
+    collectors write them; the day is read from each file's path.
+    """
+    reader = spark.readStream.format("text")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    lines = reader.load(path)
+    day = F.regexp_extract(F.col("_metadata.file_path"), r"dt=(\d{4}-\d{2}-\d{2})", 1)
+    return lines.select(F.col("value").alias("line"), F.to_date(day).alias("dt"))
+
+
 def read_kafka_lines(spark: SparkSession, servers: str, topic: str,
                      max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Lines from a Kafka topic as ``(line, dt)``, ``dt`` being the record's arrival day.

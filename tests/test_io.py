@@ -144,3 +144,17 @@ def test_ingest_resumes_with_new_files_after_a_stop(spark, sf001):
     got = spark.read.parquet(f"{out}/t").select("line", "topic", F.col("dt").cast("date"))
     want = logs.clean_and_route(src.table("app_log"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_ingest_from_text_files_takes_the_day_from_the_folder(spark, sf001):
+    src = Inputs(spark, sf001)
+    landing = tempfile.mkdtemp(prefix="text-landing-") + "/logs"
+    out = tempfile.mkdtemp(prefix="text-landed-")
+    # Lines holding a raw newline cannot travel as one text line; they stay out of this test.
+    logs_ = src.table("app_log").where(~F.col("line").contains("\n"))
+    logs_.select(F.col("line").alias("value"), "dt").write.partitionBy("dt").text(landing)
+    lines = ingest.read_text_lines(spark, f"{landing}/*/")
+    ingest.start_ingest(lines, f"{out}/t", f"{out}/c").awaitTermination()
+    got = spark.read.parquet(f"{out}/t").select("line", "topic", F.col("dt").cast("date"))
+    want = logs.clean_and_route(logs_)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
