@@ -321,8 +321,8 @@ DEVICE_RETENTION = _q(*_DEVICE, body="""
     SELECT p.d AS dt, (p.d - lags.n)::DATE AS create_date, lags.n::BIGINT AS retention_day,
       count(*) FILTER (WHERE t.login_date_last = p.d)::BIGINT AS retention_count,
       count(t.login_date_first)::BIGINT AS new_mid_count,
-      (100.0 * count(*) FILTER (WHERE t.login_date_last = p.d)
-        / nullif(count(t.login_date_first), 0))::DOUBLE AS retention_ratio
+      (count(*) FILTER (WHERE t.login_date_last = p.d))::DOUBLE * 100.0::DOUBLE
+        / nullif(count(t.login_date_first), 0)::DOUBLE AS retention_ratio
     FROM p CROSS JOIN (VALUES (1), (2), (3)) lags(n)
       LEFT JOIN device_topic t ON t.login_date_first = p.d - lags.n
     GROUP BY p.d, lags.n""")
@@ -395,8 +395,9 @@ SALE_DETAIL_DAILY = _q(DAY, USER_HISTORY_ALL, body="""
       (CASE WHEN day(p.d) = day(h.birthday)
                  OR (p.d = last_day(p.d) AND h.birthday = last_day(h.birthday))
             THEN (year(p.d) - year(h.birthday)) * 12 + month(p.d) - month(h.birthday)
-            ELSE (year(p.d) - year(h.birthday)) * 12 + month(p.d) - month(h.birthday)
-                 + (day(p.d) - day(h.birthday)) / 31.0 END / 12.0)::DOUBLE AS user_age,
+            ELSE ((year(p.d) - year(h.birthday)) * 12 + month(p.d) - month(h.birthday))::DOUBLE
+                 + ((day(p.d) - day(h.birthday)) * 86400)::DOUBLE / 2678400.0::DOUBLE
+            END::DOUBLE / 12.0::DOUBLE) AS user_age,
       s.price AS sku_price, s.sku_name, s.tm_id AS sku_tm_id,
       s.category3_id AS sku_category3_id, s.spu_id,
       b.sku_num, b.order_count, b.order_amount, p.d AS dt
@@ -451,11 +452,11 @@ CONVERSION_FUNNEL = _q(*_DEVICE, USER_DAILY_ALL, body="""
                  count(*) FILTER (WHERE payment_count > 0) AS payments
           FROM user_daily WHERE dt = (SELECT d FROM p))
     SELECT p.d AS dt, visitors::BIGINT AS total_visitor_m_count, carts::BIGINT AS cart_u_count,
-      (100.0 * carts / nullif(visitors, 0))::DOUBLE AS visitor2cart_convert_ratio,
+      carts::DOUBLE * 100.0::DOUBLE / nullif(visitors, 0)::DOUBLE AS visitor2cart_convert_ratio,
       orders::BIGINT AS order_u_count,
-      (100.0 * orders / nullif(carts, 0))::DOUBLE AS cart2order_convert_ratio,
+      orders::DOUBLE * 100.0::DOUBLE / nullif(carts, 0)::DOUBLE AS cart2order_convert_ratio,
       payments::BIGINT AS payment_u_count,
-      (100.0 * payments / nullif(orders, 0))::DOUBLE AS order2payment_convert_ratio
+      payments::DOUBLE * 100.0::DOUBLE / nullif(orders, 0)::DOUBLE AS order2payment_convert_ratio
     FROM p, v, u""")
 
 PRODUCT_COUNTS = _q(*_SKU, SKU_TOPIC, body="""
@@ -477,11 +478,12 @@ def _top(measure_sql: str, name: str, source: str, cast: str) -> str:
 TOP_SALES = _top("payment_amount", "payment_amount", "sku_day", "DECIMAL(38,2)")
 TOP_FAVORITED = _top("favor_count", "favor_count", "sku_day", "BIGINT")
 TOP_CARTED = _top("cart_num", "cart_num", "sku_day", "BIGINT")
-TOP_REFUND_RATE = _top("100.0 * refund_last_30d_count / nullif(payment_last_30d_count, 0)",
+TOP_REFUND_RATE = _top("refund_last_30d_count::DOUBLE * 100.0::DOUBLE"
+                       " / nullif(payment_last_30d_count, 0)::DOUBLE",
                        "refund_ratio", "sku_topic", "DOUBLE")
 TOP_BAD_REVIEWS = _top(
-    "100.0 * appraise_bad_count / nullif(appraise_good_count + appraise_mid_count"
-    " + appraise_bad_count + appraise_default_count, 0)",
+    "appraise_bad_count::DOUBLE * 100.0::DOUBLE / nullif(appraise_good_count + appraise_mid_count"
+    " + appraise_bad_count + appraise_default_count, 0)::DOUBLE",
     "appraise_bad_ratio", "sku_day", "DOUBLE")
 
 ORDER_SUMMARY = _q(*_USER, body="""
