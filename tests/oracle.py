@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import decimal
 import math
 import os
 from collections import Counter
@@ -25,20 +24,14 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+    """Values compare exactly: decimals and integers by value, doubles bit for bit.
+
+    Timestamps carry no zone and are compared without one; NaN equals NaN.
+    """
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, int) and not isinstance(v, bool):
-        return round(float(v), 6)
+        return v.replace(tzinfo=None)
     return v
 
 
