@@ -120,13 +120,16 @@ class Warehouse:
                    column: str = "dt") -> DataFrame:
         """``(table_name, rows)`` for each (name, table), counted in one job.
 
-        With ``day`` the count covers that partition, else the whole table.
+        With ``day`` the count covers that partition, else the whole table. The
+        files are read with a placeholder schema: counting needs no columns, and
+        a partition whose write produced no data files (an empty day split by
+        event name) counts as 0 instead of failing schema inference.
         """
         parts = []
         for name, table in tables:
             path = self.path(table) if day is None else \
                 f"{self.path(table)}/{column}={day.isoformat()}"
-            parts.append(self.spark.read.parquet(path)
+            parts.append(self.spark.read.schema("_rows_only string").parquet(path)
                          .agg(F.count(F.lit(1)).alias("rows"))
                          .select(F.lit(name).alias("table_name"), "rows"))
         out = parts[0]

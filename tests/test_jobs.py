@@ -120,3 +120,18 @@ def test_user_history_snapshot_fold_matches_one_pass(spark, sf001):
     prev = model.user_history(users, shift(last, -1))
     assert same(model.fold_user_history(prev, users, last), model.user_history(users, last))
     assert topics.TRAILING_DAYS == 30
+
+
+def test_a_day_without_landed_rows_runs_through_the_chain(spark, sf001):
+    src = Inputs(spark, sf001)
+    first, last = src.bounds
+    quiet = shift(last, 1)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    jobs.bootstrap_until(spark, sf001, wh, first, last)
+    counts = jobs.log_detail_day(spark, sf001, wh, quiet).collect()
+    assert len(counts) == 12 and all(r.rows == 0 for r in counts)
+    out = jobs.daily_run(spark, sf001, wh, quiet, first).first()
+    assert out.day_count == 0 and out.dt == quiet
+    carried = wh.read_day("dwt/device_topic", quiet)
+    assert carried.count() == q.device_topic(spark, sf001, last).count()
+    assert carried.where(F.col("login_day_count") != 0).count() == 0
