@@ -825,3 +825,28 @@ LOG_QUALITY_DAILY = _q(*_LOG, body="""
     GROUP BY dt""")
 
 REFERENCE_SQL["log_quality_daily"] = LOG_QUALITY_DAILY
+
+SHOP_DETAIL_COUNTS = _q(DAY, body=_counts(
+    ("fact_order_detail", FACT_ORDER_DETAIL.strip()),
+    ("fact_payment", FACT_PAYMENT.strip()),
+    ("fact_refund", FACT_REFUND.strip()),
+    ("fact_review", FACT_REVIEW.strip()),
+    ("fact_cart_snapshot", FACT_CART_SNAPSHOT.strip()),
+    ("fact_favorite_snapshot", FACT_FAVORITE_SNAPSHOT.strip()),
+    ("user_history", USER_HISTORY.strip()),
+    ("merge_coupon_use", MERGE_COUPON_USE.strip()),
+    ("merge_orders", MERGE_ORDERS.strip())))
+
+_ONE_ROW = ["active_devices", "new_devices", "silent_devices", "returning_devices",
+            "churned_devices", "consecutive_weeks", "consecutive_days", "member_summary",
+            "conversion_funnel", "product_counts", "order_summary", "payment_summary"]
+REPORT_COUNTS = _q(*_SKU, SKU_TOPIC, body="\nUNION ALL\n".join(
+    [f"SELECT '{r}' AS table_name, 1::BIGINT AS rows" for r in _ONE_ROW]
+    + ["SELECT 'device_retention' AS table_name, 3::BIGINT AS rows"]
+    + [f"SELECT '{r}' AS table_name, least(10, (SELECT count(*) FROM sku_daily "
+       f"WHERE dt = (SELECT d FROM p)))::BIGINT AS rows"
+       for r in ("top_sales", "top_favorited", "top_carted", "top_bad_reviews")]
+    + ["SELECT 'top_refund_rate' AS table_name, "
+       "least(10, (SELECT count(*) FROM sku_topic))::BIGINT AS rows"]))
+
+REFERENCE_SQL.update({"shop_detail_day": SHOP_DETAIL_COUNTS, "report_day": REPORT_COUNTS})
