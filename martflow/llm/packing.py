@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from martflow.llm.storage import stage
 
 #: Words whose token ids a Python worker remembers; past that many it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 PIECES = "piece int, start long, length long, token_ids binary, task int, rank long"
 
 
