@@ -55,8 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "daily":
         jobs.daily_run(spark, args.source, wh, to_day(args.day), first).show()
     elif args.command == "backfill":
-        jobs.backfill_days(spark, args.source, wh, to_day(args.start), to_day(args.end),
-                           first).show(400)
+        start, end = to_day(args.start), to_day(args.end)
+        jobs.backfill_days(spark, args.source, wh, start, end, first).show((end - start).days + 1)
     else:
         jobs.bootstrap_until(spark, args.source, wh, first, to_day(args.day))
     return 0

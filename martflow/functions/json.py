@@ -18,5 +18,19 @@ def string_struct(keys: list[str]) -> T.StructType:
 
 
 def json_fields(text: Column, keys: list[str]) -> Column:
-    """Parse ``text`` once into a struct holding ``keys`` as strings."""
-    return F.from_json(text, string_struct(keys))
+    """Parse ``text`` into a struct holding ``keys`` as strings; NULL unless it is one valid JSON value."""
+    return F.when(is_one_value(text), F.from_json(text, string_struct(keys), STRICT))
+
+
+#: Options under which the parser accepts only standard JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether ``text`` is a single JSON value with nothing after it.
+
+    The parser stops at the end of the first value, so the text is read as the
+    only element of an array: trailing text then breaks the array.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
+    return F.coalesce(F.size(wrapped) == 1, F.lit(False))

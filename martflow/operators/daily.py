@@ -113,7 +113,7 @@ def paid_lines(lines: DataFrame, orders: DataFrame, payments: DataFrame,
     Output ``dt`` is the payment day.
     """
     lo = None if first is None else shift(first, -lookback_days)
-    paid = _days(payments, first, last).select("order_id", F.col("dt").alias("pay_dt"))
+    paid = _days(payments, first, last).select("order_id", F.col("dt").alias("pay_dt")).distinct()
     created = (_days(orders, lo, last).groupBy(F.col("id").alias("order_id"))
                .agg(F.min(F.to_date("create_time")).alias("created")))
     paid = paid.join(created, "order_id").where(

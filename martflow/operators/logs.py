@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.json import json_fields
+from martflow.functions.json import is_one_value, json_fields
 from martflow.functions.text import (
     is_braced,
     is_envelope_line,
@@ -144,7 +144,8 @@ def _parsed_envelopes(lines: DataFrame) -> DataFrame:
         F.substring("line", 1, 13).alias("server_time"),
         _envelope_body(F.col("line")).alias("body"),
         "dt",
-    ).select("server_time", "body", F.try_parse_json("body").alias("v"), "dt")
+    ).select("server_time", F.when(is_one_value(F.col("body")), F.col("body")).alias("body"), "dt",
+             ).select("server_time", "body", F.try_parse_json("body").alias("v"), "dt")
 
 
 def parse_envelopes(lines: DataFrame) -> DataFrame:
@@ -178,9 +179,12 @@ def explode_events(lines: DataFrame) -> DataFrame:
     events = env.select(*COMMON_COLUMNS, "server_time", "dt", F.explode(pairs).alias("p"))
     events = events.where(_is_event(F.col("p.e"))).select(
         *COMMON_COLUMNS, F.from_json(F.col("p.t"), "en string, kv string").alias("ev"),
-        "server_time", "dt")
+        F.try_variant_get(F.col("p.e"), "$.kv", "variant").alias("kv"), "server_time", "dt")
+    # The string-typed parse drops a text's quotes and turns null into NULL.
+    bare = F.schema_of_variant("kv").isin("STRING", "VOID")
+    payload = F.when(bare, F.to_json("kv")).otherwise(F.col("ev.kv"))
     return events.select(*COMMON_COLUMNS, F.col("ev.en").alias("event_name"),
-                         F.col("ev.kv").alias("event_json"), "server_time", "dt")
+                         payload.alias("event_json"), "server_time", "dt")
 
 
 def log_quality(lines: DataFrame) -> DataFrame:

@@ -320,18 +320,19 @@ def payment_summary(user_daily: DataFrame, sku_daily: DataFrame, orders: DataFra
              "payment_sku_count", "payment_avg_time")
 
 
-def brand_repurchase(sale_detail: DataFrame, skus: DataFrame, day: _dt.date) -> DataFrame:
+def brand_repurchase(sale_detail: DataFrame, categories: DataFrame, day: _dt.date) -> DataFrame:
     """Over D's month to date, per brand and top-level category: buyers with at least one,
     two and three purchases (order lines), and the shares of repeat buyers.
 
-    ``sale_detail`` holds daily (user, SKU) purchases; ``skus`` is the flattened
-    SKU dimension, which supplies the top-level category. Purchases are summed
+    ``sale_detail`` holds daily (user, SKU) purchases with the catalogue entry of the purchase
+    day, so SKUs delisted since then count; ``categories`` maps each lowest-level category
+    (``category3_id``) to its top-level one. Purchases are summed
     per buyer first, then counted per brand and category.
     """
     rows = sale_detail.where(_between("dt", month_start(day), day))
-    dim = skus.select(F.col("id").alias("sku_id"), "category1_id", "category1_name") \
-        .dropDuplicates(["sku_id"])
-    rows = rows.join(dim, "sku_id")
+    top = categories.select(F.col("category3_id").alias("sku_category3_id"), "category1_id",
+                            "category1_name").dropDuplicates(["sku_category3_id"])
+    rows = rows.join(top, "sku_category3_id")
     keys = ["sku_tm_id", "category1_id", "category1_name"]
     per_user = rows.groupBy("user_id", *keys).agg(F.sum("order_count").alias("buys"))
     out = per_user.groupBy(*keys).agg(

@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.dates import to_day
 from martflow.operators import daily, logs, model
-from martflow.sources.tables import day_bounds, input_path, read_input, spread
-
-# Day bounds of landed logs, keyed by (path, modification time, length).
-_BOUNDS: dict[tuple, tuple[_dt.date, _dt.date]] = {}
+from martflow.sources.tables import day_bounds, read_input
 
 
 class Inputs:
@@ -34,19 +31,11 @@ class Inputs:
 
     @cached_property
     def bounds(self) -> tuple[_dt.date, _dt.date]:
-        """First and last landed log day, remembered per version of the landed log."""
-        path = input_path(self.root, "app_log")
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        status = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()) \
-            .getFileStatus(p)
-        version = (path, status.getModificationTime(), status.getLen())
-        if version not in _BOUNDS:
-            lo, hi = day_bounds(self.table("app_log").select("dt"))
-            if lo is None:
-                raise ValueError(f"app_log under {self.root} holds no days")
-            _BOUNDS[version] = (lo, hi)
-        return _BOUNDS[version]
+        """First and last landed log day."""
+        lo, hi = day_bounds(self.table("app_log").select("dt"))
+        if lo is None:
+            raise ValueError(f"app_log under {self.root} holds no days")
+        return lo, hi
 
     def day(self, day: str | _dt.date | None) -> _dt.date:
         """The business day: as given, else the latest landed log day."""
@@ -59,11 +48,11 @@ class Inputs:
     # ------------------------------------------------------------ logs
 
     def lines(self, first: _dt.date | None, last: _dt.date) -> DataFrame:
-        """Landed log lines of the days, spread over the cores before any parsing."""
+        """Landed log lines of the days."""
         df = self.table("app_log")
         if first is None:
-            return spread(df.where(F.col("dt") <= F.lit(last)))
-        return spread(df.where(F.col("dt").between(F.lit(first), F.lit(last))))
+            return df.where(F.col("dt") <= F.lit(last))
+        return df.where(F.col("dt").between(F.lit(first), F.lit(last)))
 
     def launches(self, first: _dt.date | None, last: _dt.date) -> DataFrame:
         return logs.parse_launches(self.lines(first, last))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from martflow.functions.dates import shift, week_start
 from martflow.operators import daily, events, logs, model, reports, topics
 from martflow.schemas import SHOP_TABLES
-from martflow.sources.tables import read_input, schema_problems, spread
+from martflow.sources.tables import read_input, schema_problems
 from martflow.sources.warehouse import Warehouse
 
 STAGES = ["shop_extract_day", "log_detail_day", "shop_detail_day", "summary_day", "topic_day",
@@ -114,7 +114,7 @@ def log_detail_day(spark: SparkSession, source: str, wh: Warehouse, day: _dt.dat
     read back: each typed table reads only its own event name's files instead
     of re-parsing the envelopes or rescanning the whole day.
     """
-    lines = spread(read_input(spark, source, "app_log").where(F.col("dt") == F.lit(day)))
+    lines = read_input(spark, source, "app_log").where(F.col("dt") == F.lit(day))
     parsed = logs.explode_events(lines)
     together([
         lambda: wh.write_day(logs.parse_launches(lines), "dwd/parse_launches", day),
@@ -131,8 +131,8 @@ def log_detail_day(spark: SparkSession, source: str, wh: Warehouse, day: _dt.dat
 def log_detail_days(spark: SparkSession, source: str, wh: Warehouse, first: _dt.date,
                     last: _dt.date) -> None:
     """Bootstrap: launches of every arrival day in [first, last] in one job."""
-    lines = spread(read_input(spark, source, "app_log").where(
-        F.col("dt").between(F.lit(first), F.lit(last))))
+    lines = read_input(spark, source, "app_log").where(
+        F.col("dt").between(F.lit(first), F.lit(last)))
     wh.write_days(logs.parse_launches(lines), "dwd/parse_launches")
 
 
@@ -144,13 +144,32 @@ DETAIL_TABLES = ["fact_order_detail", "fact_payment", "fact_refund", "fact_revie
 
 
 def store_user_history(wh: Warehouse, day: _dt.date) -> None:
+    """The history snapshot of D, folded from that of D-1 or else built from all raw days.
+
+    Later snapshots were folded from what D held before, so they are built again.
+    """
     prev = shift(day, -1)
-    if wh.has_day("dwd/user_history", prev):
+    if wh.is_done("user_history", prev):
         history = model.fold_user_history(wh.read_day("dwd/user_history", prev).drop("dt"),
                                           _raw(wh, "user_info"), day)
     else:
         history = model.user_history(_raw(wh, "user_info"), day)
     wh.write_day(history, "dwd/user_history", day)
+    wh.mark_done("user_history", day)
+    for later in wh.done_days("user_history"):
+        if later > day:
+            wh.write_day(model.user_history(_raw(wh, "user_info"), later), "dwd/user_history", later)
+
+
+def _extends(wh: Warehouse, stage: str, day: _dt.date) -> bool:
+    """Whether D can be folded into an accumulating fact: D-1 is the last day it holds."""
+    done = wh.done_days(stage)
+    return bool(done) and done[-1] == shift(day, -1)
+
+
+def _rebuild_until(wh: Warehouse, stage: str, day: _dt.date) -> _dt.date:
+    """The day up to which a fact that cannot be folded is rebuilt: D or the last day it holds."""
+    return max([day, *wh.done_days(stage)[-1:]])
 
 
 def _touched_dates(df: DataFrame, column: str) -> list[_dt.date]:
@@ -161,31 +180,42 @@ def _touched_dates(df: DataFrame, column: str) -> list[_dt.date]:
 def merge_coupon_use_step(wh: Warehouse, day: _dt.date) -> None:
     table = "dwd/merge_coupon_use"
     changes = wh.read_days("raw/coupon_use", day, day)
-    if not wh.exists(wh.path(table)):
-        merged = model.merge_coupon_use(_raw(wh, "coupon_use"), day)
-    else:
-        touched = _touched_dates(changes.select(F.to_date("get_time").alias("d")), "d")
-        if not touched:
-            return
-        old = wh.read_dates(table, touched, column="part_date")
+    if not _extends(wh, "merge_coupon_use", day):
+        merged = model.merge_coupon_use(_raw(wh, "coupon_use"),
+                                        _rebuild_until(wh, "merge_coupon_use", day))
+        wh.replace(wh.stage(merged, "merge_coupon_use", day), table, column="part_date")
+    elif touched := _touched_dates(changes.select(F.to_date("get_time").alias("d")), "d"):
+        layout = model.merge_coupon_use(_raw(wh, "coupon_use"), day).schema
+        old = wh.read_dates(table, touched, column="part_date", schema=layout)
         merged = model.fold_coupon_use(old.drop("part_date"), changes)
-    wh.write_days(wh.stage(merged, "merge_coupon_use", day), table, column="part_date")
+        wh.write_days(wh.stage(merged, "merge_coupon_use", day), table, column="part_date")
+    wh.mark_done("merge_coupon_use", day)
 
 
 def merge_orders_step(wh: Warehouse, day: _dt.date) -> None:
     table = "dwd/merge_orders"
-    if not wh.exists(wh.path(table)):
-        merged = model.merge_orders(_raw(wh, "order_info"), _raw(wh, "order_status_log"), day)
+    whole = model.merge_orders(_raw(wh, "order_info"), _raw(wh, "order_status_log"),
+                               _rebuild_until(wh, "merge_orders", day))
+    if not _extends(wh, "merge_orders", day):
+        wh.replace(wh.stage(whole, "merge_orders", day), table, column="part_date")
     else:
         changes = model.order_changes(wh.read_days("raw/order_info", day, day),
                                       wh.read_days("raw/order_status_log", day, day))
         part = F.to_date(F.coalesce(F.col("create_time"), F.col("order_create_time")))
         touched = _touched_dates(changes.select(part.alias("d")), "d")
-        if not touched:
-            return
-        old = wh.read_dates(table, touched, column="part_date")
-        merged = model.fold_orders(old, changes)
-    wh.write_days(wh.stage(merged, "merge_orders", day), table, column="part_date")
+        if touched:
+            # An order whose creation time changed may still lie in an older partition.
+            stored = wh.read(table, schema=whole.schema, column="part_date").select("id", "part_date")
+            held = _touched_dates(stored.join(changes.select("id"), "id", "left_semi"), "part_date")
+            dates = sorted({*touched, *held})
+            old = wh.read_dates(table, dates, column="part_date", schema=whole.schema)
+            merged = wh.stage(model.fold_orders(old, changes), "merge_orders", day)
+            wh.write_days(merged, table, column="part_date")
+            left = set(_touched_dates(merged, "part_date"))
+            for date in held:
+                if date not in left:
+                    wh.write_day(merged.where(F.lit(False)), table, date, column="part_date")
+    wh.mark_done("merge_orders", day)
 
 
 def shop_detail_day(spark: SparkSession, wh: Warehouse, day: _dt.date) -> DataFrame:

@@ -10,6 +10,7 @@ long-lived warehouse instead.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,15 +98,49 @@ def daily_run(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     return jobs.daily_run(spark, root, wh, d, first)
 
 
-def backfill_days(spark: SparkSession, root: str, day: Day = None, days: int = 3) -> DataFrame:
-    """Backfill the last ``days`` days up to D, starting from state bootstrapped as of their eve."""
+def backfill_days(spark: SparkSession, root: str, first: Day = None, last: Day = None) -> DataFrame:
+    """Backfill every day from ``first`` to ``last``, starting from state bootstrapped as of the eve of ``first``.
+
+    ``last`` defaults to the latest landed day and ``first`` to two days before it.
+    """
     src = Inputs(spark, root)
-    d, first = src.day(day), src.first_day
-    start = max(first, shift(d, -(days - 1)))
+    end, opening = src.day(last), src.first_day
+    start = max(opening, src.day(first) if first is not None else shift(end, -2))
     wh = new_warehouse(spark, "backfill")
-    if start > first:
-        jobs.bootstrap_until(spark, root, wh, first, shift(start, -1))
-    return jobs.backfill_days(spark, root, wh, start, d, first)
+    if start > opening:
+        jobs.bootstrap_until(spark, root, wh, opening, shift(start, -1))
+    return jobs.backfill_days(spark, root, wh, start, end, opening)
+
+
+def _stored(spark: SparkSession, root: str, day: Day, tables: list[str], step: Callable
+            ) -> tuple[Warehouse, _dt.date]:
+    """A warehouse where ``step`` built its table as of D-1 from all history and then folded D."""
+    src = Inputs(spark, root)
+    d = src.day(day)
+    wh = new_warehouse(spark, "stored-fact")
+    for name in tables:
+        wh.write_days(src.table(name).where(F.col("dt") <= F.lit(d)), f"raw/{name}")
+    step(wh, shift(d, -1))
+    step(wh, d)
+    return wh, d
+
+
+def user_history(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
+    """The stored history snapshot of D, folded from that of the day before."""
+    wh, d = _stored(spark, root, day, ["user_info"], jobs.store_user_history)
+    return wh.read_day("dwd/user_history", d).drop("dt")
+
+
+def merge_coupon_use(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
+    """The stored coupon-claim fact after folding D, which rewrites only the partitions D touches."""
+    wh, _ = _stored(spark, root, day, ["coupon_use"], jobs.merge_coupon_use_step)
+    return wh.read("dwd/merge_coupon_use", column="part_date")
+
+
+def merge_orders(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
+    """The stored order fact after folding D, which rewrites only the partitions D touches."""
+    wh, _ = _stored(spark, root, day, ["order_info", "order_status_log"], jobs.merge_orders_step)
+    return wh.read("dwd/merge_orders", column="part_date")
 
 
 def load_raw_logs(spark: SparkSession, root: str, day: Day = None) -> DataFrame:

@@ -53,17 +53,3 @@ def day_bounds(df: DataFrame) -> tuple[_dt.date | None, _dt.date | None]:
     """First and last ``dt`` of a table (one tiny aggregate over the pruned column)."""
     row = df.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
     return row["lo"], row["hi"]
-
-
-def spread(df: DataFrame, idle_share: int = 8) -> DataFrame:
-    """Spread rows over the session's cores when the scan would keep almost all of them idle.
-
-    A large input arrives in many splits and is returned unchanged; a dataset
-    stored as a few big row groups (which Parquet cannot split further) and
-    scanned by at most 1/``idle_share`` of the cores is shuffled round-robin
-    once, so the per-row parsing after it runs in parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * idle_share > cores:
-        return df
-    return df.repartition(cores)

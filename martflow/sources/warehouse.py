@@ -76,6 +76,10 @@ class Warehouse:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(self.path(table)))
 
+    def replace(self, df: DataFrame, table: str, column: str = "dt") -> None:
+        """Replace the whole table, partitioned by ``column``; an empty ``df`` leaves it empty."""
+        df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(self.path(table))
+
     def read(self, table: str, schema: T.StructType | None = None, column: str = "dt") -> DataFrame:
         """The whole table with its partition column as a date."""
         reader = self.spark.read.option("basePath", self.path(table))
@@ -104,13 +108,15 @@ class Warehouse:
         days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
         return self.read_dates(table, days, column)
 
-    def read_dates(self, table: str, days: list[_dt.date], column: str = "dt") -> DataFrame:
-        """The partitions named by ``days`` (those that exist)."""
+    def read_dates(self, table: str, days: list[_dt.date], column: str = "dt",
+                   schema: T.StructType | None = None) -> DataFrame:
+        """The partitions named by ``days`` (those that exist); with ``schema`` a table without rows reads as empty."""
         paths = [f"{self.path(table)}/{column}={d.isoformat()}" for d in days]
         paths = [p for p in paths if self.exists(p)]
         if not paths:
-            return self.read(table, column=column).where(F.lit(False))
-        df = self.spark.read.option("basePath", self.path(table)).parquet(*paths)
+            return self.read(table, schema, column).where(F.lit(False))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        df = reader.option("basePath", self.path(table)).parquet(*paths)
         return df.withColumn(column, F.col(column).cast("date"))
 
     def count_day(self, table: str, day: _dt.date, column: str = "dt") -> int:
@@ -166,3 +172,9 @@ class Warehouse:
 
     def is_done(self, stage: str, day: _dt.date) -> bool:
         return self.exists(f"{self.root}/_progress/{stage}/{day.isoformat()}")
+
+    def done_days(self, stage: str) -> list[_dt.date]:
+        """Days for which a stage is marked done, in order."""
+        fs, p = self._fs(f"{self.root}/_progress/{stage}")
+        names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(_dt.date.fromisoformat(name) for name in names)

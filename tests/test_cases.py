@@ -151,10 +151,10 @@ def test_campaign_with_two_rules_counts_once(spark):
 
 def test_repeat_buyer_with_two_lines_of_one_brand(spark):
     sale = spark.createDataFrame(
-        [(7, 1, 4, 1, D), (7, 2, 4, 1, D), (8, 1, 4, 1, D)],
-        "user_id bigint, sku_id bigint, sku_tm_id bigint, order_count bigint, dt date")
-    dim = spark.createDataFrame([(1, 0, "c0"), (2, 0, "c0")],
-                                "id bigint, category1_id bigint, category1_name string")
+        [(7, 1, 4, 11, 1, D), (7, 2, 4, 12, 1, D), (8, 1, 4, 11, 1, D)],
+        "user_id bigint, sku_id bigint, sku_tm_id bigint, sku_category3_id bigint, order_count bigint, dt date")
+    dim = spark.createDataFrame([(11, 0, "c0"), (12, 0, "c0")],
+                                "category3_id bigint, category1_id bigint, category1_name string")
     r = reports.brand_repurchase(sale, dim, D).first()
     assert (r.buycount, r.buy_twice_last, r.buy_twice_last_ratio) == (2, 1, 0.5)
 
@@ -172,3 +172,58 @@ def test_merge_rewrites_touched_partitions_whole(spark):
     got = {r.id: (r.coupon_status, r.part_date) for r in
            wh.read("dwd/merge_coupon_use", column="part_date").collect()}
     assert got == {1: ("1403", days(-1)), 2: ("1401", days(-1)), 3: ("1401", days(-5))}
+
+
+def claims(spark, *rows):
+    return table(spark, "coupon_use", [(i, 5, 9, None, status, ts(got, 8), None, None, dt) for i, status, got, dt in rows])
+
+
+def test_rerunning_an_older_day_keeps_newer_claim_states(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    first = days(-2)
+    wh.write_days(claims(spark, (1, "1401", first, first), (1, "1402", first, days(-1)), (1, "1403", first, D)), "raw/coupon_use")
+    for day in (first, days(-1), D, days(-1)):
+        jobs.merge_coupon_use_step(wh, day)
+    assert [r.coupon_status for r in wh.read("dwd/merge_coupon_use", column="part_date").collect()] == ["1403"]
+
+
+def test_late_bootstrap_completes_accumulating_facts_and_later_snapshots(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    users = table(spark, "user_info", [(1, "a", None, "F", None, "1", ts(days(-1)), None, days(-1)),
+                                       (2, "b", None, "M", None, "1", ts(D), None, D)])
+    wh.write_days(users.where(F.col("dt") == F.lit(D)), "raw/user_info")
+    wh.write_days(claims(spark, (2, "1401", D, D)), "raw/coupon_use")
+    jobs.store_user_history(wh, D)
+    jobs.merge_coupon_use_step(wh, D)
+    wh.write_days(users, "raw/user_info")
+    wh.write_days(claims(spark, (1, "1401", days(-1), days(-1))), "raw/coupon_use")
+    jobs.store_user_history(wh, days(-1))
+    jobs.merge_coupon_use_step(wh, days(-1))
+    assert wh.read_day("dwd/user_history", D).count() == 2
+    assert {r.id for r in wh.read("dwd/merge_coupon_use", column="part_date").collect()} == {1, 2}
+
+
+def test_accumulating_fact_without_rows_takes_the_next_day(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.write_days(claims(spark, (1, "1401", D, D)), "raw/coupon_use")
+    jobs.merge_coupon_use_step(wh, days(-1))
+    jobs.merge_coupon_use_step(wh, D)
+    assert wh.read("dwd/merge_coupon_use", column="part_date").count() == 1
+
+
+def test_order_that_moves_to_another_partition_is_stored_once(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    order = (1, Decimal(5), "1001", 7, "t", ts(days(-1), 23), None, 3, Decimal(0), Decimal(5), Decimal(0))
+    wh.write_days(table(spark, "order_info", [(*order, days(-1)), (*order, D)]), "raw/order_info")
+    wh.write_days(table(spark, "order_status_log", [(1, 1, "1001", ts(days(-1), 23), days(-1)), (2, 1, "1001", ts(D, 0), D)]),
+                  "raw/order_status_log")
+    jobs.merge_orders_step(wh, days(-1))
+    jobs.merge_orders_step(wh, D)
+    assert [r.part_date for r in wh.read("dwd/merge_orders", column="part_date").collect()] == [D]
+
+
+def test_line_of_an_order_paid_twice_counts_once(spark):
+    lines = table(spark, "order_detail", [(1, 1, 7, 3, "s", Decimal(5), 2, ts(D), D)])
+    orders = table(spark, "order_info", [(1, Decimal(5), "1002", 7, "t", ts(D), None, 3, Decimal(0), Decimal(5), Decimal(0), D)])
+    pays = table(spark, "payment_info", [(i, "t", 1, 7, "a", Decimal(5), "s", "1101", ts(D, 9), D) for i in (1, 2)])
+    assert daily.paid_lines(lines, orders, pays, D, D).count() == 1

@@ -135,3 +135,16 @@ def test_literal_rules_reproduce_original_drops(spark):
     assert kept == [envelope([]) + "||"]
     topics = {r.line: r.topic for r in logs.route_log_lines(df, literal=True).collect()}
     assert topics[restart] == "topic_start" and topics[piped] == "topic_event"
+
+
+def test_only_one_valid_json_object_fills_a_launch(spark):
+    lines = ['{"en":"start","mid":"a"}', '{"en":"start","mid":"a"} trailing}', "{'en':'start','mid':'a'}"]
+    rows = logs.parse_launches(spark.createDataFrame([(x, dt.date(2025, 6, 1)) for x in lines], "line string, dt date"))
+    assert [r.mid_id for r in rows.collect()] == ["a", None, None]
+
+
+def test_payloads_keep_their_json_text_and_broken_envelopes_give_no_events(spark):
+    body = '{"cm":{"mid":"a"},"et":[{"en":"x","kv":"text"},{"en":"x","kv":null},{"en":"x","kv":{"b":1}}]}'
+    lines = [f"1748736000000|{body}", f"1748736000000|{body} trailing}}"]
+    rows = logs.explode_events(spark.createDataFrame([(x, dt.date(2025, 6, 1)) for x in lines], "line string, dt date"))
+    assert [r.event_json for r in rows.collect()] == ['"text"', "null", '{"b":1}']
