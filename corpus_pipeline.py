@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm import lines, mixing, packing, queries, rules, simhash
-from martflow.llm.storage import stage
+from martflow.llm.storage import bound_batches, stage
 from martflow.sources.tables import read_input
 
 
@@ -27,11 +27,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without the lines that many of them share; null texts become empty."""
+    bound_batches(spark)
     return _with_text(docs, lines.drop_shared_lines(docs, queries.SHARED_BY), "kept_text")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates, unchanged."""
+    bound_batches(spark)
     return simhash.keep_one(docs, queries.SHINGLE_WORDS, queries.SIMHASH_BITS)
 
 
@@ -44,6 +46,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every piece of text with its token ids and its place in a sequence."""
+    bound_batches(spark)
     return packing.place(packing.tokenize(docs, queries.tokenizer_path(), queries.CAPACITY), queries.CAPACITY)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm import language, lines, mixing, packing, pseudonyms, ranking, rules, simhash, vectors
+from martflow.llm.storage import bound_batches, stage
 from martflow.sources.tables import read_input
 
 SHINGLE_WORDS, SIMHASH_BITS = 4, 4
@@ -27,13 +28,18 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    bound_batches(spark)
+    return read_input(spark, root, "documents")
+
+
 def _fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its SimHash fingerprint and the smallest doc_id among its near-duplicates."""
-    docs = read_input(spark, root, "documents")
+    docs = _documents(spark, root)
     prints = docs.select(F.col("doc_id").alias("id"), simhash.fingerprint(F.col("text"), SHINGLE_WORDS).alias("fingerprint"))
     return simhash.near_duplicates(prints, SIMHASH_BITS).select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
@@ -41,16 +47,16 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Per piece of text, its place in a token sequence and a checksum of its token ids."""
-    pieces = packing.tokenize(read_input(spark, root, "documents"), tokenizer_path(), CAPACITY)
+    pieces = packing.tokenize(_documents(spark, root), tokenizer_path(), CAPACITY)
     return packing.place(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), CAPACITY).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the words that a mix of all sources takes from it, with its source's target."""
-    docs = read_input(spark, root, "documents")
+    docs = _documents(spark, root)
     # Sized once: the operator reads its input more than once, and needs no text.
-    sized = mixing.stage(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"),
+    sized = stage(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"),
                                      F.xxhash64("text").alias("content")), "sized")
     mixed = mixing.mix(sized, F.col("source"), F.col("size"), F.struct("doc_id", "content"), MIX_WEIGHTS, MIX_SHARE, MOST_COPIES)
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
@@ -65,7 +71,7 @@ def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its predicted language; a third of the documents is held out of the training."""
-    docs = read_input(spark, root, "documents").select(
+    docs = _documents(spark, root).select(
         "doc_id", "text", "lang", F.coalesce(_fold(F.col("doc_id"), 3) == 1, F.lit(False)).alias("held_out"))
     model = language.train(docs.where("not held_out"))
     found = docs.select("doc_id", "held_out", language.identify(F.col("text"), model).alias("found"))
@@ -74,7 +80,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the measurements and failure bits of all quality rules and the current policy's verdict."""
-    entries = rules.ledger(read_input(spark, root, "documents").select("doc_id", "text"))
+    entries = rules.ledger(_documents(spark, root).select("doc_id", "text"))
     measures = [F.col(f"entry.measures.{m}") for m in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     failures = F.col("entry.failures")
     return entries.select("doc.doc_id", *measures, rules.fails(failures, "base").alias("base_failed"),
@@ -83,13 +89,13 @@ def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_lines(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its lines, how many of them are boilerplate, and a digest of the text without those."""
-    done = lines.drop_shared_lines(read_input(spark, root, "documents").select("doc_id", "text"), SHARED_BY)
+    done = lines.drop_shared_lines(_documents(spark, root).select("doc_id", "text"), SHARED_BY)
     return done.select("doc.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per document, a learned quality score and its class; a fifth of the documents is held out of the training."""
-    docs = read_input(spark, root, "documents").select(
+    docs = _documents(spark, root).select(
         "doc_id", "text", F.coalesce(_fold(F.col("doc_id"), 5) == 0, F.lit(False)).alias("held_out"))
     labels = read_input(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
     model = ranking.train(docs.where("not held_out").join(labels, "doc_id").select("doc_id", "text", "label"), GOOD_FROM)
@@ -99,5 +105,5 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def pseudonymous_texts(spark: SparkSession, root: str, key: str = "corpus") -> DataFrame:
     """Per document, its text with personal data replaced by pseudonyms, and how many were; ``key`` is to be kept secret."""
-    docs = read_input(spark, root, "documents").select("doc_id", "text")
+    docs = _documents(spark, root).select("doc_id", "text")
     return pseudonyms.pseudonymise(docs, key).select("doc.doc_id", F.col("safe_text").alias("text"), "n_replaced")
