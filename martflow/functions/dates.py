@@ -58,7 +58,3 @@ def in_days(ts: Column, first: _dt.date, last: _dt.date) -> Column:
     start = _dt.datetime.combine(first, _dt.time())
     end = _dt.datetime.combine(last, _dt.time()) + _dt.timedelta(days=1)
     return (ts >= wall_time(start)) & (ts < wall_time(end))
-
-
-def days_between(first: _dt.date, last: _dt.date) -> list[_dt.date]:
-    return [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]

@@ -14,10 +14,6 @@ def count_where(cond: Column) -> Column:
     return F.coalesce(F.count_if(cond), F.lit(0)).cast("bigint")
 
 
-def zero(c: Column, dtype: str = "bigint") -> Column:
-    return F.coalesce(c, F.lit(0).cast(dtype)).cast(dtype)
-
-
 def ratio(num: Column, den: Column) -> Column:
     """num / den as a double, NULL when den is 0 or NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))

@@ -207,12 +207,11 @@ def activity_daily(orders: DataFrame, activity_orders: DataFrame, activities: Da
     that were paid on D. A campaign has a row on D when it has an order created on D-1 or D.
 
     ``orders`` is the accumulated order fact (creation and payment times);
-    ``activity_orders`` links orders to campaigns; ``activities`` is the
-    campaign dimension, which may hold one row per rule, so it is reduced to
-    one row per campaign before the join. Each order emits at most three day
-    events, so any range of days is one aggregate.
+    ``activity_orders`` links orders to campaigns; ``activities`` holds the
+    campaigns of one day. Each order emits at most three day events, so any
+    range of days is one aggregate.
     """
-    links = activity_orders.select("order_id", "activity_id").dropDuplicates(["order_id"])
+    links = activity_orders.select("order_id", "activity_id").distinct()
     linked = orders.join(links, orders["id"] == links["order_id"])
     cday, pday = F.to_date("create_time"), F.to_date("payment_time")
     paid_in_time = F.when(F.datediff(pday, cday).between(0, 1), pday)
@@ -226,7 +225,7 @@ def activity_daily(orders: DataFrame, activity_orders: DataFrame, activities: Da
         F.sum("p").cast("bigint").alias("payment_count"))
     campaigns = activities.select(
         F.col("id").alias("activity_id"), "activity_name", "activity_type", "start_time",
-        "end_time", "create_time").dropDuplicates(["activity_id"])
+        "end_time", "create_time").distinct()
     return counts.join(campaigns, "activity_id").select(
         F.col("activity_id").alias("id"), "activity_name", "activity_type", "start_time",
         "end_time", "create_time", "order_count", "payment_count", "dt")

@@ -139,13 +139,13 @@ def _is_event(e: Column) -> Column:
 
 
 def _parsed_envelopes(lines: DataFrame) -> DataFrame:
-    """Kept envelopes as (server_time, v variant of the body, dt); v is NULL if unparseable."""
+    """Kept envelopes as (line, server_time, body, v variant of the body, dt); v is NULL if unparseable."""
     return envelope_lines(lines).select(
-        F.substring("line", 1, 13).alias("server_time"),
+        "line", F.substring("line", 1, 13).alias("server_time"),
         _envelope_body(F.col("line")).alias("body"),
         "dt",
-    ).select("server_time", F.when(is_one_value(F.col("body")), F.col("body")).alias("body"), "dt",
-             ).select("server_time", "body", F.try_parse_json("body").alias("v"), "dt")
+    ).withColumn("body", F.when(is_one_value(F.col("body")), F.col("body"))
+                 ).select("line", "server_time", "body", F.try_parse_json("body").alias("v"), "dt")
 
 
 def parse_envelopes(lines: DataFrame) -> DataFrame:
@@ -187,6 +187,20 @@ def explode_events(lines: DataFrame) -> DataFrame:
                          payload.alias("event_json"), "server_time", "dt")
 
 
+def log_records(lines: DataFrame) -> DataFrame:
+    """One row per kept line: ``digest`` of its text, device, client time, and what it counts as.
+
+    ``launches`` and ``envelopes`` are 1 or 0, and ``events`` is the number of events in an envelope.
+    """
+    digest = F.sha2("line", 256).alias("digest")
+    launches = launch_lines(lines).select(digest, json_fields(strip_control(F.col("line")), ["mid", "t"]).alias("j"))
+    envelopes = _parsed_envelopes(lines).select(
+        digest, F.try_variant_get(F.col("v"), "$.cm.mid", "string").alias("mid_id"), F.try_variant_get(F.col("v"), "$.cm.t", "string").alias("app_time"),
+        F.lit(0).alias("launches"), F.lit(1).alias("envelopes"), _length(_events_array(F.col("v"))).alias("events"))
+    return launches.select("digest", F.col("j.mid").alias("mid_id"), F.col("j.t").alias("app_time"),
+                           F.lit(1).alias("launches"), F.lit(0).alias("envelopes"), F.lit(0).alias("events")).unionByName(envelopes)
+
+
 def log_quality(lines: DataFrame) -> DataFrame:
     """Per arrival day: what validation and parsing did to the landed lines.
 

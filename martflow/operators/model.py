@@ -120,11 +120,6 @@ def fold_user_history(prev: DataFrame, changes: DataFrame, day: _dt.date) -> Dat
     return old.unionByName(new)
 
 
-def versions_on(history: DataFrame, day: _dt.date) -> DataFrame:
-    """The user versions valid on D."""
-    return history.where((F.col("start_date") <= F.lit(day)) & (F.col("end_date") >= F.lit(day)))
-
-
 # ---------------------------------------------------------------- accumulating facts
 
 COUPON_USE_COLUMNS = ["coupon_id", "user_id", "order_id", "coupon_status", "get_time",
@@ -246,13 +241,13 @@ def dim_coupon(coupons: DataFrame, day: _dt.date) -> DataFrame:
     return _unique(coupons.where(_on(day)), "id")
 
 
-def dim_activity(activities: DataFrame, rules: DataFrame, day: _dt.date) -> DataFrame:
-    """One row per campaign rule; a campaign without rules keeps one row with NULL rule columns."""
+def dim_activity(activities: DataFrame, day: _dt.date) -> DataFrame:
+    """One row per rule of a campaign's ``rules``; without rules it keeps one row with NULL rule columns."""
     a = _unique(activities.where(_on(day)), "id")
-    r = rules.where(_on(day)).select(
-        F.col("activity_id").alias("id"), "condition_amount", "condition_num", "benefit_amount",
-        "benefit_discount", "benefit_level")
-    return a.drop("dt").join(r, "id", "left").withColumn("dt", F.lit(day))
+    rule = F.explode_outer(F.filter("rules", lambda r: r.isNotNull())).alias("rule")
+    return a.select("*", rule).select(
+        "id", "activity_name", "activity_type", "start_time", "end_time", "create_time", "rule.condition_amount",
+        "rule.condition_num", "rule.benefit_amount", "rule.benefit_discount", "rule.benefit_level", "dt")
 
 
 def dim_province(provinces: DataFrame, regions: DataFrame) -> DataFrame:

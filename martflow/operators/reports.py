@@ -135,6 +135,17 @@ def returning_devices(device_topic: DataFrame, device_daily: DataFrame, day: _dt
         _d(day).alias("dt"), F.lit(day_label(w, shift(w, 6))).alias("wk_dt"), "back_count")
 
 
+def returning_devices_from_days(device_daily: DataFrame, day: _dt.date) -> DataFrame:
+    """The same count from every device day up to D: one aggregate per device and no join."""
+    w = week_start(day)
+    devices = device_daily.where(F.col("dt") <= _d(day)).groupBy("mid_id").agg(
+        F.min("dt").alias("first"), F.max("dt").alias("last"),
+        F.count_if(_between("dt", shift(w, -7), shift(w, -1))).alias("last_week"))
+    back = (F.col("first") < _d(w)) & (F.col("last") >= _d(w)) & (F.col("last_week") == 0)
+    return devices.agg(count_where(back).alias("back_count")).select(
+        _d(day).alias("dt"), F.lit(day_label(w, shift(w, 6))).alias("wk_dt"), "back_count")
+
+
 def _bit(position: Column) -> Column:
     """A bigint with only bit ``position`` set (exact for positions below 53)."""
     return F.pow(F.lit(2), position).cast("bigint")

@@ -283,16 +283,3 @@ def activity_topic(activity_daily: DataFrame, day: _dt.date) -> DataFrame:
         F.sum("payment_count").cast("bigint").alias("payment_count"))
     return out.select("id", *[F.col("a")[c].alias(c) for c in attrs], "order_day_count",
                       "payment_day_count", "order_count", "payment_count", F.lit(day).alias("dt"))
-
-
-def fold_activity_topic(prev: DataFrame, today: DataFrame, day: _dt.date) -> DataFrame:
-    j = _full(prev, today.where(_on(day)), "id")
-    seen = F.col("n.order_count").isNotNull()
-    attrs = ["activity_name", "activity_type", "start_time", "end_time", "create_time"]
-    return j.select(
-        F.coalesce(F.col("n.id"), F.col("p.id")).alias("id"),
-        *[F.when(seen, F.col(f"n.{c}")).otherwise(F.col(f"p.{c}")).alias(c) for c in attrs],
-        F.coalesce(F.col("n.order_count"), F.lit(0)).cast("bigint").alias("order_day_count"),
-        F.coalesce(F.col("n.payment_count"), F.lit(0)).cast("bigint").alias("payment_day_count"),
-        _add("order_count").alias("order_count"), _add("payment_count").alias("payment_count"),
-        F.lit(day).alias("dt"))

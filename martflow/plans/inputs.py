@@ -13,10 +13,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.dates import to_day
+from martflow.functions.dates import in_days, to_day
 from martflow.operators import daily, logs, model
 from martflow.sources.tables import day_bounds, read_input
 
+#: Status code of a new order.
+CREATED = "1001"
+
 
 class Inputs:
     def __init__(self, spark: SparkSession, root: str):
@@ -89,3 +92,13 @@ class Inputs:
 
     def merged_orders(self, day: _dt.date) -> DataFrame:
         return model.merge_orders(self.table("order_info"), self.table("order_status_log"), day)
+
+    def orders_created(self, first: _dt.date, last: _dt.date) -> DataFrame:
+        """The merged state on ``last`` of the orders created in [first, last]; no other order is merged."""
+        log = self.table("order_status_log").where(F.col("dt") <= F.lit(last))
+        created = log.where((F.col("order_status") == CREATED) & in_days(F.col("operate_time"), first, last))
+        ids = created.select(F.col("order_id").alias("created_id")).distinct()
+        info = self.table("order_info")
+        merged = model.merge_orders(info.join(ids, info["id"] == ids["created_id"], "left_semi"),
+                                    log.join(ids, log["order_id"] == ids["created_id"], "left_semi"), last)
+        return merged.where(in_days(F.col("create_time"), first, last))

@@ -26,16 +26,16 @@ from pyspark.sql import functions as F
 
 from martflow.functions.dates import shift, week_start
 from martflow.operators import daily, events, logs, model, reports, topics
+from martflow.plans.catalog import store_catalog_day
 from martflow.schemas import SHOP_TABLES
 from martflow.sources.tables import read_input, schema_problems
 from martflow.sources.warehouse import Warehouse
 
-STAGES = ["shop_extract_day", "log_detail_day", "shop_detail_day", "summary_day", "topic_day",
-          "report_day"]
 REPORTS = ["active_devices", "new_devices", "silent_devices", "returning_devices",
            "churned_devices", "device_retention", "consecutive_weeks", "consecutive_days",
            "member_summary", "conversion_funnel", "product_counts", "top_sales", "top_favorited",
            "top_carted", "top_refund_rate", "top_bad_reviews", "order_summary", "payment_summary"]
+STAGES = ["shop_extract_day", "log_detail_day", "shop_detail_day", "summary_day", "topic_day", "report_day"]
 TOPICS = ["device_topic", "user_topic", "sku_topic", "coupon_topic"]
 
 
@@ -110,20 +110,22 @@ LOG_TABLES = ["parse_launches", "explode_events", *events.EVENT_TABLES.values()]
 def log_detail_day(spark: SparkSession, source: str, wh: Warehouse, day: _dt.date) -> DataFrame:
     """Launch table, base event table and ten typed event tables for arrival day D.
 
-    Base events are written first, split by event name inside the day, and
-    read back: each typed table reads only its own event name's files instead
-    of re-parsing the envelopes or rescanning the whole day.
+    Base events are written first, split by event type inside the day, and
+    read back: each typed table reads only its own type's files instead
+    of re-parsing the envelopes or rescanning the whole day. Names come from the
+    log text, so all unknown ones (the empty name too) share the folder ``other``.
     """
     lines = read_input(spark, source, "app_log").where(F.col("dt") == F.lit(day))
-    parsed = logs.explode_events(lines)
+    name = F.col("event_name")
+    parsed = logs.explode_events(lines).withColumn(
+        "event_type", F.when(name.isin(list(events.EVENT_TABLES)), name).otherwise("other"))
     together([
         lambda: wh.write_day(logs.parse_launches(lines), "dwd/parse_launches", day),
-        lambda: wh.write_day(parsed, "dwd/explode_events", day, partition_by=["event_name"])])
-    layout = parsed.drop("dt").select(*[c for c in parsed.columns if c not in ("dt", "event_name")],
-                                      "event_name").schema
-    base = wh.read_day("dwd/explode_events", day, schema=layout)
-    # Each event-name filter prunes to that name's folder of the day.
-    together([lambda n=n, t=t: wh.write_day(events.event_table(base, n), f"dwd/{t}", day)
+        lambda: wh.write_day(parsed, "dwd/explode_events", day, partition_by=["event_type"])])
+    base = wh.read_day("dwd/explode_events", day, schema=parsed.drop("dt").schema)
+    # The filter on the type prunes to that type's folder of the day.
+    together([lambda n=n, t=t: wh.write_day(
+        events.event_table(base.where(F.col("event_type") == n), n), f"dwd/{t}", day)
               for n, t in events.EVENT_TABLES.items()])
     return wh.row_counts([(t, f"dwd/{t}") for t in LOG_TABLES], day)
 
@@ -384,10 +386,22 @@ def report_day(spark: SparkSession, wh: Warehouse, day: _dt.date) -> DataFrame:
 # ---------------------------------------------------------------- the chain
 
 
+#: Report histories that are exported to the report store.
+EXPORTED = ("active_devices", "member_summary", "conversion_funnel")
+
+
+def export_reports(wh: Warehouse, upsert: Callable[[DataFrame, str], None], names: tuple[str, ...] = EXPORTED) -> None:
+    """Hand every stored row of the named report histories to ``upsert(rows, name)``; nothing is computed again."""
+    for name in names:
+        upsert(wh.read(f"ads/{name}"), name)
+
+
 def daily_run(spark: SparkSession, source: str, wh: Warehouse, day: _dt.date,
-              first_day: _dt.date, resume: bool = True) -> DataFrame:
+              first_day: _dt.date, resume: bool = True, catalog: bool = False) -> DataFrame:
     """Run the six stages for D in order, recording each completed stage.
 
+    With ``catalog`` a seventh stage stores the product, coupon and campaign tables.
+
     With ``resume`` a rerun skips stages already completed for D (each stage
     is idempotent, so rerunning them would leave the same tables); a failed
     stage is retried from the start when the chain is run again.
@@ -400,7 +414,9 @@ def daily_run(spark: SparkSession, source: str, wh: Warehouse, day: _dt.date,
         "topic_day": lambda: topic_day(spark, wh, day, first_day),
         "report_day": lambda: report_day(spark, wh, day),
     }
-    for stage in STAGES:
+    if catalog:
+        steps["catalog_day"] = lambda: store_catalog_day(spark, source, wh, day)
+    for stage in [*STAGES, *(["catalog_day"] if catalog else [])]:
         if resume and wh.is_done(stage, day):
             continue
         steps[stage]()

@@ -14,9 +14,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.dates import shift, week_start
-from martflow.operators import events, logs, model, reports, topics
-from martflow.operators import sketches
+from martflow.functions.dates import month_start, shift, week_start
+from martflow.operators import baskets, events, logs, model, reports, sessions, sketches, topics
 from martflow.plans.inputs import Inputs
 from martflow.sources import extract
 
@@ -136,8 +135,10 @@ def _device_topic(src: Inputs, d: _dt.date) -> DataFrame:
 
 
 def active_devices(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
+    """Reads no day before D's week and month: those cannot change who was last seen in them."""
     src, d = _setup(spark, root, day)
-    return reports.active_devices(_device_topic(src, d), d)
+    recent = src.device_daily(min(week_start(d), month_start(d)), d)
+    return reports.active_devices(topics.device_topic(recent, d), d)
 
 
 def new_devices(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
@@ -162,9 +163,7 @@ def device_retention(spark: SparkSession, root: str, day: Day = None) -> DataFra
 
 def returning_devices(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     src, d = _setup(spark, root, day)
-    w = week_start(d)
-    return reports.returning_devices(_device_topic(src, d),
-                                     src.device_daily(shift(w, -7), shift(w, -1)), d)
+    return reports.returning_devices_from_days(src.device_daily(None, d), d)
 
 
 def consecutive_weeks(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
@@ -192,8 +191,9 @@ def member_summary(spark: SparkSession, root: str, day: Day = None) -> DataFrame
 
 
 def conversion_funnel(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
+    """Reads D only: a device with a launch on D was last seen on D."""
     src, d = _setup(spark, root, day)
-    active = reports.active_devices(_device_topic(src, d), d)
+    active = reports.active_devices(topics.device_topic(src.device_daily(d, d), d), d)
     return reports.conversion_funnel(active, src.user_daily(d, d), d)
 
 
@@ -237,7 +237,18 @@ def order_summary(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
 def payment_summary(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     src, d = _setup(spark, root, day)
     return reports.payment_summary(src.user_daily(d, d), src.sku_daily(d, d),
-                                   src.merged_orders(d), d)
+                                   src.orders_created(d, d), d)
+
+
+def bought_together(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
+    """Pairs of SKUs bought in one order, over every order line up to D."""
+    src, d = _setup(spark, root, day)
+    return baskets.bought_together(src.table("order_detail").where(F.col("dt") <= F.lit(d)))
+
+
+def app_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of every device over the whole landed log."""
+    return sessions.app_sessions(logs.log_records(Inputs(spark, root).table("app_log")))
 
 
 # ---------------------------------------------------------------- shop extracts

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martflow.functions.dates import to_day
 from martflow.operators import churn, history
 from martflow.plans.inputs import Inputs
+from martflow.plans.workspace import new_warehouse
 
 Day = str | _dt.date | None
 
@@ -26,5 +27,6 @@ def device_reports_range(spark: SparkSession, root: str, first: Day = None, last
 def device_churn_prediction(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
     src = Inputs(spark, root)
     d = src.day(day)
-    device_daily = src.device_daily(None, d).cache()
-    return churn.device_churn_prediction(device_daily, d)
+    # Only the launch counts are kept: the joined attribute texts of busy devices are never built.
+    days = new_warehouse(spark, "churn").stage(src.device_daily(None, d).select("mid_id", "login_count", "dt"), "device_days", d)
+    return churn.device_churn_prediction(days, d)

@@ -850,3 +850,105 @@ REPORT_COUNTS = _q(*_SKU, SKU_TOPIC, body="\nUNION ALL\n".join(
        "least(10, (SELECT count(*) FROM sku_topic))::BIGINT AS rows"]))
 
 REFERENCE_SQL.update({"shop_detail_day": SHOP_DETAIL_COUNTS, "report_day": REPORT_COUNTS})
+
+# ---------------------------------------------------------------- catalogue, baskets, visits, reconciliation
+
+_SKU_PARENTS = """
+    (SELECT DISTINCT * FROM sku_info WHERE dt = (SELECT d FROM p)) s
+    JOIN base_lookup t ON t.kind = 'base_trademark' AND t.id = s.tm_id AND t.dt = s.dt
+    JOIN base_lookup u ON u.kind = 'spu_info' AND u.id = s.spu_id AND u.dt = s.dt
+    JOIN base_lookup c3 ON c3.kind = 'base_category3' AND c3.id = s.category3_id AND c3.dt = s.dt
+    JOIN base_lookup c2 ON c2.kind = 'base_category2' AND c2.id = c3.parent_id AND c2.dt = s.dt
+    JOIN base_lookup c1 ON c1.kind = 'base_category1' AND c1.id = c2.parent_id AND c1.dt = s.dt"""
+
+DIM_SKU = _q(DAY, body=f"""
+    SELECT DISTINCT s.id, s.spu_id, s.price, s.sku_name, s.sku_desc, s.weight, s.tm_id, t.name AS tm_name,
+      s.category3_id, c2.id AS category2_id, c1.id AS category1_id, c3.name AS category3_name,
+      c2.name AS category2_name, c1.name AS category1_name, u.name AS spu_name, s.create_time, s.dt
+    FROM {_SKU_PARENTS}""")
+
+DIM_COUPON = _q(DAY, body="SELECT DISTINCT * FROM coupon_info WHERE dt = (SELECT d FROM p)")
+
+DIM_ACTIVITY = _q(DAY, body="""
+    SELECT id, activity_name, activity_type, start_time, end_time, create_time, r.condition_amount,
+      r.condition_num, r.benefit_amount, r.benefit_discount, r.benefit_level, dt
+    FROM (SELECT * EXCLUDE rules, unnest(CASE WHEN len(list_filter(rules, lambda x: x IS NOT NULL)) > 0
+                                              THEN list_filter(rules, lambda x: x IS NOT NULL) ELSE [NULL] END) AS r
+          FROM (SELECT DISTINCT * FROM activity_info WHERE dt = (SELECT d FROM p)))""")
+
+_CAMPAIGN_ORDERS = """campaign_orders AS (
+    SELECT l.activity_id, o.created, o.paid FROM (SELECT DISTINCT order_id, activity_id FROM activity_order
+                                                  WHERE dt <= (SELECT d FROM p)) l
+    JOIN (SELECT order_id, arg_max(t, dt) FILTER (order_status = '1001')::DATE AS created,
+                 arg_max(t, dt) FILTER (order_status = '1002')::DATE AS paid
+          FROM (SELECT order_id, order_status, dt, max(operate_time) AS t FROM order_status_log
+                WHERE dt <= (SELECT d FROM p) GROUP BY ALL)
+          GROUP BY order_id) o ON o.order_id = l.order_id),
+    campaigns AS (SELECT DISTINCT id, activity_name, activity_type, start_time, end_time, create_time
+                  FROM activity_info WHERE dt = (SELECT d FROM p))"""
+_PAID_IN_TIME = "paid - created BETWEEN 0 AND 1"
+
+ACTIVITY_DAILY = _q(DAY, _CAMPAIGN_ORDERS, body=f"""
+    SELECT c.*, count(*) FILTER (created = (SELECT d FROM p)) AS order_count,
+      count(*) FILTER (paid = (SELECT d FROM p) AND {_PAID_IN_TIME}) AS payment_count, (SELECT d FROM p) AS dt
+    FROM campaigns c JOIN campaign_orders o ON o.activity_id = c.id
+    WHERE created BETWEEN (SELECT d FROM p) - 1 AND (SELECT d FROM p) GROUP BY ALL""")
+
+ACTIVITY_TOPIC = _q(DAY, _CAMPAIGN_ORDERS, body=f"""
+    SELECT c.*, count(*) FILTER (created = (SELECT d FROM p)) AS order_day_count,
+      count(*) FILTER (paid = (SELECT d FROM p) AND {_PAID_IN_TIME}) AS payment_day_count,
+      count(*) AS order_count, count(*) FILTER ({_PAID_IN_TIME}) AS payment_count, (SELECT d FROM p) AS dt
+    FROM campaigns c JOIN campaign_orders o ON o.activity_id = c.id WHERE created IS NOT NULL GROUP BY ALL""")
+
+BOUGHT_TOGETHER = _q(DAY, body="""
+    SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS pair_orders, any_value(x.n) AS a_orders, any_value(y.n) AS b_orders,
+      (count(*) * (SELECT count(DISTINCT order_id) FROM order_detail WHERE dt <= (SELECT d FROM p)))::DOUBLE
+        / (any_value(x.n) * any_value(y.n))::DOUBLE AS lift
+    FROM (SELECT DISTINCT order_id, sku_id FROM order_detail WHERE dt <= (SELECT d FROM p)) a
+    JOIN (SELECT DISTINCT order_id, sku_id FROM order_detail WHERE dt <= (SELECT d FROM p)) b
+      ON a.order_id = b.order_id AND a.sku_id < b.sku_id
+    JOIN (SELECT sku_id, count(DISTINCT order_id) AS n FROM order_detail WHERE dt <= (SELECT d FROM p) GROUP BY 1) x
+      ON x.sku_id = a.sku_id
+    JOIN (SELECT sku_id, count(DISTINCT order_id) AS n FROM order_detail WHERE dt <= (SELECT d FROM p) GROUP BY 1) y
+      ON y.sku_id = b.sku_id
+    GROUP BY 1, 2""")
+
+APP_SESSIONS = _q("kept AS (SELECT DISTINCT ON (line) * FROM app_log)",
+                  LINE_KINDS.replace("FROM app_log", "FROM kept"), LAUNCHES, ENVELOPES, body="""
+    SELECT mid_id, min(t) AS start_ms, max(t) AS end_ms, sum(l)::BIGINT AS launch_count,
+      sum(e)::BIGINT AS envelope_count, sum(n)::BIGINT AS event_count
+    FROM (SELECT *, sum(CASE WHEN t - before <= 1800000 THEN 0 ELSE 1 END) OVER (
+                      PARTITION BY mid_id ORDER BY t RANGE UNBOUNDED PRECEDING) AS visit
+          FROM (SELECT *, lag(t) OVER (PARTITION BY mid_id ORDER BY t) AS before
+                FROM (SELECT mid_id, app_time::BIGINT AS t, 1 AS l, 0 AS e, 0 AS n FROM launches
+                      WHERE mid_id <> '' AND regexp_full_match(app_time, '[0-9]{13}')
+                      UNION ALL
+                      SELECT mid_id, app_time::BIGINT, 0, 1, et_count FROM envelopes
+                      WHERE mid_id <> '' AND regexp_full_match(app_time, '[0-9]{13}'))))
+    GROUP BY mid_id, visit""")
+
+RECONCILE_DAY = _q(DAY, body=f"""
+    SELECT *, (SELECT d FROM p) AS dt FROM (
+      SELECT 'fact_order_detail' AS check_name, count(DISTINCT id) AS input_rows,
+        count(DISTINCT id) FILTER (order_id NOT IN (SELECT id FROM order_info WHERE dt = (SELECT d FROM p))) AS lost_rows
+      FROM order_detail WHERE dt = (SELECT d FROM p)
+      UNION ALL
+      SELECT 'fact_payment', count(*), count(*) FILTER (order_id NOT IN (SELECT id FROM order_info WHERE dt = (SELECT d FROM p)))
+      FROM payment_info WHERE dt = (SELECT d FROM p)
+      UNION ALL
+      SELECT 'merge_orders', count(DISTINCT id),
+        count(DISTINCT id) FILTER (id NOT IN (SELECT order_id FROM order_status_log WHERE dt = (SELECT d FROM p)))
+      FROM order_info WHERE dt = (SELECT d FROM p)
+      UNION ALL
+      SELECT 'sale_detail_daily', count(DISTINCT id), count(DISTINCT id) FILTER (
+        user_id NOT IN (SELECT id FROM user_info WHERE dt <= (SELECT d FROM p))
+        OR sku_id NOT IN (SELECT id FROM sku_info WHERE dt = (SELECT d FROM p)))
+      FROM order_detail WHERE dt = (SELECT d FROM p)
+      UNION ALL
+      SELECT 'dim_sku', count(DISTINCT id), count(DISTINCT id) FILTER (id NOT IN (SELECT s.id FROM {_SKU_PARENTS}))
+      FROM sku_info WHERE dt = (SELECT d FROM p))""")
+
+REFERENCE_SQL.update({
+    "dim_sku": DIM_SKU, "dim_coupon": DIM_COUPON, "dim_activity": DIM_ACTIVITY, "activity_daily": ACTIVITY_DAILY,
+    "activity_topic": ACTIVITY_TOPIC, "bought_together": BOUGHT_TOGETHER, "app_sessions": APP_SESSIONS,
+    "reconcile_day": RECONCILE_DAY})

@@ -60,10 +60,11 @@ class Warehouse:
         the rest.
         """
         out = f"{self.path(table)}/{column}={day.isoformat()}"
-        writer = df.drop(column).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(out)
+        rows = df.drop(column)
+        if partition_by:  # grouped first, or every task would write a file for each part
+            rows.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(out)
+        else:
+            rows.write.mode("overwrite").parquet(out)
 
     def write_days(self, df: DataFrame, table: str, column: str = "dt") -> None:
         """Replace only the partitions present in ``df`` (dynamic overwrite).

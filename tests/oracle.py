@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["app_log", "order_info", "order_status_log", "order_detail", "payment_info",
           "order_refund_info", "comment_info", "cart_info", "favor_info", "coupon_use",
-          "user_info", "sku_info", "nation", "region"]
+          "user_info", "sku_info", "base_lookup", "coupon_info", "activity_info", "activity_order", "nation", "region"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

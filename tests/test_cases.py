@@ -127,17 +127,16 @@ def test_null_device_is_one_topic_row(spark):
 
 def test_campaign_with_two_rules_counts_once(spark):
     infos = spark.createDataFrame(
-        [(1, "c1", "3101", ts(days(-9)), ts(days(9)), ts(days(-9)), D)],
+        [(1, "c1", "3101", ts(days(-9)), ts(days(9)), ts(days(-9)),
+          [(Decimal(100), 1, Decimal(10), None, 1), None, (Decimal(200), 2, Decimal(30), None, 2)], D),
+         (2, "c2", "3101", ts(days(-9)), ts(days(9)), ts(days(-9)), [], D),
+         (3, "c3", "3101", ts(days(-9)), ts(days(9)), ts(days(-9)), None, D)],
         "id bigint, activity_name string, activity_type string, start_time timestamp_ntz, "
-        "end_time timestamp_ntz, create_time timestamp_ntz, dt date")
-    rules = spark.createDataFrame(
-        [(11, 1, Decimal(100), 1, Decimal(10), None, 1, D), (12, 1, Decimal(200), 2,
-                                                              Decimal(30), None, 2, D)],
-        "id bigint, activity_id bigint, condition_amount decimal(16,2), condition_num bigint, "
-        "benefit_amount decimal(16,2), benefit_discount decimal(16,2), benefit_level bigint, "
+        "end_time timestamp_ntz, create_time timestamp_ntz, rules array<struct<condition_amount: decimal(16,2), "
+        "condition_num: bigint, benefit_amount: decimal(16,2), benefit_discount: decimal(16,2), benefit_level: bigint>>, "
         "dt date")
-    dims = model.dim_activity(infos, rules, D)
-    assert dims.count() == 2
+    dims = model.dim_activity(infos, D)
+    assert sorted((r.id, r.benefit_level or 0) for r in dims.collect()) == [(1, 1), (1, 2), (2, 0), (3, 0)]
     orders = spark.createDataFrame(
         [(1, ts(days(-1)), ts(days(-1), 13)), (2, ts(D), ts(D, 13))],
         "id bigint, create_time timestamp_ntz, payment_time timestamp_ntz")
