@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from martflow.llm.storage import stage
 
-#: Words whose token ids a Python worker remembers; past that many it starts afresh.
+#: Words whose token ids a Python worker remembers; beyond that it forgets those not seen lately.
 REMEMBERED_WORDS = 200_000
 PIECES = "piece int, start long, length long, token_ids binary, task int, rank long"
 
@@ -48,28 +48,34 @@ class WordEncoder:
         self.alphabet = {b: 256 + i for i, b in enumerate(hidden)}
         self.known: dict[bytes, bytes] = {}
         self.known_parts: dict[str, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.older_parts: dict[str, bytes] = {}
 
     def ids(self, text: bytes) -> bytes:
         words = text.lower().split()
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-                self.known_parts.clear()
+            if len(self.known) > REMEMBERED_WORDS // 2:
+                self.older, self.older_parts = self.known, self.known_parts
+                self.known, self.known_parts = {}, {}
             for word in set(words).difference(self.known):
-                self.known[word] = self._encode(word.decode())
+                self.known[word] = self.older.get(word) or self._encode(word.decode())
             return b"".join(map(self.known.__getitem__, words))
 
     def _encode(self, word: str) -> bytes:
-        if max(word) < "\u0100" and word.isprintable() and "<|" not in word:
-            return b"".join(map(self._part, self.parts(word.lower())))
+        if (word.isascii() or max(word) < "\u0100") and word.isprintable() and "<|" not in word:
+            word = word.lower()
+            # The split pattern never cuts a run of letters.
+            return self._part(word) if word.isalpha() else b"".join(map(self._part, self.parts(word)))
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def _part(self, part: str) -> bytes:
         if (ids := self.known_parts.get(part)) is None:
-            symbols = part if part.isascii() else part.encode().decode("latin-1").translate(self.alphabet)
-            ids = self.known_parts[part] = array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+            if (ids := self.older_parts.get(part)) is None:
+                symbols = part if part.isascii() else part.encode().decode("latin-1").translate(self.alphabet)
+                ids = array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+            self.known_parts[part] = ids
         return ids
 
 
