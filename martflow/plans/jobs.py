@@ -353,7 +353,9 @@ def compute_reports(wh: Warehouse, day: _dt.date) -> dict[str, DataFrame]:
     streak_days = wh.read_days("dws/device_daily", shift(w, -14), day)
     user_daily = wh.read_day("dws/user_daily", day)
     sku_daily = wh.read_day("dws/sku_daily", day)
-    orders = wh.read_days("dwd/merge_orders", day, day, column="part_date")
+    # The first days may have no order yet, and then no file tells the columns.
+    layout = model.merge_orders(_raw(wh, "order_info"), _raw(wh, "order_status_log"), day).schema
+    orders = wh.read_dates("dwd/merge_orders", [day], column="part_date", schema=layout)
     counts = wh.stage(reports.device_counts(dt_["device_topic"], day), "device_counts", day)
     device = reports.device_snapshot_reports(counts, day)
     return {

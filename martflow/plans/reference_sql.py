@@ -747,7 +747,7 @@ def _ranged(where: str) -> str:
 # The export target ends up holding the active-devices row of every landed day.
 REPORT_EXPORT = _ranged("")
 DAILY_RUN = _ranged("WHERE dt = (SELECT d FROM p)")
-BACKFILL_DAYS = _ranged("WHERE dt > (SELECT d FROM p) - 3")
+BACKFILL_DAYS = _ranged("")
 
 
 def _counts(*pairs: tuple[str, str]) -> str:

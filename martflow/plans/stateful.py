@@ -101,11 +101,11 @@ def daily_run(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
 def backfill_days(spark: SparkSession, root: str, first: Day = None, last: Day = None) -> DataFrame:
     """Backfill every day from ``first`` to ``last``, starting from state bootstrapped as of the eve of ``first``.
 
-    ``last`` defaults to the latest landed day and ``first`` to two days before it.
+    ``first`` defaults to the first landed day and ``last`` to the latest one.
     """
     src = Inputs(spark, root)
     end, opening = src.day(last), src.first_day
-    start = max(opening, src.day(first) if first is not None else shift(end, -2))
+    start = max(opening, src.day(first)) if first is not None else opening
     wh = new_warehouse(spark, "backfill")
     if start > opening:
         jobs.bootstrap_until(spark, root, wh, opening, shift(start, -1))

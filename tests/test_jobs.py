@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.dates import shift
 from martflow.operators import model, topics
-from martflow.plans import jobs, queries as q
+from martflow.plans import jobs, queries as q, stateful
 from martflow.plans.inputs import Inputs
 from martflow.sources.warehouse import Warehouse
 from oracle import rows_of
@@ -42,6 +42,17 @@ def test_backfill_rows_equal_single_day_reports(spark, sf001, chain):
             (a.day_count, a.wk_count, a.mn_count, a.is_weekend, a.is_monthend)
 
 
+def test_backfill_covers_all_landed_days_by_default(spark, sf001, monkeypatch):
+    monkeypatch.setattr(jobs, "backfill_days", lambda spark, root, wh, first, last, opening: (first, last))
+    assert stateful.backfill_days(spark, sf001) == Inputs(spark, sf001).bounds
+
+
+def test_backfill_starts_on_a_first_day_without_orders(spark, sf001):
+    first = Inputs(spark, sf001).first_day
+    row = stateful.backfill_days(spark, sf001, last=first).first()
+    assert (row.dt, row.day_count) == (first, q.active_devices(spark, sf001, first).first().day_count)
+
+
 def test_folded_snapshots_equal_closed_forms(spark, sf001, chain):
     src, wh, first, last, _ = chain
     assert same(wh.read_day("dwt/device_topic", last), q.device_topic(spark, sf001, last))
