@@ -173,6 +173,23 @@ def test_pseudonyms_keep_formats_and_links(spark, odd_docs):
     assert sorted(r.x for r in mapped.collect()) == list(range(77))
 
 
+def test_one_value_in_several_layouts_gets_one_pseudonym_in_those_layouts(spark):
+    groups = [["+1 (415) 555-0132", "+14155550132", "(415) 555-0132", "415-555-0132", "415.555.0132", "1 415 555 0132"],
+              ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958", "020 7946 0958", "(020) 7946 0958"],
+              ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"],
+              ["31.12.1999", "1999-12-31", "12/31/1999", "31/12/1999", "31-12-1999", "1999/12/31"]]
+    rows = [(g, x, f"on {x}, 7 of 2021") for g, group in enumerate(groups) for x in group]
+    found = collections.defaultdict(set)
+    for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "kind int, value string, text string"), "k").collect():
+        new = re.fullmatch(r"on (.*), 7 of 2021", r.safe_text)[1]
+        assert r.n_replaced == 1 and new != r.doc.value and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", r.doc.value)
+        digits = re.sub(r"\D", "", new)
+        found[r.doc.kind].add("".join(sorted(digits)) if r.doc.kind == 3 else digits[-9:])
+    assert [len(found[g]) for g in range(4)] == [1] * 4
+    others = "30.02.2021 300.1.1.1 4111 1111 1111 1112; v 1.2.3, 0.123456789, 12:30:45, 1234567890, 1,234,567.89"
+    assert pseudonyms.pseudonymise(spark.createDataFrame([(others,)], "text string"), "k").first().safe_text == others
+
+
 def test_recounting_edits_equals_counting_anew(tokenizer):
     rng = random.Random(11)
     with open(queries.tokenizer_path(), encoding="utf-8") as file:
