@@ -209,6 +209,13 @@ def test_language_of_held_out_texts(spark, sf01):
     assert empty.predict(b"some text") == ("und", 0.0)
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark):
+    common = spark.range(200_000).selectExpr("id AS doc_id", "concat('the weather of day ', id) AS text", "'en' AS lang")
+    rare = spark.range(5).selectExpr("-id AS doc_id", "concat('päivän sää numero ', id) AS text", "'fi' AS lang")
+    model = language.train(common.union(rare))
+    assert model.predict("päivän sää".encode())[0] == "fi" and model.predict(b"the weather")[0] == "en"
+
+
 def test_quality_of_held_out_texts(spark, sf01):
     found = queries.quality_scores(spark, sf01).join(spark.read.parquet(os.path.join(sf01, "labels.parquet")), "doc_id")
     assert found.where("held_out").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.95
