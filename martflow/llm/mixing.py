@@ -72,11 +72,12 @@ def mix(docs: DataFrame, source: Column, size: Column, identity: Column,
     rows = docs.select(F.struct("*").alias("doc"), source.alias("source"),
                        F.coalesce(size, F.lit(0)).cast("long").alias("size"), draw.alias("draw"))
     sizes = stage(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")), "sources")
-    whole = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    # A source without a word has no share to give, and one taken whole no odds: both divisions are by 0.
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     plan = stage(targets(sizes, weights, share, most).withColumn("whole", whole).withColumns({
         "missing": F.col("target") - F.col("whole") * F.col("source_size"),
         "slices": F.ceil(F.col("documents") / SLICE),
-    }).withColumn("chance", F.coalesce(F.col("missing") / F.col("source_size"), F.lit(0.0))), "targets")
+    }).withColumn("chance", F.coalesce(F.try_divide("missing", "source_size"), F.lit(0.0))), "targets")
 
     def alike(left: DataFrame, right: DataFrame, *more: str) -> Column:
         on = left.source.eqNullSafe(right.source)
@@ -87,7 +88,7 @@ def mix(docs: DataFrame, source: Column, size: Column, identity: Column,
     # Inclusion odds are the same throughout a source, so slices of u are slices of the ranking.
     ranked = rows.join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).withColumns({
         "slice": F.floor(F.col("draw") * F.col("slices")),
-        "rank": F.col("draw") / (1 - F.col("draw")) / (F.col("chance") / (1 - F.col("chance"))),
+        "rank": F.try_divide(F.col("draw") / (1 - F.col("draw")), F.try_divide(F.col("chance"), 1 - F.col("chance"))),
     }).drop("of")
     slices = ranked.where("chance > 0").groupBy("source", "missing", "slice").agg(F.sum("size").alias("words"))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))

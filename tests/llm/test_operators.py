@@ -116,6 +116,14 @@ def test_mix_meets_its_targets(spark):
         assert abs(r.taken - r.target) <= 5 and r.target <= 2 * r.size and r.most <= 2
 
 
+def test_mix_takes_a_source_without_words(spark):
+    rows = [(i, "a" if i % 2 else "b", "three short words") for i in range(200)] + [(300, "empty", ""), (301, "empty", None), (302, None, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixing.mix(docs, F.col("source"), mixing.word_count(F.col("text")), F.col("doc_id"), [3, 1, 2], 1.5, 2.0).collect()
+    assert len(mixed) == len(rows) and all((r.target, r.copies) == (0, 0) for r in mixed if r.doc.doc_id >= 300)
+    assert abs(sum(r.copies * r.size for r in mixed) - 900) <= 6
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 24))
