@@ -2,7 +2,7 @@
 
 Lines found in too many documents are boilerplate. Their hashes are dealt into shards, and each
 shard gets a minimal perfect hash: it maps its n line hashes to the slots 0 to n - 1 of two
-arrays, a 32-bit fingerprint and a document count. That takes about 7 bytes a line, so the index
+arrays, a 32-bit fingerprint and a document count. That takes about 9 bytes a line, so the index
 fits into a worker's memory and documents look their lines up where they are read; neither texts
 nor lines are shuffled. Lines in fewer documents can never be dropped and need no slot.
 """
@@ -97,9 +97,9 @@ def build_index(lines: DataFrame) -> DataFrame:
         hashes = part["hash"].to_numpy().view(np.uint64)
         table = PerfectHash.build(hashes)
         slots = table.slots(hashes)
-        prints, counts = np.empty(len(hashes), np.uint32), np.empty(len(hashes), np.uint16)
+        prints, counts = np.empty(len(hashes), np.uint32), np.empty(len(hashes), np.uint32)
         prints[slots] = hashes >> np.uint64(32)
-        counts[slots] = part["documents"].clip(upper=65535)
+        counts[slots] = part["documents"].clip(upper=(1 << 32) - 1)
         return pd.DataFrame([{"shard": shard[0], "sizes": table.sizes, "bits": table.bits.tobytes(),
                               "prints": prints.tobytes(), "counts": counts.tobytes()}])
 
@@ -113,7 +113,7 @@ class LineIndex:
     def __init__(self, rows: list):
         self.shards = rows[0].shards if rows else 1
         self.tables = [(r.shard, PerfectHash(r.sizes, np.frombuffer(r.bits, np.uint8)),
-                        np.frombuffer(r.prints, np.uint32), np.frombuffer(r.counts, np.uint16)) for r in rows]
+                        np.frombuffer(r.prints, np.uint32), np.frombuffer(r.counts, np.uint32)) for r in rows]
 
     def documents(self, hashes: np.ndarray) -> np.ndarray:
         """The count of each unsigned line hash, 0 if the index lacks it."""

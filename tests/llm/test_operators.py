@@ -148,6 +148,11 @@ def test_shared_lines_equal_brute_force(odd_docs):
         assert r.kept_text == "\n".join(kept)
 
 
+def test_line_index_counts_more_than_65535_documents(spark):
+    index = lines.LineIndex(lines.build_index(spark.createDataFrame([(77, 70_000), (78, 12)], "hash long, documents long")).collect())
+    assert index.documents(np.array([77, 78], np.uint64)).tolist() == [70_000, 12]
+
+
 def test_perfect_hash_is_minimal():
     hashes = np.unique(np.random.default_rng(2).integers(1, 1 << 62, 5000, dtype=np.uint64))
     assert sorted(lines.PerfectHash.build(hashes).slots(hashes)) == list(range(len(hashes)))
