@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import language, lines, mixing, packing, pseudonyms, ranking, rules, simhash, vectors
+from martflow.llm import audit, infill, language, lines, mixing, packing, pseudonyms, ranking, rules, simhash, vectors
+from martflow.llm.byte_bpe import ByteTokenizer
 from martflow.llm.storage import bound_batches, stage
 from martflow.sources.tables import read_input
 
@@ -21,6 +22,7 @@ SHARED_BY = 10
 COSINE = 0.9
 POLICY = "2025-06"
 GOOD_FROM = 0.3
+CUT_PERCENT, SUFFIX_FIRST_PERCENT = 90, 20
 
 
 def tokenizer_path() -> str:
@@ -107,3 +109,25 @@ def pseudonymous_texts(spark: SparkSession, root: str, key: str = "corpus") -> D
     """Per document, its text with personal data replaced by pseudonyms, and how many were; ``key`` is to be kept secret."""
     docs = _documents(spark, root).select("doc_id", "text")
     return pseudonyms.pseudonymise(docs, key).select("doc.doc_id", F.col("safe_text").alias("text"), "n_replaced")
+
+
+def infilled_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the form and digest of its fill-in-the-middle example, and the digest of the text rebuilt from it."""
+    key = F.concat(F.lit("1:"), F.col("doc_id").cast("string"))
+    made = infill.infill(_documents(spark, root).select("doc_id", "text"), key, CUT_PERCENT, SUFFIX_FIRST_PERCENT)
+    return made.select("doc.doc_id", "n", "form", *[F.length(F.col("parts")[part]).cast("long").alias(f"{part}_chars") for part in ("prefix", "middle")],
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def byte_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its number of byte-level tokens, with digests of their ids and of what they decode to."""
+    tokenizer = ByteTokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = _documents(spark, root).select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Per source and order of five text filters, what each step removes, repeats and loses."""
+    counted = audit.combinations(read_input(spark, root, "documents"), read_input(spark, root, "labels"))
+    return audit.interactions(counted)
