@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import base64
 import functools
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -25,8 +26,8 @@ from martflow.llm.lines import PerfectHash
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a text that are split at once.
 SEGMENT = 1 << 18
-#: Characters of all words that a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 4 << 20
+#: Characters of all words that a Python worker remembers; beyond that it forgets those not seen lately.
+REMEMBERED = 8 << 20
 
 
 class ByteEncoder:
@@ -44,6 +45,7 @@ class ByteEncoder:
         self.split = regex.compile(WORDS).findall
         self.gap = regex.compile(r"(?<=\S)\s").search
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.remembered = 0
 
     @staticmethod
@@ -58,44 +60,61 @@ class ByteEncoder:
             start = gap.start()
         yield text[start:]
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._encode, self.segments(text)))
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        for text in texts:
+            yield b"".join(map(self._encode, self.segments(text)))
 
     def _encode(self, segment: str) -> bytes:
         words = self.split(segment)
-        if self.remembered > REMEMBERED:
-            self.known, self.remembered = {}, 0
-        if new := list(set(words).difference(self.known)):
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            self.learn(words)
+            return b"".join(map(self.known.__getitem__, words))
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Remembers the ids of new words; when there are too many, only those of late stay."""
+        if self.remembered > REMEMBERED // 2:
+            self.older, self.known, self.remembered = self.known, {}, 0
+        missing = [word for word in set(words) if word not in self.known]
+        self.remembered += sum(map(len, missing))
+        self.known.update((word, self.older[word]) for word in missing if word in self.older)
+        if new := [word for word in missing if word not in self.older]:
             data = [word.encode() for word in new]
-            for word, token, slot in zip(new, data, self.table.slots(self._hashes(data))):
+            for word, token, slot in zip(new, data, self.table.slots(self._hashes(data)).tolist()):
                 ids = [self.ranks[token]] if self.slots[slot] == token else self.merge(token)
-                self.known[word] = np.array(ids, "<u4").tobytes()
-                self.remembered += len(word)
-        return b"".join(map(self.known.__getitem__, words))
+                self.known[word] = array("I", ids).tobytes()
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of a word that is no token itself.
 
-        A part is known by where it starts: ``after`` holds the start of the next part, or 0 once the part is merged
-        into the one before it. The heap holds the rank, start and end of two neighbours; outdated ones are passed over.
+        A part is known by where it starts. ``after`` and ``before`` link it to its neighbours, and ``joined`` holds the
+        rank that it has together with the next one, if that is a token. The heap orders pairs by rank, then by start;
+        those that are no longer what ``joined`` says are passed over.
         """
         rank, size = self.ranks.get, len(word)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        heap = [(found, i, i + 2) for i in range(size - 1) if (found := rank(word[i:i + 2])) is not None]
+        joined = [rank(word[i:i + 2]) for i in range(size - 1)] + [None]
+        heap = [found * size + i for i, found in enumerate(joined) if found is not None]
         heapify(heap)
         while heap:
-            _, left, end = heappop(heap)
-            middle = after[left]
-            if not middle or middle == size or after[middle] != end:
+            found, left = divmod(heappop(heap), size)
+            if joined[left] != found:
                 continue
-            after[left], after[middle] = end, 0
+            middle = after[left]
+            after[left] = end = after[middle]
+            joined[left] = joined[middle] = None
             if end < size:
                 before[end] = left
                 if (found := rank(word[left:after[end]])) is not None:
-                    heappush(heap, (found, left, after[end]))
-            if left and (found := rank(word[before[left]:end])) is not None:
-                heappush(heap, (found, before[left], end))
+                    joined[left] = found
+                    heappush(heap, found * size + left)
+            if left:
+                start = before[left]
+                joined[start] = found = rank(word[start:end])
+                if found is not None:
+                    heappush(heap, found * size + start)
         ids, start = [], 0
         while start < size:
             ids.append(self.ranks[word[start:after[start]]])
@@ -126,7 +145,7 @@ class ByteTokenizer:
         @F.arrow_udf("binary")
         def ids(texts: pa.Array) -> pa.Array:
             encoder = byte_encoder(vocabulary.value)
-            return pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())
+            return pa.array(encoder.encode(t.as_py() or "" for t in texts), pa.binary())
         return ids(text)
 
     def decode(self, ids: Column) -> Column:

@@ -38,7 +38,7 @@ def random_texts(count: int) -> list[str]:
 
 def test_ids_equal_the_library_and_decode_to_the_text(library, encoder):
     for text in ODD + random_texts(1500):
-        ids = encoder.encode(text)
+        ids = b"".join(encoder.encode([text]))
         assert array.array("I", ids).tolist() == library.encode_ordinary(text)
         assert encoder.decode(ids).decode() == text
 
@@ -46,13 +46,13 @@ def test_ids_equal_the_library_and_decode_to_the_text(library, encoder):
 def test_long_texts_are_split_in_segments_without_a_trace(library, encoder, monkeypatch):
     monkeypatch.setattr(byte_bpe, "SEGMENT", 7)
     for text in ODD + random_texts(300):
-        assert array.array("I", encoder.encode(text)).tolist() == library.encode_ordinary(text)
+        assert array.array("I", b"".join(encoder.encode([text]))).tolist() == library.encode_ordinary(text)
 
 
 def test_forgetting_words_changes_nothing(library, encoder, monkeypatch):
     monkeypatch.setattr(byte_bpe, "REMEMBERED", 10)
     for text in random_texts(50):
-        assert array.array("I", encoder.encode(text)).tolist() == library.encode_ordinary(text)
+        assert array.array("I", b"".join(encoder.encode([text]))).tolist() == library.encode_ordinary(text)
 
 
 def test_columns_take_nulls_repeats_and_empty_tables(spark, library):
