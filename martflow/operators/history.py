@@ -17,9 +17,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martflow.functions.measures import percent
+from martflow.operators import reports
+
 REPORT_COLUMNS = ["day_count", "wk_count", "mn_count", "new_mid_count", "silent_count",
                   "back_count", "wastage_count", "week_continuity_count", "day_continuity_count",
                   "retained_1d", "retained_2d", "retained_3d"]
@@ -109,8 +112,12 @@ def device_reports_range(device_daily: DataFrame, first: _dt.date, last: _dt.dat
 
 def active_devices_history(device_daily: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
     """The active-devices report for every day of [first, last]."""
-    r = device_reports_range(device_daily, first, last)
-    return r.select(
+    return with_flags(device_reports_range(device_daily, first, last))
+
+
+def with_flags(counts: DataFrame) -> DataFrame:
+    """Active devices per day with weekend and month-end flags."""
+    return counts.select(
         "dt", "day_count", "wk_count", "mn_count",
         F.when(F.dayofweek("dt") == 1, "Y").otherwise("N").alias("is_weekend"),
         F.when(F.last_day("dt") == F.col("dt"), "Y").otherwise("N").alias("is_monthend"))
@@ -186,3 +193,67 @@ def conversion_funnel_history(active: DataFrame, user_daily: DataFrame, first: _
         pct("order_u_count", "cart_u_count").alias("cart2order_convert_ratio"),
         F.col("payment_u_count").cast("bigint").alias("payment_u_count"),
         pct("payment_u_count", "order_u_count").alias("order2payment_convert_ratio"))
+
+
+# ---------------------------------------------------------------- the other report histories
+
+
+def device_histories(counts: DataFrame, first: _dt.date, last: _dt.date) -> dict[str, DataFrame]:
+    """The device reports of every day of [first, last] from ``device_reports_range`` over [first - 3, last].
+
+    The three earlier days tell the size of the cohorts whose retention the first days report.
+    """
+    shown = counts.where(F.col("dt").between(F.lit(first), F.lit(last)))
+    week = F.trunc("dt", "week")
+
+    def label(lo: Column, hi: Column) -> Column:
+        return F.concat_ws("_", lo.cast("string"), hi.cast("string"))
+
+    cohorts = counts.select(F.col("dt").alias("create_date"), "new_mid_count")
+    retained = shown.select("dt", F.explode(F.array(*[
+        F.struct(F.date_sub("dt", n).alias("create_date"), F.lit(n).cast("bigint").alias("retention_day"),
+                 F.col(f"retained_{n}d").alias("retention_count")) for n in (1, 2, 3)])).alias("r")).select("dt", "r.*")
+    return {
+        "active_devices": with_flags(shown),
+        "new_devices": shown.select("dt", F.col("dt").alias("create_date"), "new_mid_count"),
+        "silent_devices": shown.select("dt", "silent_count"),
+        "churned_devices": shown.select("dt", "wastage_count"),
+        "device_retention": retained.join(cohorts, "create_date").select(
+            "dt", "create_date", "retention_day", "retention_count", "new_mid_count",
+            percent(F.col("retention_count"), F.col("new_mid_count")).alias("retention_ratio")),
+        "returning_devices": shown.select("dt", label(week, F.date_add(week, 6)).alias("wk_dt"), "back_count"),
+        "consecutive_weeks": shown.select("dt", label(F.date_sub(week, 14), F.date_add(week, 6)).alias("wk_dt"),
+                                          F.col("week_continuity_count").alias("continuity_count")),
+        "consecutive_days": shown.select("dt", label(F.date_sub("dt", 6), F.col("dt")).alias("wk_dt"),
+                                         F.col("day_continuity_count").alias("continuity_count")),
+    }
+
+
+def _each_day(df: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+    """``df`` within [first, last] and a row of NULLs for every day, so that no day lacks a group."""
+    return df.where(F.col("dt").between(F.lit(first), F.lit(last))).unionByName(
+        _calendar(df, first, last), allowMissingColumns=True)
+
+
+def sales_histories(user_daily: DataFrame, sku_daily: DataFrame, sku_topic: DataFrame, orders: DataFrame,
+                    first: _dt.date, last: _dt.date) -> dict[str, DataFrame]:
+    """The order, payment and product reports of every day of [first, last].
+
+    ``orders`` holds creation and payment times of the orders created on each day ``dt``, as of the end of that day.
+    """
+    users, skus = (_each_day(df, first, last) for df in (user_daily, sku_daily))
+    waits = orders.where(F.to_date("payment_time") <= F.col("dt")).select(
+        "dt", F.timestamp_diff("SECOND", F.col("create_time"), F.col("payment_time")).alias("wait_seconds"))
+    paid = users.select("dt", "payment_count", "payment_amount").unionByName(
+        skus.select("dt", F.col("payment_count").alias("sku_payments")), allowMissingColumns=True).unionByName(
+        waits.where(F.col("dt").between(F.lit(first), F.lit(last))), allowMissingColumns=True)
+    spus = sku_topic.groupBy("dt", "spu_id").agg(F.count(F.lit(1)).alias("skus"))
+    return {
+        "order_summary": users.groupBy("dt").agg(*reports.order_measures()),
+        "payment_summary": paid.groupBy("dt").agg(*reports.payment_measures()),
+        "product_counts": _calendar(sku_topic, first, last).join(spus, "dt", "left").groupBy("dt").agg(
+            F.coalesce(F.sum("skus"), F.lit(0)).cast("bigint").alias("sku_num"), F.count("skus").alias("spu_num")),
+        "top_refund_rate": reports.top_refund_rate(sku_topic, None),
+        **{name: getattr(reports, name)(sku_daily.where(F.col("dt").between(F.lit(first), F.lit(last))), None)
+           for name in ("top_sales", "top_favorited", "top_carted", "top_bad_reviews")},
+    }

@@ -19,6 +19,11 @@ def _on(day: _dt.date) -> Column:
     return F.col("dt") == F.lit(day)
 
 
+def _in(first: _dt.date, last: _dt.date | None) -> Column:
+    """Extract days of [first, last]; without ``last`` the first alone."""
+    return _on(first) if last is None else F.col("dt").between(F.lit(first), F.lit(last))
+
+
 def _unique(df: DataFrame, *keys: str) -> DataFrame:
     """One row per ``keys`` for tables whose rows sharing those keys are identical copies.
 
@@ -29,57 +34,57 @@ def _unique(df: DataFrame, *keys: str) -> DataFrame:
     return df.distinct()
 
 
-# ---------------------------------------------------------------- day facts
+# ---------------------------------------------------------------- day facts, for D or for each day from D to ``last``
 
 
-def fact_order_detail(lines: DataFrame, orders: DataFrame, day: _dt.date) -> DataFrame:
+def fact_order_detail(lines: DataFrame, orders: DataFrame, day: _dt.date, last: _dt.date | None = None) -> DataFrame:
     """Order lines of D with their order's province and ``order_price * sku_num``.
 
     Lines whose order has no row in D's order extract are dropped.
     """
-    ln = _unique(lines.where(_on(day)), "id")
-    od = _unique(orders.where(_on(day)), "id").select(
-        F.col("id").alias("order_id"), "province_id")
-    return ln.join(od, "order_id").select(
+    ln = _unique(lines.where(_in(day, last)), "id")
+    od = _unique(orders.where(_in(day, last)), "id").select(
+        "dt", F.col("id").alias("order_id"), "province_id")
+    return ln.join(od, ["dt", "order_id"]).select(
         "id", "order_id", "user_id", "sku_id", "sku_name", "order_price", "sku_num",
         "create_time", "province_id",
         (F.col("order_price") * F.col("sku_num")).cast("decimal(16,2)").alias("total_amount"),
-        F.lit(day).alias("dt"))
+        "dt")
 
 
-def fact_payment(payments: DataFrame, orders: DataFrame, day: _dt.date) -> DataFrame:
+def fact_payment(payments: DataFrame, orders: DataFrame, day: _dt.date, last: _dt.date | None = None) -> DataFrame:
     """Payments of D with the paid order's province; payments without that day's order drop."""
-    pay = payments.where(_on(day))  # payment ids are unique
-    od = _unique(orders.where(_on(day)), "id").select(
-        F.col("id").alias("order_id"), "province_id")
-    return pay.join(od, "order_id").select(
+    pay = payments.where(_in(day, last))  # payment ids are unique
+    od = _unique(orders.where(_in(day, last)), "id").select(
+        "dt", F.col("id").alias("order_id"), "province_id")
+    return pay.join(od, ["dt", "order_id"]).select(
         "id", "out_trade_no", "order_id", "user_id", "alipay_trade_no",
         F.col("total_amount").alias("payment_amount"), "subject", "payment_type",
-        "payment_time", "province_id", F.lit(day).alias("dt"))
+        "payment_time", "province_id", "dt")
 
 
-def fact_refund(refunds: DataFrame, day: _dt.date) -> DataFrame:
-    return refunds.where(_on(day)).select(  # refund ids are unique
+def fact_refund(refunds: DataFrame, day: _dt.date, last: _dt.date | None = None) -> DataFrame:
+    return refunds.where(_in(day, last)).select(  # refund ids are unique
         "id", "user_id", "order_id", "sku_id", "refund_type", "refund_num", "refund_amount",
         "refund_reason_type", "create_time", "dt")
 
 
-def fact_review(reviews: DataFrame, day: _dt.date) -> DataFrame:
+def fact_review(reviews: DataFrame, day: _dt.date, last: _dt.date | None = None) -> DataFrame:
     """Reviews of D without their text."""
-    return reviews.where(_on(day)).select(  # review ids are unique
+    return reviews.where(_in(day, last)).select(  # review ids are unique
         "id", "user_id", "sku_id", "spu_id", "order_id", "appraise", "create_time", "dt")
 
 
-def fact_cart_snapshot(carts: DataFrame, day: _dt.date) -> DataFrame:
+def fact_cart_snapshot(carts: DataFrame, day: _dt.date, last: _dt.date | None = None) -> DataFrame:
     """Every cart row as of D. A periodic snapshot: never sum it across days."""
-    return carts.where(_on(day)).select(
+    return carts.where(_in(day, last)).select(
         "id", "user_id", "sku_id", "cart_price", "sku_num", "sku_name", "create_time",
         "operate_time", "is_ordered", "order_time", "dt")
 
 
-def fact_favorite_snapshot(favors: DataFrame, day: _dt.date) -> DataFrame:
+def fact_favorite_snapshot(favors: DataFrame, day: _dt.date, last: _dt.date | None = None) -> DataFrame:
     """Every favourite as of D, cancelled ones included."""
-    return favors.where(_on(day)).select(
+    return favors.where(_in(day, last)).select(
         "id", "user_id", "sku_id", "spu_id", "is_cancel", "create_time", "cancel_time", "dt")
 
 
@@ -103,6 +108,17 @@ def user_history(users: DataFrame, day: _dt.date) -> DataFrame:
         F.coalesce(F.date_sub(nxt, 1), F.lit(to_day(OPEN_END))).alias("end_date"))
 
 
+def user_history_days(history: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+    """The history as of each day ``dt`` of [first, last], from the one as of ``last``.
+
+    A day's history holds the versions opened by then; those that ended on it or later were still open.
+    """
+    since = F.greatest(F.col("start_date"), F.lit(first))
+    return history.where(F.col("start_date") <= F.lit(last)).select(
+        "*", F.explode(F.sequence(since, F.lit(last))).alias("dt")).withColumn(
+        "end_date", F.when(F.col("end_date") >= F.col("dt"), F.lit(to_day(OPEN_END))).otherwise(F.col("end_date")))
+
+
 def fold_user_history(prev: DataFrame, changes: DataFrame, day: _dt.date) -> DataFrame:
     """History as of D from the history as of D-1 and D's user extract.
 
@@ -198,6 +214,21 @@ def merge_orders(orders: DataFrame, status_log: DataFrame, day: _dt.date) -> Dat
         F.to_date(F.coalesce(F.col("create_time"), F.col("order_create_time"))).alias("part_date"))
 
 
+def orders_on_creation_day(orders: DataFrame, status_log: DataFrame) -> DataFrame:
+    """Creation and payment time of every order as they stood at the end of its creation day ``dt``.
+
+    The merged fact may already hold later changes of these orders. Here an order's state after each of its
+    change days lasts until the next one, and the state that covers the creation day counts.
+    """
+    changes = Window.partitionBy("id").orderBy("dt")
+    state = order_changes(orders, status_log).select(
+        "dt", F.lead("dt").over(changes).alias("next"),
+        *[F.last(c, ignorenulls=True).over(changes).alias(c) for c in ("create_time", "payment_time")])
+    created = F.to_date("create_time")
+    return state.where((F.col("dt") <= created) & (F.col("next").isNull() | (F.col("next") > created))).select(
+        "create_time", "payment_time", created.alias("dt"))
+
+
 def fold_orders(old: DataFrame, changes: DataFrame) -> DataFrame:
     """Keyed merge of the accumulated orders of touched partitions with one day's changes."""
     cols = ORDER_ATTRIBUTES + MILESTONES

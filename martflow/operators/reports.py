@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.dates import (
@@ -243,45 +243,54 @@ def product_counts(sku_topic: DataFrame, day: _dt.date) -> DataFrame:
     ).select(_d(day).alias("dt"), "sku_num", "spu_num")
 
 
-def top_n(df: DataFrame, measure: Column, name: str, day: _dt.date, n: int = 10,
+def _of(df: DataFrame, day: _dt.date | None) -> DataFrame:
+    """The rows of D, or those of every day."""
+    return df if day is None else df.where(F.col("dt") == _d(day))
+
+
+def top_n(df: DataFrame, measure: Column, name: str, day: _dt.date | None, n: int = 10,
           ascending: bool = False) -> DataFrame:
     """The ``n`` rows with the highest ``measure`` (NULLs last), ties to the smaller sku_id.
 
     ``orderBy`` + ``limit`` plans as a per-task top-n and one final merge.
-    ``ascending`` takes the lowest instead.
+    ``ascending`` takes the lowest instead. Without a day, each ``dt`` has its own list.
     """
     order = F.col(name).asc_nulls_last() if ascending else F.col(name).desc_nulls_last()
+    if day is None:
+        rank = F.row_number().over(Window.partitionBy("dt").orderBy(order, F.col("sku_id").asc_nulls_last()))
+        return (df.select("dt", "sku_id", measure.alias(name)).withColumn("rank", rank)
+                .where(F.col("rank") <= n).drop("rank"))
     return (df.select(_d(day).alias("dt"), "sku_id", measure.alias(name))
             .orderBy(order, F.col("sku_id").asc_nulls_last())
             .limit(n))
 
 
-def top_sales(sku_daily: DataFrame, day: _dt.date, n: int = 10) -> DataFrame:
-    rows = sku_daily.where(F.col("dt") == _d(day))
+def top_sales(sku_daily: DataFrame, day: _dt.date | None, n: int = 10) -> DataFrame:
+    rows = _of(sku_daily, day)
     return top_n(rows, F.col("payment_amount").cast(MONEY), "payment_amount", day, n)
 
 
-def top_favorited(sku_daily: DataFrame, day: _dt.date, n: int = 10,
+def top_favorited(sku_daily: DataFrame, day: _dt.date | None, n: int = 10,
                   literal: bool = False) -> DataFrame:
     """Most favourited SKUs on D; ``literal`` keeps the original ascending order."""
-    rows = sku_daily.where(F.col("dt") == _d(day))
+    rows = _of(sku_daily, day)
     return top_n(rows, F.col("favor_count"), "favor_count", day, n, ascending=literal)
 
 
-def top_carted(sku_daily: DataFrame, day: _dt.date, n: int = 10,
+def top_carted(sku_daily: DataFrame, day: _dt.date | None, n: int = 10,
                literal: bool = False) -> DataFrame:
     """SKUs with most units carted on D; ``literal`` keeps the original ascending order."""
-    rows = sku_daily.where(F.col("dt") == _d(day))
+    rows = _of(sku_daily, day)
     return top_n(rows, F.col("cart_num"), "cart_num", day, n, ascending=literal)
 
 
-def top_refund_rate(sku_topic: DataFrame, day: _dt.date, n: int = 10) -> DataFrame:
+def top_refund_rate(sku_topic: DataFrame, day: _dt.date | None, n: int = 10) -> DataFrame:
     ratio_ = percent(F.col("refund_last_30d_count"), F.col("payment_last_30d_count"))
     return top_n(sku_topic, ratio_, "refund_ratio", day, n)
 
 
-def top_bad_reviews(sku_daily: DataFrame, day: _dt.date, n: int = 10) -> DataFrame:
-    rows = sku_daily.where(F.col("dt") == _d(day))
+def top_bad_reviews(sku_daily: DataFrame, day: _dt.date | None, n: int = 10) -> DataFrame:
+    rows = _of(sku_daily, day)
     total = (F.col("appraise_good_count") + F.col("appraise_mid_count")
              + F.col("appraise_bad_count") + F.col("appraise_default_count"))
     return top_n(rows, percent(F.col("appraise_bad_count"), total), "appraise_bad_ratio", day, n)
@@ -290,13 +299,24 @@ def top_bad_reviews(sku_daily: DataFrame, day: _dt.date, n: int = 10) -> DataFra
 # ---------------------------------------------------------------- sales
 
 
+def order_measures() -> list[Column]:
+    return [F.coalesce(F.sum("order_count"), F.lit(0)).cast("bigint").alias("order_count"),
+            F.coalesce(F.sum("order_amount"), F.lit(0)).cast(MONEY).alias("order_amount"),
+            count_where(F.col("order_count") > 0).alias("order_users")]
+
+
+def payment_measures() -> list[Column]:
+    """Over payments per user, payments per SKU (``sku_payments``) and waits of orders (``wait_seconds``)."""
+    return [F.coalesce(F.sum("payment_count"), F.lit(0)).cast("bigint").alias("payment_count"),
+            F.coalesce(F.sum("payment_amount"), F.lit(0)).cast(MONEY).alias("payment_amount"),
+            count_where(F.col("payment_count") > 0).alias("payment_user_count"),
+            count_where(F.col("sku_payments") > 0).alias("payment_sku_count"),
+            (F.avg("wait_seconds") / 60).cast("double").alias("payment_avg_time")]
+
+
 def order_summary(user_daily: DataFrame, day: _dt.date) -> DataFrame:
     rows = user_daily.where(F.col("dt") == _d(day))
-    return rows.agg(
-        F.coalesce(F.sum("order_count"), F.lit(0)).cast("bigint").alias("order_count"),
-        F.coalesce(F.sum("order_amount"), F.lit(0)).cast(MONEY).alias("order_amount"),
-        count_where(F.col("order_count") > 0).alias("order_users"),
-    ).select(_d(day).alias("dt"), "order_count", "order_amount", "order_users")
+    return rows.agg(*order_measures()).select(_d(day).alias("dt"), "order_count", "order_amount", "order_users")
 
 
 def payment_summary(user_daily: DataFrame, sku_daily: DataFrame, orders: DataFrame,
@@ -321,13 +341,7 @@ def payment_summary(user_daily: DataFrame, sku_daily: DataFrame, orders: DataFra
     waits = paid.select(F.lit("o").alias("src"), secs.alias("wait_seconds"))
     rows = users.unionByName(skus, allowMissingColumns=True) \
         .unionByName(waits, allowMissingColumns=True)
-    return rows.agg(
-        F.coalesce(F.sum("payment_count"), F.lit(0)).cast("bigint").alias("payment_count"),
-        F.coalesce(F.sum("payment_amount"), F.lit(0)).cast(MONEY).alias("payment_amount"),
-        count_where(F.col("payment_count") > 0).alias("payment_user_count"),
-        count_where(F.col("sku_payments") > 0).alias("payment_sku_count"),
-        (F.avg("wait_seconds") / 60).cast("double").alias("payment_avg_time"),
-    ).select(_d(day).alias("dt"), "payment_count", "payment_amount", "payment_user_count",
+    return rows.agg(*payment_measures()).select(_d(day).alias("dt"), "payment_count", "payment_amount", "payment_user_count",
              "payment_sku_count", "payment_avg_time")
 
 

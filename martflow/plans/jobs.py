@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.dates import shift, week_start
-from martflow.operators import daily, events, logs, model, reports, topics
+from martflow.operators import daily, events, history, logs, model, reports, snapshots, topics
 from martflow.plans.catalog import store_catalog_day
 from martflow.schemas import SHOP_TABLES
 from martflow.sources.tables import read_input, schema_problems
@@ -102,23 +102,36 @@ def shop_extract_days(spark: SparkSession, source: str, wh: Warehouse, first: _d
         for n, df in frames.items()])
 
 
+def shop_extract_range(spark: SparkSession, source: str, wh: Warehouse, first: _dt.date,
+                       last: _dt.date) -> None:
+    """Every partition in [first, last] of the raw shop tables, as single days store them."""
+    frames = _checked_inputs(spark, source)
+    together([lambda n=n, df=df: wh.write_range(
+        df.where(F.col("dt").between(F.lit(first), F.lit(last))), f"raw/{n}", first, last)
+        for n, df in frames.items()])
+
+
 # ---------------------------------------------------------------- 2. log detail
 
 LOG_TABLES = ["parse_launches", "explode_events", *events.EVENT_TABLES.values()]
 
 
+def _base_events(lines: DataFrame) -> DataFrame:
+    """Base events with their type; names come from the log text, so unknown ones share the type ``other``."""
+    name = F.col("event_name")
+    return logs.explode_events(lines).withColumn(
+        "event_type", F.when(name.isin(list(events.EVENT_TABLES)), name).otherwise("other"))
+
+
 def log_detail_day(spark: SparkSession, source: str, wh: Warehouse, day: _dt.date) -> DataFrame:
     """Launch table, base event table and ten typed event tables for arrival day D.
 
     Base events are written first, split by event type inside the day, and
     read back: each typed table reads only its own type's files instead
-    of re-parsing the envelopes or rescanning the whole day. Names come from the
-    log text, so all unknown ones (the empty name too) share the folder ``other``.
+    of re-parsing the envelopes or rescanning the whole day.
     """
     lines = read_input(spark, source, "app_log").where(F.col("dt") == F.lit(day))
-    name = F.col("event_name")
-    parsed = logs.explode_events(lines).withColumn(
-        "event_type", F.when(name.isin(list(events.EVENT_TABLES)), name).otherwise("other"))
+    parsed = _base_events(lines)
     together([
         lambda: wh.write_day(logs.parse_launches(lines), "dwd/parse_launches", day),
         lambda: wh.write_day(parsed, "dwd/explode_events", day, partition_by=["event_type"])])
@@ -138,6 +151,21 @@ def log_detail_days(spark: SparkSession, source: str, wh: Warehouse, first: _dt.
     wh.write_days(logs.parse_launches(lines), "dwd/parse_launches")
 
 
+def log_detail_range(spark: SparkSession, source: str, wh: Warehouse, first: _dt.date,
+                     last: _dt.date) -> None:
+    """All log tables of every arrival day in [first, last], one job per table."""
+    lines = read_input(spark, source, "app_log").where(
+        F.col("dt").between(F.lit(first), F.lit(last)))
+    parsed = _base_events(lines)
+    together([
+        lambda: wh.write_range(logs.parse_launches(lines), "dwd/parse_launches", first, last),
+        lambda: wh.write_range(parsed, "dwd/explode_events", first, last, ("event_type",))])
+    base = wh.read("dwd/explode_events", parsed.schema).where(F.col("dt").between(F.lit(first), F.lit(last)))
+    together([lambda n=n, t=t: wh.write_range(
+        events.event_table(base.where(F.col("event_type") == n), n), f"dwd/{t}", first, last)
+              for n, t in events.EVENT_TABLES.items()])
+
+
 # ---------------------------------------------------------------- 3. shop detail
 
 DETAIL_TABLES = ["fact_order_detail", "fact_payment", "fact_refund", "fact_review",
@@ -152,11 +180,11 @@ def store_user_history(wh: Warehouse, day: _dt.date) -> None:
     """
     prev = shift(day, -1)
     if wh.is_done("user_history", prev):
-        history = model.fold_user_history(wh.read_day("dwd/user_history", prev).drop("dt"),
+        versions = model.fold_user_history(wh.read_day("dwd/user_history", prev).drop("dt"),
                                           _raw(wh, "user_info"), day)
     else:
-        history = model.user_history(_raw(wh, "user_info"), day)
-    wh.write_day(history, "dwd/user_history", day)
+        versions = model.user_history(_raw(wh, "user_info"), day)
+    wh.write_day(versions, "dwd/user_history", day)
     wh.mark_done("user_history", day)
     for later in wh.done_days("user_history"):
         if later > day:
@@ -220,6 +248,34 @@ def merge_orders_step(wh: Warehouse, day: _dt.date) -> None:
     wh.mark_done("merge_orders", day)
 
 
+def _facts(wh: Warehouse, first: _dt.date, last: _dt.date) -> dict[str, DataFrame]:
+    """The facts and snapshots of every day in [first, last]."""
+    raw = {n: wh.read_days(f"raw/{n}", first, last) for n in SHOP_TABLES}
+    return {
+        "fact_order_detail": model.fact_order_detail(raw["order_detail"], raw["order_info"], first, last),
+        "fact_payment": model.fact_payment(raw["payment_info"], raw["order_info"], first, last),
+        "fact_refund": model.fact_refund(raw["order_refund_info"], first, last),
+        "fact_review": model.fact_review(raw["comment_info"], first, last),
+        "fact_cart_snapshot": model.fact_cart_snapshot(raw["cart_info"], first, last),
+        "fact_favorite_snapshot": model.fact_favorite_snapshot(raw["favor_info"], first, last),
+    }
+
+
+def shop_detail_range(wh: Warehouse, first: _dt.date, last: _dt.date) -> None:
+    """The detail layer of every day in [first, last], one job per table.
+
+    The accumulating facts are brought to their state as of ``last``.
+    """
+    def store_history() -> None:
+        versions = model.user_history(_raw(wh, "user_info"), last)
+        wh.write_range(model.user_history_days(versions, first, last), "dwd/user_history", first, last)
+        for i in range((last - first).days + 1):
+            wh.mark_done("user_history", shift(first, i))
+
+    together([lambda t=t, df=df: wh.write_range(df, f"dwd/{t}", first, last) for t, df in _facts(wh, first, last).items()]
+             + [store_history, lambda: merge_coupon_use_step(wh, last), lambda: merge_orders_step(wh, last)])
+
+
 def shop_detail_day(spark: SparkSession, wh: Warehouse, day: _dt.date) -> DataFrame:
     """Day facts and snapshots as partition D, the user-history snapshot for D, and the two
     accumulating facts with every touched partition rewritten whole.
@@ -227,16 +283,7 @@ def shop_detail_day(spark: SparkSession, wh: Warehouse, day: _dt.date) -> DataFr
     On an empty warehouse, history and accumulating facts are built in one
     pass from every raw day up to D.
     """
-    raw = {n: wh.read_days(f"raw/{n}", day, day) for n in SHOP_TABLES}
-    facts = {
-        "fact_order_detail": model.fact_order_detail(raw["order_detail"], raw["order_info"], day),
-        "fact_payment": model.fact_payment(raw["payment_info"], raw["order_info"], day),
-        "fact_refund": model.fact_refund(raw["order_refund_info"], day),
-        "fact_review": model.fact_review(raw["comment_info"], day),
-        "fact_cart_snapshot": model.fact_cart_snapshot(raw["cart_info"], day),
-        "fact_favorite_snapshot": model.fact_favorite_snapshot(raw["favor_info"], day),
-    }
-    together([lambda t=t, df=df: wh.write_day(df, f"dwd/{t}", day) for t, df in facts.items()]
+    together([lambda t=t, df=df: wh.write_day(df, f"dwd/{t}", day) for t, df in _facts(wh, day, day).items()]
              + [lambda: store_user_history(wh, day), lambda: merge_coupon_use_step(wh, day),
                 lambda: merge_orders_step(wh, day)])
     return wh.row_counts([(t, f"dwd/{t}") for t in DETAIL_TABLES[:7]], day).unionByName(
@@ -284,6 +331,12 @@ def summary_days(wh: Warehouse, first: _dt.date, last: _dt.date) -> None:
               for n, df in _summaries(wh, first, last).items()])
 
 
+def summary_range(wh: Warehouse, first: _dt.date, last: _dt.date) -> None:
+    """Every summary of every day in [first, last], as single days store them."""
+    together([lambda n=n, df=df: wh.write_range(df, f"dws/{n}", first, last)
+              for n, df in _summaries(wh, first, last).items()])
+
+
 # ---------------------------------------------------------------- 5. topics
 
 
@@ -319,7 +372,8 @@ def topic_day(spark: SparkSession, wh: Warehouse, day: _dt.date, first_day: _dt.
                                f"or topic_bootstrap first")
     trailing_from = shift(day, -topics.TRAILING_DAYS)
     recent = {t: wh.read_days(f"dws/{t}", trailing_from, day) for t in ("user_daily", "sku_daily")}
-    today = {t: wh.read_day(f"dws/{t}", day) for t in SUMMARY_TABLES}
+    today = {t: wh.read_day(f"dws/{t}", day) for t in ("device_daily", "coupon_daily")} \
+        | {t: df.where(F.col("dt") == F.lit(day)) for t, df in recent.items()}
     empty = {t: df.where(F.lit(False)) for t, df in _closed_topics(wh, day).items()} \
         if any(p is None for p in prev.values()) else {}
 
@@ -339,6 +393,22 @@ def topic_day(spark: SparkSession, wh: Warehouse, day: _dt.date, first_day: _dt.
     return wh.row_counts([(t, f"dwt/{t}") for t in TOPICS], day)
 
 
+def topic_range(wh: Warehouse, first: _dt.date, last: _dt.date, first_day: _dt.date) -> None:
+    """The topic snapshots of every day in [first, last], one job per topic, from those of the day before ``first``."""
+    eve = shift(first, -1)
+    prev = {t: wh.read_day(f"dwt/{t}", eve) if wh.has_day(f"dwt/{t}", eve) else None for t in TOPICS}
+    if first > first_day and None in prev.values():
+        raise MissingState(f"topic snapshots for {eve} are missing")
+    daily_ = {t: wh.read_days(f"dws/{t}", shift(first, -topics.TRAILING_DAYS), last) for t in SUMMARY_TABLES[:4]}
+    out = {
+        "device_topic": snapshots.device_topics(daily_["device_daily"], prev["device_topic"], first, last),
+        "user_topic": snapshots.user_topics(daily_["user_daily"], prev["user_topic"], first, last),
+        "sku_topic": snapshots.sku_topics(daily_["sku_daily"], prev["sku_topic"], wh.read_days("raw/sku_info", first, last), first, last),
+        "coupon_topic": snapshots.coupon_topics(daily_["coupon_daily"], prev["coupon_topic"], first, last),
+    }
+    together([lambda n=n, df=df: wh.write_range(df, f"dwt/{n}", first, last) for n, df in out.items()])
+
+
 # ---------------------------------------------------------------- 6. reports
 
 
@@ -385,6 +455,28 @@ def report_day(spark: SparkSession, wh: Warehouse, day: _dt.date) -> DataFrame:
     return wh.row_counts([(r, f"ads/{r}") for r in REPORTS], day)
 
 
+def report_range(wh: Warehouse, first: _dt.date, last: _dt.date) -> None:
+    """Store every report's rows for every day in [first, last], one job per report.
+
+    Devices and members are counted over all stored days, whose rows are one per day and device or user.
+    """
+    def upto(name: str) -> DataFrame:
+        return _raw(wh, name).where(F.col("dt") <= F.lit(last))
+
+    def summaries(name: str) -> DataFrame:
+        return wh.read(f"dws/{name}").where(F.col("dt") <= F.lit(last))
+
+    users = summaries("user_daily")
+    counts = wh.stage(history.device_reports_range(summaries("device_daily"), shift(first, -3), last), "device_counts", last)
+    orders = model.orders_on_creation_day(upto("order_info"), upto("order_status_log"))
+    device = history.device_histories(counts, first, last)
+    out = device | history.sales_histories(users, wh.read_days("dws/sku_daily", first, last),
+                                           wh.read_days("dwt/sku_topic", first, last), orders, first, last) | {
+        "member_summary": history.member_summary_history(users, first, last),
+        "conversion_funnel": history.conversion_funnel_history(device["active_devices"], users, first, last)}
+    together([lambda n=n: wh.write_range(out[n], f"ads/{n}", first, last) for n in REPORTS])
+
+
 # ---------------------------------------------------------------- the chain
 
 
@@ -428,25 +520,56 @@ def daily_run(spark: SparkSession, source: str, wh: Warehouse, day: _dt.date,
         "day_count", "wk_count", "mn_count", "is_weekend", "is_monthend", "dt")
 
 
+#: Days that a backfill prepares together.
+BACKFILL_DAYS = 31
+
+
 def backfill_days(spark: SparkSession, source: str, wh: Warehouse, first: _dt.date,
                   last: _dt.date, first_day: _dt.date) -> DataFrame:
     """Replay the daily chain for each day of [first, last] in order.
 
-    Completed days are recorded, so a restart after a stop continues with the
-    first day not completed (and, inside it, the first stage not completed).
+    Leaves the tables that ``daily_run`` for each day leaves, but every stage writes up to ``BACKFILL_DAYS`` days
+    at once, starting from the state before them. Completed stages are recorded for each day, so a restart after
+    a stop continues with the first stage that a day lacks.
     """
     if first > first_day and not wh.has_day("dwt/device_topic", shift(first, -1)):
         raise MissingState(f"no state for {shift(first, -1)}; start at {first_day} or bootstrap")
     day = first
     while day <= last:
-        if not wh.is_done("daily_run", day):
-            daily_run(spark, source, wh, day, first_day)
-        day = shift(day, 1)
+        if wh.is_done("daily_run", day):
+            day = shift(day, 1)
+            continue
+        end = min(last, shift(day, BACKFILL_DAYS - 1))
+        _backfill(spark, source, wh, day, end, first_day)
+        day = shift(end, 1)
     return (wh.read("ads/active_devices")
             .where(F.col("dt").between(F.lit(first), F.lit(last)))
             .select("dt", "day_count", "wk_count", "mn_count", "is_weekend", "is_monthend"))
 
 
+def _backfill(spark: SparkSession, source: str, wh: Warehouse, first: _dt.date, last: _dt.date,
+              first_day: _dt.date) -> None:
+    """All stages for every day in [first, last], each from the first day that lacks it."""
+    days = [shift(first, i) for i in range((last - first).days + 1)]
+    steps = {
+        "shop_extract_day": lambda start: shop_extract_range(spark, source, wh, start, last),
+        "log_detail_day": lambda start: log_detail_range(spark, source, wh, start, last),
+        "shop_detail_day": lambda start: shop_detail_range(wh, start, last),
+        "summary_day": lambda start: summary_range(wh, start, last),
+        "topic_day": lambda start: topic_range(wh, start, last, first_day),
+        "report_day": lambda start: report_range(wh, start, last),
+    }
+    for stage, step in steps.items():
+        missing = [day for day in days if not wh.is_done(stage, day)]
+        if not missing:
+            continue
+        step(missing[0])
+        for day in missing:
+            wh.mark_done(stage, day)
+    for day in days:
+        wh.mark_done("daily_run", day)
+
+
 def bootstrap_until(spark: SparkSession, source: str, wh: Warehouse, first_day: _dt.date,
                     last: _dt.date) -> None:
     """Build every stage's state as of ``last`` in a handful of range jobs, so daily

@@ -47,7 +47,9 @@ class Warehouse:
         return bool(fs.exists(p))
 
     def has_day(self, table: str, day: _dt.date, column: str = "dt") -> bool:
-        return self.exists(f"{self.path(table)}/{column}={day.isoformat()}/_SUCCESS")
+        """Whether the partition was written; an interrupted write leaves its temporary folder behind."""
+        path = f"{self.path(table)}/{column}={day.isoformat()}"
+        return self.exists(path) and not self.exists(f"{path}/_temporary")
 
     # ------------------------------------------------------------ day partitions
 
@@ -77,6 +79,24 @@ class Warehouse:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(self.path(table)))
 
+    def write_range(self, df: DataFrame, table: str, first: _dt.date, last: _dt.date,
+                    partition_by: tuple[str, ...] = ()) -> None:
+        """Replace every partition of ``table`` in [first, last] with the rows of ``df``, all in one job.
+
+        Leaves what one ``write_day`` per day would leave: a day without rows gets an empty partition.
+        """
+        days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        path = self.path(table)
+        stored = [d for d in days if self.exists(f"{path}/dt={d.isoformat()}")]
+        # Only when days are written again may old rows outlive a write that has none for them.
+        again = {r.dt for r in df.where(F.col("dt").isin(stored)).select("dt").distinct().collect()} if stored else set()
+        (df.hint("rebalance", "dt", *partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("dt", *partition_by).parquet(path))
+        for day in days:
+            if (day in stored and day not in again) or not self.exists(f"{path}/dt={day.isoformat()}"):
+                self.write_day(df.where(F.lit(False)).drop(*partition_by), table, day)
+
     def replace(self, df: DataFrame, table: str, column: str = "dt") -> None:
         """Replace the whole table, partitioned by ``column``; an empty ``df`` leaves it empty."""
         df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(self.path(table))

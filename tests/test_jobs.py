@@ -42,6 +42,34 @@ def test_backfill_rows_equal_single_day_reports(spark, sf001, chain):
             (a.day_count, a.wk_count, a.mn_count, a.is_weekend, a.is_monthend)
 
 
+def test_backfill_leaves_the_tables_of_single_days(spark, sf001, chain):
+    src, wh, first, last, _ = chain
+    single = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    jobs.bootstrap_until(spark, sf001, single, first, shift(last, -3))
+    days = [shift(last, -2), shift(last, -1), last]
+    for day in days:
+        jobs.daily_run(spark, sf001, single, day, first)
+    tables = [f"dwd/{t}" for t in [*jobs.LOG_TABLES, *jobs.DETAIL_TABLES[:7]]] + [f"dws/{t}" for t in jobs.SUMMARY_TABLES] \
+        + [f"dwt/{t}" for t in jobs.TOPICS] + [f"ads/{t}" for t in jobs.REPORTS]
+    for table in tables:
+        frames = [w.read(table).where(F.col("dt").isin(days)) for w in (wh, single)]
+        assert frames[0].schema == frames[1].schema, table
+        found, expected = (rows_of([r.asDict() for r in df.collect()], frames[1].columns) for df in frames)
+        assert found == expected, table
+
+
+def test_a_stopped_backfill_resumes_with_the_first_missing_stage(spark, sf001, monkeypatch):
+    first = Inputs(spark, sf001).first_day
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "summary_range", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.backfill_days(spark, sf001, wh, first, shift(first, 1), first)
+    monkeypatch.setattr(jobs, "shop_extract_range", lambda *args: pytest.fail("done already"))
+    rows = jobs.backfill_days(spark, sf001, wh, first, shift(first, 1), first).collect()
+    assert {r.dt: r.mn_count for r in rows} == {d: q.active_devices(spark, sf001, d).first().mn_count for d in (first, shift(first, 1))}
+
+
 def test_backfill_covers_all_landed_days_by_default(spark, sf001, monkeypatch):
     monkeypatch.setattr(jobs, "backfill_days", lambda spark, root, wh, first, last, opening: (first, last))
     assert stateful.backfill_days(spark, sf001) == Inputs(spark, sf001).bounds
