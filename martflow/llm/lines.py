@@ -2,19 +2,21 @@
 
 Lines found in too many documents are boilerplate. Their hashes are dealt into shards, and each
 shard gets a minimal perfect hash: it maps its n line hashes to the slots 0 to n - 1 of two
-arrays, a 32-bit fingerprint and a document count. That takes about 9 bytes a line, so the index
+arrays, a 64-bit fingerprint and a document count. That takes about 13 bytes a line, so the index
 fits into a worker's memory and documents look their lines up where they are read; neither texts
 nor lines are shuffled. Lines in fewer documents can never be dropped and need no slot.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,8 +99,8 @@ def build_index(lines: DataFrame) -> DataFrame:
         hashes = part["hash"].to_numpy().view(np.uint64)
         table = PerfectHash.build(hashes)
         slots = table.slots(hashes)
-        prints, counts = np.empty(len(hashes), np.uint32), np.empty(len(hashes), np.uint32)
-        prints[slots] = hashes >> np.uint64(32)
+        prints, counts = np.empty(len(hashes), np.uint64), np.empty(len(hashes), np.uint32)
+        prints[slots] = hashes
         counts[slots] = part["documents"].clip(upper=(1 << 32) - 1)
         return pd.DataFrame([{"shard": shard[0], "sizes": table.sizes, "bits": table.bits.tobytes(),
                               "prints": prints.tobytes(), "counts": counts.tobytes()}])
@@ -113,7 +115,7 @@ class LineIndex:
     def __init__(self, rows: list):
         self.shards = rows[0].shards if rows else 1
         self.tables = [(r.shard, PerfectHash(r.sizes, np.frombuffer(r.bits, np.uint8)),
-                        np.frombuffer(r.prints, np.uint32), np.frombuffer(r.counts, np.uint32)) for r in rows]
+                        np.frombuffer(r.prints, np.uint64), np.frombuffer(r.counts, np.uint32)) for r in rows]
 
     def documents(self, hashes: np.ndarray) -> np.ndarray:
         """The count of each unsigned line hash, 0 if the index lacks it."""
@@ -123,7 +125,7 @@ class LineIndex:
             own = np.flatnonzero((shard == number) & (hashes != 0))
             slots = table.slots(hashes[own])
             own, slots = own[slots >= 0], slots[slots >= 0]
-            same = prints[slots] == (hashes[own] >> np.uint64(32)).astype(np.uint32)
+            same = prints[slots] == hashes[own]
             found[own[same]] = counts[slots[same]]
         return found
 
@@ -132,9 +134,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int) -> DataFrame:
     """``doc`` (the whole row), ``kept_text``, ``n_lines`` and ``n_dropped`` for every row of ``docs``.
 
     Lines whose key at least ``min_documents`` rows hold go from every text; the others stay as they
-    are, joined by newlines. Lines with an empty key always stay. A null text is one empty line. Equal line keys are told by 64-bit hashes,
-    and lines outside the index by their fingerprint, so one line in four billion may be dropped
-    wrongly. ``docs`` is read twice. An empty table gives an empty table.
+    are, joined by newlines. Lines with an empty key always stay. A null text is one empty line. Lines are
+    told apart by 64-bit hashes of their keys. ``docs`` is read twice. An empty table gives an empty table.
     """
     spark = docs.sparkSession
     index = stage(build_index(stage(frequent_lines(docs, min_documents), "lines")), "line-index")
@@ -159,10 +160,16 @@ def drop_shared_lines(docs: DataFrame, min_documents: int) -> DataFrame:
     return done
 
 
-def _drop(table, min_documents: int):
+@functools.lru_cache(maxsize=1)
+def _index(table: Broadcast) -> LineIndex:
+    """The index that all batches of a task share."""
+    return LineIndex(table.value)
+
+
+def _drop(table: Broadcast, min_documents: int):
     @F.arrow_udf("text string, lines long, dropped long")
     def of(texts: pa.Array) -> pa.Array:
-        index = LineIndex(table.value)
+        index = _index(table)
         data = [t.as_buffer().to_pybytes() for t in texts]
         hashes = [line_hashes(text) for text in data]
         lines = np.array([len(h) for h in hashes], np.int64)

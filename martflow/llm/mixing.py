@@ -3,7 +3,8 @@
 A source that is to give more words than it has first takes whole copies of all its documents.
 What is left of its target is a sample without replacement: every document draws a random number
 u, documents are ranked by the odds u / (1 - u) divided by the odds of being included, and the
-first ones that make up the missing words are taken.
+first ones that make up the missing words are taken. Within a source, a document's odds of being
+included grow with its size, as long documents carry more context.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from martflow.llm.storage import stage
 
 #: Mean number of documents in one slice of a source's ranking.
-SLICE = 2000
+SLICE = 1000
+#: The odds of a document are those of its source times its size over the mean, within these bounds.
+LEAST_FAVOUR, MOST_FAVOUR = 0.5, 2.0
 
 
 def word_count(text: Column) -> Column:
@@ -63,8 +66,8 @@ def mix(docs: DataFrame, source: Column, size: Column, identity: Column,
         weights: list[int], share: float, most: float) -> DataFrame:
     """``doc`` (the whole row), ``size``, ``source_size``, ``target`` and ``copies``, for every row of ``docs``.
 
-    Documents come whole, so a source's words miss its target by less than the smallest document
-    left over in the last slice. Draws are hashes of ``identity``: reruns agree, and rows alike in
+    Documents come whole, so a source's words miss its target by a little, which no exchange of one document
+    for another in the last slice would lessen. Draws are hashes of ``identity``: reruns agree, and rows alike in
     it are taken or left together. Null sources form a source of their own; null sizes count 0.
     An empty table gives an empty table. ``docs`` is read more than once.
     """
@@ -85,11 +88,11 @@ def mix(docs: DataFrame, source: Column, size: Column, identity: Column,
             on &= left[name] == right[name]
         return on
 
-    # Inclusion odds are the same throughout a source, so slices of u are slices of the ranking.
-    ranked = rows.join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).withColumns({
-        "slice": F.floor(F.col("draw") * F.col("slices")),
-        "rank": F.try_divide(F.col("draw") / (1 - F.col("draw")), F.try_divide(F.col("chance"), 1 - F.col("chance"))),
-    }).drop("of")
+    favour = F.greatest(F.lit(LEAST_FAVOUR), F.least(F.lit(MOST_FAVOUR), F.try_divide(
+        F.col("size") * F.col("documents"), F.col("source_size"))))
+    ranked = rows.join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).withColumn(
+        "rank", F.try_divide(F.col("draw") / (1 - F.col("draw")), favour * F.try_divide(F.col("chance"), 1 - F.col("chance"))),
+    ).withColumn("slice", F.floor(F.col("rank") / (1 + F.col("rank")) * F.col("slices"))).drop("of")
     slices = ranked.where("chance > 0").groupBy("source", "missing", "slice").agg(F.sum("size").alias("words"))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
     last = stage(slices.withColumn("upto", upto).where("upto - words <= missing and upto > missing").select(
@@ -111,8 +114,8 @@ def mix(docs: DataFrame, source: Column, size: Column, identity: Column,
 def _fill(units: pd.DataFrame) -> pd.DataFrame:
     """Of one slice, the units to take for the open words.
 
-    In order of rank, each unit that still fits is taken. Then the one exchange of a taken unit (or none)
-    for another (or none) that brings the words nearest to the open ones is made.
+    In order of rank, each unit that still fits is taken. Then taken units (or none) are exchanged for others
+    (or none), one pair at a time, as long as that brings the words nearer to the open ones.
     """
     units = units.sort_values(["rank", "draw"])
     words = units["words"].to_numpy()
@@ -121,11 +124,16 @@ def _fill(units: pd.DataFrame) -> pd.DataFrame:
         if size <= left:
             taken[i] = True
             left -= size
-    leave, enter = np.append(np.flatnonzero(taken), -1), np.append(np.flatnonzero(~taken), -1)
     sizes = np.append(words, 0)
-    miss = np.abs(left + sizes[leave][:, None] - sizes[enter][None, :])
-    out, into = np.unravel_index(miss.argmin(), miss.shape)
-    if miss[out, into] < abs(left):
-        taken[leave[out]] = leave[out] < 0
-        taken[enter[into]] = enter[into] >= 0
+    while left:
+        leave, enter = np.append(np.flatnonzero(taken), -1), np.append(np.flatnonzero(~taken), -1)
+        rest = left + sizes[leave][:, None] - sizes[enter][None, :]
+        out, into = np.unravel_index(np.abs(rest).argmin(), rest.shape)
+        if abs(rest[out, into]) >= abs(left):
+            break
+        left = rest[out, into]
+        if leave[out] >= 0:
+            taken[leave[out]] = False
+        if enter[into] >= 0:
+            taken[enter[into]] = True
     return units.loc[taken, ["source", "draw"]]

@@ -15,9 +15,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.llm.features import sample, style, vectors
+from martflow.llm.features import sample_each, style, vectors
 from martflow.llm.storage import stage
 
+#: Documents of each label that a model is fitted on by default.
 TRAINING_ROWS = 20_000
 #: Opponents that each training document meets.
 OPPONENTS = 5
@@ -54,22 +55,28 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(margin + np.log(self.level / (1 - self.level)), -50, 50))))
 
 
-def train(labelled: DataFrame, level: float) -> QualityModel:
+def train(labelled: DataFrame, level: float, rows: int = TRAINING_ROWS) -> QualityModel:
     """A model from ``labelled(doc_id, text, label)``, label 1 for good and 0 for bad; other labels are ignored.
 
-    Without documents of both labels all texts score ``level``.
+    It is fitted on all documents of a label, or about ``rows`` of them if there are more, so a rare label is learned too;
+    the threshold counts either label by its share of all documents. Without documents of both labels all texts score ``level``.
     """
-    rows = sample(labelled.where("label in (0, 1)"), TRAINING_ROWS)
-    points = stage(rows.select("label", vectors(F.col("text"), style).alias("x")), "quality-training")
-    bad = points.agg(F.avg(1 - F.col("label"))).first()[0]
-    if not bad or bad == 1:
+    labelled = labelled.where("label in (0, 1)")
+    sampled = sample_each(labelled, "label", rows)
+    points = stage(sampled.select("label", vectors(F.col("text"), style).alias("x")), "quality-training")
+    total, used = ({r.label: r["count"] for r in table.groupBy("label").count().collect()} for table in (labelled, points))
+    if len(used) < 2:
         return QualityModel(np.zeros(len(style(b""))), 0.0, level)
     fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=100).fit(stage(
         preferences(points).select("label", vector_to_array("features").alias("x")), "preferences").select("label", array_to_vector("x").alias("features")))
     weights = fitted.coefficients.toArray()
-    scores = points.select(F.aggregate(F.zip_with("x", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w),
+    stands_for = {label: round(100 * total[label] / used[label]) for label in used}
+    scores = points.select(F.when(F.col("label") == 0, stands_for[0]).otherwise(stands_for[1]).alias("stands_for"), F.aggregate(F.zip_with("x", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w),
                                        F.lit(0.0), lambda total, x: total + x).alias("score"))
-    return QualityModel(weights, scores.agg(F.percentile("score", F.lit(bad))).first()[0], level)
+    # Half way between the scores on both sides of the place where as many documents are left out as are bad.
+    bad, last = used[0] * stands_for[0], sum(used[label] * stands_for[label] for label in used) - 1
+    around = scores.agg(F.percentile("score", F.array(F.lit((bad - 1) / last), F.lit(bad / last)), F.col("stands_for"))).first()[0]
+    return QualityModel(weights, sum(around) / 2, level)
 
 
 def quality(text: Column, model: QualityModel) -> Column:

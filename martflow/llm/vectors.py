@@ -55,17 +55,17 @@ def tile_links(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[n
         rest = np.linalg.norm(rows[:, steps[0]:], axis=1, keepdims=True)
         return np.hstack([rows[:, :steps[0]], rest]).astype(np.float32)
 
+    rests = [[np.linalg.norm(x[:, step:], axis=1) for x in (left, right)] for step in steps[1:]]
     first, second, found = lead(left), lead(right).T, []
     for start in range(0, len(left), 512):
         a, b = np.nonzero(first[start:start + 512] @ second >= threshold - ROUNDING)
-        found.append((a + start, b))
-    a, b = (np.concatenate(x) for x in zip(*found))
-    for step in steps[1:]:
-        rest = [np.linalg.norm(x[:, step:], axis=1) for x in (left, right)]
-        bound = _products(left[:, :step], right[:, :step], a, b) + rest[0][a] * rest[1][b]
-        a, b = a[bound >= threshold - ROUNDING], b[bound >= threshold - ROUNDING]
-    near = _products(left, right, a, b) >= threshold
-    return a[near], b[near]
+        a += start
+        for step, rest in zip(steps[1:], rests):
+            bound = _products(left[:, :step], right[:, :step], a, b) + rest[0][a] * rest[1][b]
+            a, b = a[bound >= threshold - ROUNDING], b[bound >= threshold - ROUNDING]
+        near = _products(left, right, a, b) >= threshold
+        found.append((a[near], b[near]))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _products(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -93,22 +93,27 @@ def near_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
     """``vectors(id, vector)`` with ``n_links`` and ``component_id`` for links of cosine ``threshold`` or more.
 
     Equal vectors are compared once, and a pair of tiles reports link counts and one link per row
-    to its component, so large groups never become pairs. Unusable vectors (see ``unit``) and those
-    without the commonest number of dimensions have no links. ``component_id`` is the smallest id
+    to its component, so large groups never become pairs. Vectors are compared with those of as many
+    dimensions; unusable ones (see ``unit``) have no links. ``component_id`` is the smallest id
     reachable, the row's own included; repeated ids count as rows of their own. No rows give no rows.
     """
     spark = vectors.sparkSession
     same = F.struct(F.xxhash64("vector").alias("x"), F.xxhash64(F.lit("second"), "vector").alias("y"))
     rows = stage(vectors.select("id", unit(F.col("vector")).alias("unit"), same.alias("same")), "vectors")
-    usual = rows.where("unit is not null").groupBy(F.size("unit").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = rows.where(F.size("unit") == (usual.n if usual else 0))
-    classes = stage(usable.groupBy("same").agg(F.first("unit").alias("unit"), F.count("*").alias("copies")).withColumn(
-        "node", F.monotonically_increasing_id()), "classes")
-    axes = spark.sparkContext.broadcast(rotation(classes))
-    tiles = max(1, -(-classes.count() // TILE_ROWS))
+    classes = stage(rows.where("unit is not null").groupBy("same").agg(F.first("unit").alias("unit"), F.count("*").alias("copies")).withColumns({
+        "node": F.monotonically_increasing_id(), "dimensions": F.size("unit")}), "classes")
+    # One row per number of dimensions: few, however many vectors there are.
+    counts = sorted((r.dimensions, r["count"]) for r in classes.groupBy("dimensions").count().collect())
+    axes = spark.sparkContext.broadcast({n: rotation(classes.where(F.col("dimensions") == n)) for n, count in counts if count > TILE_ROWS})
+    plan, tiles = [], 0
+    for n, count in counts:
+        plan.append((n, tiles, -(-count // TILE_ROWS)))
+        tiles += plan[-1][2]
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        turned, tile = np.stack(part["unit"]) @ axes.value, part["tile"].to_numpy()
+        turned, tile = np.stack(part["unit"]), part["tile"].to_numpy()
+        if turned.shape[1] in axes.value:
+            turned = turned @ axes.value[turned.shape[1]]
         rows_of = [np.flatnonzero(tile == t) for t in (tile.min(), tile.max())]
         a, b = tile_links(turned[rows_of[0]], turned[rows_of[1]], threshold)
         a, b = rows_of[0][a], rows_of[1][b]
@@ -122,9 +127,10 @@ def near_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
         nodes, linked = part["node"].to_numpy(), links > 0
         return pd.DataFrame({"node": nodes, "root": nodes[_roots(len(part), a, b)], "links": links})[linked]
 
-    tile = F.pmod(F.xxhash64("node"), F.lit(tiles)).cast("int")
-    partners = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("other")
-    pairs = classes.select("node", "unit", "copies", tile.alias("tile"), partners)
+    tile = F.col("first") + F.pmod(F.xxhash64("node"), F.col("tiles"))
+    partners = F.explode(F.sequence(F.col("first"), F.col("first") + F.col("tiles") - 1)).alias("other")
+    pairs = classes.join(F.broadcast(spark.createDataFrame(plan, "dimensions int, first long, tiles long")), "dimensions").select(
+        "node", "unit", "copies", tile.alias("tile"), partners)
     found = stage(pairs.groupBy(F.least("tile", "other"), F.greatest("tile", "other")).applyInPandas(
         compare, "node long, root long, links long"), "found")
 

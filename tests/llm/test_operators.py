@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -116,6 +117,46 @@ def test_mix_meets_its_targets(spark):
         assert abs(r.taken - r.target) <= 5 and r.target <= 2 * r.size and r.most <= 2
 
 
+def test_targets_equal_sharing_by_hand(spark):
+    rng = random.Random(12)
+    for _ in range(3):
+        sizes = [(s, rng.randint(0, 1000), 5) for s in "abcde"] + [(None, 70, 5)]
+        weights, total = [(3, 1, 2)[i % 3] for i in range(6)], 1.5 * sum(n for _, n, _ in sizes)
+        expected, capped = {}, set()
+        while len(expected) < len(sizes):
+            spare = total - sum(2 * sizes[i][1] for i in capped)
+            free = [i for i in range(6) if i not in capped]
+            over = [i for i in free if spare * weights[i] / sum(weights[j] for j in free) > 2 * sizes[i][1]]
+            capped |= set(over)
+            if not over:
+                expected = {sizes[i][0]: 2 * sizes[i][1] if i in capped else spare * weights[i] / sum(weights[j] for j in free) for i in range(6)}
+        found = mixing.targets(spark.createDataFrame(sizes, "source string, source_size long, documents long"), [3, 1, 2], 1.5, 2.0)
+        assert {r.source: r.target for r in found.collect()} == pytest.approx(expected)
+
+
+def test_no_exchange_would_fill_the_last_slice_better():
+    rng = np.random.default_rng(8)
+
+    def fill(words, missing):
+        units = pd.DataFrame({"source": "a", "open": float(missing), "rank": range(len(words)), "draw": range(len(words)), "words": words})
+        return set(mixing._fill(units)["draw"])
+
+    assert fill([10, 100], 8) == {0} and fill([10, 100], 4) == set() and fill([5, 5, 5], 15) == {0, 1, 2}
+    for _ in range(100):
+        words, missing = rng.integers(1, 60, 9).tolist(), int(rng.integers(1, 200))
+        taken = fill(words, missing)
+        miss = missing - sum(words[i] for i in taken)
+        leave, enter = [0] + [words[i] for i in taken], [0] + [w for i, w in enumerate(words) if i not in taken]
+        assert abs(miss) == min(abs(miss + out - into) for out in leave for into in enter)
+
+
+def test_longer_documents_are_taken_more_often(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'a', 'b') AS source", "if(id % 4 < 2, 10, 40) AS size")
+    mixed = mixing.mix(docs, F.col("source"), F.col("size"), F.col("doc_id"), [1, 3], 0.5, 2.0)
+    share = {(r.source, r.size): r.share for r in mixed.groupBy("doc.source", "size").agg(F.avg("copies").alias("share")).collect()}
+    assert all(share[source, 40] > 1.3 * share[source, 10] for source in "ab")
+
+
 def test_mix_takes_a_source_without_words(spark):
     rows = [(i, "a" if i % 2 else "b", "three short words") for i in range(200)] + [(300, "empty", ""), (301, "empty", None), (302, None, " ")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
@@ -141,11 +182,21 @@ def test_near_vectors_equal_brute_force(spark):
     assert vectors.near_vectors(spark.createDataFrame([], "id long, vector array<double>"), .9).count() == 0
 
 
+def test_vectors_are_compared_with_those_of_their_own_length(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "TILE_ROWS", 16)
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=size).tolist()) for i, size in enumerate([3] * 60 + [2] * 40 + [5])]
+    found = {r.id: r.n_links for r in vectors.near_vectors(spark.createDataFrame(rows, "id long, vector array<double>"), .9).collect()}
+    unit = [np.array(v) / np.linalg.norm(v) for _, v in rows]
+    assert found == {i: sum(len(a) == len(b) and a @ b >= .9 for b in unit) - 1 for i, a in enumerate(unit)}
+
+
 def test_shared_lines_equal_brute_force(odd_docs):
     found = lines.drop_shared_lines(odd_docs, 10).collect()
     for r in found:
-        kept = [x for x in (r.doc.text or "").split("\n") if x.strip() != "shared line"]
-        assert r.kept_text == "\n".join(kept)
+        whole = (r.doc.text or "").split("\n")
+        kept = [x for x in whole if x.strip() != "shared line"]
+        assert (r.kept_text, r.n_lines, r.n_dropped) == ("\n".join(kept), len(whole), len(whole) - len(kept))
 
 
 def test_line_index_counts_more_than_65535_documents(spark):
@@ -234,3 +285,10 @@ def test_quality_of_held_out_texts(spark, sf01):
     assert found.where("held_out").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.95
     model = ranking.train(spark.createDataFrame([], "doc_id long, text string, label int"), 0.3)
     assert model.score(b"") == pytest.approx(0.3)
+
+
+def test_a_rare_label_is_learned_from_a_large_table(spark):
+    good = spark.range(200_000).selectExpr("id AS doc_id", "concat('the weather of day ', id, ' was mild and dry') AS text", "1 AS label")
+    bad = spark.range(5).selectExpr("-id - 1 AS doc_id", "concat('$$$ !!! ', id, ' ### BUY ###') AS text", "0 AS label")
+    model = ranking.train(good.union(bad), 0.3, rows=2000)
+    assert model.score(b"$$$ !!! 77 ### BUY ###") < 0.3 <= model.score(b"the weather of day 5 was mild and dry")
