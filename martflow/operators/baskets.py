@@ -21,4 +21,4 @@ def bought_together(lines: DataFrame) -> DataFrame:
     return pairs.join(per_sku.select(F.col("sku_id").alias("sku_a"), F.col("orders").alias("a_orders")), "sku_a").join(
         per_sku.select(F.col("sku_id").alias("sku_b"), F.col("orders").alias("b_orders")), "sku_b").select(
         "sku_a", "sku_b", "pair_orders", "a_orders", "b_orders",
-        ((F.col("pair_orders") * every) / (F.col("a_orders") * F.col("b_orders"))).alias("lift"))
+        ((F.col("pair_orders").cast("double") * every) / (F.col("a_orders").cast("double") * F.col("b_orders"))).alias("lift"))

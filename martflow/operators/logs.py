@@ -138,8 +138,17 @@ def _is_event(e: Column) -> Column:
             & F.try_variant_get(e, "$.kv", "variant").isNotNull())
 
 
+def _allow_repeated_keys(lines: DataFrame) -> None:
+    """Let the session's VARIANT parser take objects that repeat a key, as the other JSON functions do; the last value counts.
+
+    Results are lazy and the parser has no such option per call, so the setting stays.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _parsed_envelopes(lines: DataFrame) -> DataFrame:
     """Kept envelopes as (line, server_time, body, v variant of the body, dt); v is NULL if unparseable."""
+    _allow_repeated_keys(lines)
     return envelope_lines(lines).select(
         "line", F.substring("line", 1, 13).alias("server_time"),
         _envelope_body(F.col("line")).alias("body"),
@@ -211,12 +220,17 @@ def log_quality(lines: DataFrame) -> DataFrame:
     holding ``en`` and ``kv`` (the rest are skipped). One pass, partial counts
     per task, one row per day.
     """
+    _allow_repeated_keys(lines)
     line = F.col("line")
     kind = _kind(line)
+
+    def parsed_json(text: Column) -> Column:
+        return F.when(is_one_value(text), F.try_parse_json(text))
+
     parsed = lines.select(
         "dt", kind.alias("kind"),
-        F.when(kind == "launch", F.try_parse_json(strip_control(line))).alias("launch"),
-        F.when(kind == "event", F.try_parse_json(_envelope_body(line))).alias("v"))
+        F.when(kind == "launch", parsed_json(strip_control(line))).alias("launch"),
+        F.when(kind == "event", parsed_json(_envelope_body(line))).alias("v"))
     et = _events_array(F.col("v"))
     counts = parsed.groupBy("dt").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -952,3 +952,15 @@ REFERENCE_SQL.update({
     "dim_sku": DIM_SKU, "dim_coupon": DIM_COUPON, "dim_activity": DIM_ACTIVITY, "activity_daily": ACTIVITY_DAILY,
     "activity_topic": ACTIVITY_TOPIC, "bought_together": BOUGHT_TOGETHER, "app_sessions": APP_SESSIONS,
     "reconcile_day": RECONCILE_DAY})
+
+LIVE_PROVINCE_SALES = """
+SELECT p.dt, o.province_id, any_value(n.name) AS province_name, any_value(r.name) AS region_name,
+       count(*) AS payment_count, sum(p.total_amount)::DECIMAL(38,2) AS payment_amount
+FROM payment_info p
+JOIN (SELECT DISTINCT dt, id, province_id FROM order_info) o ON o.id = p.order_id AND o.dt = p.dt
+LEFT JOIN (SELECT DISTINCT dt, id, name, parent_id FROM base_lookup WHERE kind = 'base_province') n
+       ON n.id = o.province_id AND n.dt = p.dt
+LEFT JOIN (SELECT DISTINCT dt, id, name FROM base_lookup WHERE kind = 'base_region') r ON r.id = n.parent_id AND r.dt = p.dt
+GROUP BY p.dt, o.province_id
+"""
+REFERENCE_SQL["live_province_sales"] = LIVE_PROVINCE_SALES

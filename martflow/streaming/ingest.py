@@ -91,7 +91,8 @@ def start_parse(lines: DataFrame, sink: str, checkpoint: str,
     return started
 
 
-def _drain(queries: list[StreamingQuery]) -> None:
+def drain(queries: list[StreamingQuery]) -> None:
+    """Wait until the queries end; raise the failure of one that failed."""
     for query in queries:
         query.awaitTermination()
         if query.exception() is not None:
@@ -107,7 +108,7 @@ def ingest_log_stream(spark: SparkSession, root: str, restarts: int = 1) -> Data
     wh = new_warehouse(spark, "ingest")
     sink, checkpoint = f"{wh.root}/landed", f"{wh.root}/_checkpoints/landed"
     for _ in range(restarts + 1):
-        _drain([start_ingest(read_lines(spark, stream_path(root, "app_log")), sink, checkpoint)])
+        drain([start_ingest(read_lines(spark, stream_path(root, "app_log")), sink, checkpoint)])
     landed = spark.read.parquet(sink)
     return landed.select("line", "topic", F.col("dt").cast("date").alias("dt"))
 
@@ -117,7 +118,7 @@ def stream_log_tables(spark: SparkSession, root: str, restarts: int = 1) -> Data
     wh = new_warehouse(spark, "stream-parse")
     sink, checkpoint = f"{wh.root}/parsed", f"{wh.root}/_checkpoints/parsed"
     for _ in range(restarts + 1):
-        _drain(start_parse(read_lines(spark, stream_path(root, "app_log")), sink, checkpoint))
+        drain(start_parse(read_lines(spark, stream_path(root, "app_log")), sink, checkpoint))
     launches = spark.read.parquet(f"{sink}/launches").select(
         F.lit("launch").alias("kind"), "mid_id", "user_id", "app_time",
         F.lit(None).cast("string").alias("event_name"),

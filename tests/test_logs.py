@@ -148,3 +148,20 @@ def test_payloads_keep_their_json_text_and_broken_envelopes_give_no_events(spark
     lines = [f"1748736000000|{body}", f"1748736000000|{body} trailing}}"]
     rows = logs.explode_events(spark.createDataFrame([(x, dt.date(2025, 6, 1)) for x in lines], "line string, dt date"))
     assert [r.event_json for r in rows.collect()] == ['"text"', "null", '{"b":1}']
+
+
+def test_repeated_keys_keep_fields_and_events(spark):
+    body = '{"cm": {"mid": "m1", "mid": "m2", "uid": "8"}, "ap": "app", "et": [{"ett": "1", "en": "display", "kv": {"a": "1", "a": "2"}}]}'
+    lines = spark.createDataFrame([(f"{TS}|{body}", D)], "line string, dt date")
+    row = logs.parse_envelopes(lines).first()
+    assert (row.mid_id, row.user_id, row.et_count) == ("m2", "8", 1)
+    assert [(e.event_name, e.mid_id) for e in logs.explode_events(lines).collect()] == [("display", "m2")]
+
+
+def test_quality_counts_agree_with_the_parsers_on_trailing_text(spark):
+    good = envelope([{"en": "display", "kv": {}}])
+    rows = [launch(), launch() + " {}", "{start}", good, good + " {}"]
+    lines = spark.createDataFrame([(line, D) for line in rows], "line string, dt date")
+    quality = logs.log_quality(lines).first()
+    blank = logs.parse_launches(lines).where("mid_id IS NULL").count()
+    assert (quality.bad_launch_json, quality.events) == (blank, logs.explode_events(lines).count()) == (2, 1)
