@@ -12,6 +12,7 @@ import functools
 from array import array
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Characters of a text that are split at once.
 SEGMENT = 1 << 18
 #: Characters of all words that a Python worker remembers; beyond that it forgets those not seen lately.
-REMEMBERED = 8 << 20
+REMEMBERED = 16 << 20
 
 
 class ByteEncoder:
@@ -61,17 +62,33 @@ class ByteEncoder:
         yield text[start:]
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        for text in texts:
-            yield b"".join(map(self._encode, self.segments(text)))
+        """The ids of each text as little-endian unsigned 32-bit integers.
 
-    def _encode(self, segment: str) -> bytes:
+        Texts are taken in groups of about one segment, so that the new words of many short ones are found at once.
+        """
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= SEGMENT:
+                yield from self._encode(group)
+                group, size = [], 0
+        yield from self._encode(group)
+
+    def _encode(self, group: list[str]) -> Iterator[bytes]:
+        if len(group) > 1 and sum(map(len, group)) <= 2 * SEGMENT:
+            split = list(map(self.split, group))
+            self.learn(chain.from_iterable(split))
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words))
+        else:
+            for text in group:
+                yield b"".join(map(self._segment, self.segments(text)))
+
+    def _segment(self, segment: str) -> bytes:
         words = self.split(segment)
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self.learn(words)
-            return b"".join(map(self.known.__getitem__, words))
+        self.learn(words)
+        return b"".join(map(self.known.__getitem__, words))
 
     def learn(self, words: Iterable[str]) -> None:
         """Remembers the ids of new words; when there are too many, only those of late stay."""
