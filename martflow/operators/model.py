@@ -240,6 +240,12 @@ def fold_orders(old: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.select("id", *cols, part.alias("part_date"))
 
 
+def displaced_orders(merged: DataFrame, changes: DataFrame) -> DataFrame:
+    """Orders that do not lie in the partition of their own row's creation time, with the partition that holds them."""
+    home = changes.select("id", F.to_date("order_create_time").alias("home")).distinct()
+    return merged.join(home, "id").where(~F.col("part_date").eqNullSafe(F.col("home"))).select("id", "part_date").distinct()
+
+
 # ---------------------------------------------------------------- dimensions
 
 

@@ -21,7 +21,7 @@ import datetime as _dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.dates import shift, week_start
@@ -191,10 +191,45 @@ def store_user_history(wh: Warehouse, day: _dt.date) -> None:
             wh.write_day(model.user_history(_raw(wh, "user_info"), later), "dwd/user_history", later)
 
 
-def _extends(wh: Warehouse, stage: str, day: _dt.date) -> bool:
-    """Whether D can be folded into an accumulating fact: D-1 is the last day it holds."""
-    done = wh.done_days(stage)
-    return bool(done) and done[-1] == shift(day, -1)
+def _kept_rows(wh: Warehouse, fact: str) -> str:
+    return wh.path(f"_previous/{fact}")
+
+
+def _keep_for_retry(wh: Warehouse, fact: str, day: _dt.date | None, old: DataFrame, dates: list[_dt.date]) -> None:
+    """Keep the rows ``old`` that the partitions ``dates`` hold before D changes them; without a day, keep nothing.
+
+    Rows without an id name the partitions, so that empty ones are known too, and one without a partition names D.
+    """
+    named = wh.spark.createDataFrame([(d,) for d in [None, *dates]], "part_date date")
+    (old.unionByName(named, allowMissingColumns=True).withColumn("changed_on", F.lit(day).cast("date"))
+     .write.mode("overwrite").parquet(_kept_rows(wh, fact)))
+
+
+def _undo(wh: Warehouse, fact: str, day: _dt.date) -> bool:
+    """Put back what the partitions that D changed held before; False if another day changed the fact last."""
+    if not wh.exists(f"{_kept_rows(wh, fact)}/_SUCCESS"):
+        return False
+    kept = wh.spark.read.parquet(_kept_rows(wh, fact)).where(F.col("changed_on") == F.lit(day)).drop("changed_on")
+    held = {r.part_date: r.rows for r in kept.groupBy("part_date").agg(F.count("id").alias("rows")).collect()}
+    if not held:
+        return False
+    wh.write_days(kept.where("id IS NOT NULL"), f"dwd/{fact}", column="part_date")
+    for date, rows in held.items():
+        if date and not rows:
+            wh.write_day(kept.where(F.lit(False)), f"dwd/{fact}", date, column="part_date")
+    return True
+
+
+def _extends(wh: Warehouse, fact: str, day: _dt.date) -> bool:
+    """Whether D can be folded into an accumulating fact, which then holds its state as of D-1.
+
+    That is so if D-1 is the last day it holds, or D is and its changes can be undone. A write of D that stopped
+    half-way is undone as well.
+    """
+    done = wh.done_days(fact)
+    if not done or done[-1] not in (shift(day, -1), day):
+        return False
+    return _undo(wh, fact, day) or done[-1] != day
 
 
 def _rebuild_until(wh: Warehouse, stage: str, day: _dt.date) -> _dt.date:
@@ -202,50 +237,61 @@ def _rebuild_until(wh: Warehouse, stage: str, day: _dt.date) -> _dt.date:
     return max([day, *wh.done_days(stage)[-1:]])
 
 
-def _touched_dates(df: DataFrame, column: str) -> list[_dt.date]:
-    """Distinct partition dates named by one day's changes: at most one per calendar day."""
-    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+def _dates(df: DataFrame, *columns: Column | str) -> list[_dt.date]:
+    """Distinct partition dates named by one day's changes: at most one per calendar day and column."""
+    named = df.select(F.explode(F.array(*columns)).alias("d")).where("d IS NOT NULL").distinct()
+    return sorted(r.d for r in named.collect())
 
 
 def merge_coupon_use_step(wh: Warehouse, day: _dt.date) -> None:
-    table = "dwd/merge_coupon_use"
+    """Bring the coupon-claim fact to its state as of D, reading and rewriting only the partitions D's claims name."""
+    fact, table = "merge_coupon_use", "dwd/merge_coupon_use"
     changes = wh.read_days("raw/coupon_use", day, day)
-    if not _extends(wh, "merge_coupon_use", day):
-        merged = model.merge_coupon_use(_raw(wh, "coupon_use"),
-                                        _rebuild_until(wh, "merge_coupon_use", day))
-        wh.replace(wh.stage(merged, "merge_coupon_use", day), table, column="part_date")
-    elif touched := _touched_dates(changes.select(F.to_date("get_time").alias("d")), "d"):
+    if not _extends(wh, fact, day):
+        merged = wh.stage(model.merge_coupon_use(_raw(wh, "coupon_use"), _rebuild_until(wh, fact, day)), fact, day)
+        _keep_for_retry(wh, fact, None, merged.where(F.lit(False)), [])
+        wh.replace(merged, table, column="part_date")
+    else:
+        touched = _dates(changes, F.to_date("get_time"))
         layout = model.merge_coupon_use(_raw(wh, "coupon_use"), day).schema
         old = wh.read_dates(table, touched, column="part_date", schema=layout)
-        merged = model.fold_coupon_use(old.drop("part_date"), changes)
-        wh.write_days(wh.stage(merged, "merge_coupon_use", day), table, column="part_date")
-    wh.mark_done("merge_coupon_use", day)
+        merged = wh.stage(model.fold_coupon_use(old.drop("part_date"), changes), fact, day)
+        _keep_for_retry(wh, fact, day, old, touched)
+        wh.write_days(merged, table, column="part_date")
+    wh.mark_done(fact, day)
 
 
 def merge_orders_step(wh: Warehouse, day: _dt.date) -> None:
-    table = "dwd/merge_orders"
-    whole = model.merge_orders(_raw(wh, "order_info"), _raw(wh, "order_status_log"),
-                               _rebuild_until(wh, "merge_orders", day))
-    if not _extends(wh, "merge_orders", day):
-        wh.replace(wh.stage(whole, "merge_orders", day), table, column="part_date")
+    """Bring the order fact to its state as of D, reading and rewriting only the partitions D's orders lie in.
+
+    An order lies in the partition of its row's creation time, which never changes, unless its creation status was
+    logged on another date. The few orders of that kind are listed with their partition in ``dwd/displaced_orders``,
+    one part for each day that changed them, so no other partition has to be searched for them.
+    """
+    fact, table, displaced = "merge_orders", "dwd/merge_orders", "dwd/displaced_orders"
+    if not wh.exists(wh.path(displaced)) or not _extends(wh, fact, day):
+        until = _rebuild_until(wh, fact, day)
+        orders, log = (_raw(wh, t).where(F.col("dt") <= F.lit(until)) for t in ("order_info", "order_status_log"))
+        merged = wh.stage(model.merge_orders(orders, log, until), fact, day)
+        _keep_for_retry(wh, fact, None, merged.where(F.lit(False)), [])
+        wh.replace(merged, table, column="part_date")
+        wh.write_day(model.displaced_orders(merged, model.order_changes(orders, log)), displaced, until)
     else:
-        changes = model.order_changes(wh.read_days("raw/order_info", day, day),
-                                      wh.read_days("raw/order_status_log", day, day))
-        part = F.to_date(F.coalesce(F.col("create_time"), F.col("order_create_time")))
-        touched = _touched_dates(changes.select(part.alias("d")), "d")
-        if touched:
-            # An order whose creation time changed may still lie in an older partition.
-            stored = wh.read(table, schema=whole.schema, column="part_date").select("id", "part_date")
-            held = _touched_dates(stored.join(changes.select("id"), "id", "left_semi"), "part_date")
-            dates = sorted({*touched, *held})
-            old = wh.read_dates(table, dates, column="part_date", schema=whole.schema)
-            merged = wh.stage(model.fold_orders(old, changes), "merge_orders", day)
-            wh.write_days(merged, table, column="part_date")
-            left = set(_touched_dates(merged, "part_date"))
-            for date in held:
-                if date not in left:
-                    wh.write_day(merged.where(F.lit(False)), table, date, column="part_date")
-    wh.mark_done("merge_orders", day)
+        changes = wh.stage(model.order_changes(wh.read_days("raw/order_info", day, day),
+                                               wh.read_days("raw/order_status_log", day, day)), "order_changes", day)
+        listed = wh.read(displaced).join(changes.select("id"), "id", "left_semi")
+        touched = sorted({*_dates(changes, F.to_date("create_time"), F.to_date("order_create_time")),
+                          *_dates(listed, "part_date")})
+        layout = model.merge_orders(_raw(wh, "order_info"), _raw(wh, "order_status_log"), day).schema
+        old = wh.read_dates(table, touched, column="part_date", schema=layout)
+        merged = wh.stage(model.fold_orders(old, changes), fact, day)
+        _keep_for_retry(wh, fact, day, old, touched)
+        wh.write_day(model.displaced_orders(merged, changes), displaced, day)
+        emptied = {*_dates(old, "part_date")} - {*_dates(merged, "part_date")}
+        wh.write_days(merged, table, column="part_date")
+        for date in emptied:
+            wh.write_day(merged.where(F.lit(False)), table, date, column="part_date")
+    wh.mark_done(fact, day)
 
 
 def _facts(wh: Warehouse, first: _dt.date, last: _dt.date) -> dict[str, DataFrame]:

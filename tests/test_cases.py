@@ -6,6 +6,7 @@ Every row below is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 import tempfile
 from decimal import Decimal
 
@@ -221,6 +222,47 @@ def test_order_that_moves_to_another_partition_is_stored_once(spark):
     assert [r.part_date for r in wh.read("dwd/merge_orders", column="part_date").collect()] == [D]
 
 
+def order_rows(spark, *rows):
+    """Orders given as (id, creation time, status, extract day)."""
+    return table(spark, "order_info", [(i, Decimal(5), status, 7, "t", made, None, 3, Decimal(0), Decimal(5), Decimal(0), dt)
+                                       for i, made, status, dt in rows])
+
+
+def test_merged_orders_open_only_the_partitions_of_changed_orders(spark):
+    """Order 3 was logged as created on the day after its row's creation time, and lies in that day's partition."""
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    old, eve, before = days(-9), days(-1), days(-2)
+    late = ts(before, 23)
+    wh.write_days(order_rows(spark, (1, ts(old), "1001", old), (2, ts(eve), "1001", eve), (3, late, "1001", eve),
+                             (2, ts(eve), "1002", D), (3, late, "1002", D)), "raw/order_info")
+    log = [(1, 1, "1001", ts(old), old), (2, 2, "1001", ts(eve), eve), (3, 3, "1001", ts(eve, 0), eve),
+           (4, 2, "1002", ts(D, 9), D), (5, 3, "1002", ts(D, 9), D)]
+    wh.write_days(table(spark, "order_status_log", log), "raw/order_status_log")
+    jobs.merge_orders_step(wh, eve)
+    untouched = pathlib.Path(wh.path("dwd/merge_orders"), f"part_date={old}")
+    whole = {f: f.read_bytes() for f in untouched.glob("*.parquet")}
+    for f in untouched.iterdir():  # unreadable from now on
+        f.write_bytes(b"damaged") if f in whole else f.unlink()
+    jobs.merge_orders_step(wh, D)
+    wh.write_day(table(spark, "order_status_log", log[4:]), "raw/order_status_log", D)
+    jobs.merge_orders_step(wh, D)  # a retry after the log of D was corrected: order 2 has no status rows any more
+    for f, content in whole.items():
+        f.write_bytes(content)
+    got = {r.id: (r.order_status, r.part_date) for r in wh.read("dwd/merge_orders", column="part_date").collect()}
+    assert got == {1: ("1001", old), 2: ("1001", eve), 3: ("1002", eve)}
+
+
+def test_retry_of_a_day_clears_partitions_that_it_had_filled(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.write_days(claims(spark, (1, "1401", days(-1), days(-1)), (2, "1401", D, D)), "raw/coupon_use")
+    jobs.merge_coupon_use_step(wh, days(-1))
+    jobs.merge_coupon_use_step(wh, D)
+    wh.write_day(claims(spark, (1, "1402", days(-1), D)), "raw/coupon_use", D)
+    jobs.merge_coupon_use_step(wh, D)
+    rows = wh.read("dwd/merge_coupon_use", column="part_date").collect()
+    assert [(r.id, r.coupon_status) for r in rows] == [(1, "1402")]
+
+
 def test_line_of_an_order_paid_twice_counts_once(spark):
     lines = table(spark, "order_detail", [(1, 1, 7, 3, "s", Decimal(5), 2, ts(D), D)])
     orders = table(spark, "order_info", [(1, Decimal(5), "1002", 7, "t", ts(D), None, 3, Decimal(0), Decimal(5), Decimal(0), D)])
