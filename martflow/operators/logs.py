@@ -177,6 +177,11 @@ def explode_events(lines: DataFrame) -> DataFrame:
     keys in their original order. The VARIANT parse tells objects from other
     elements; a second, string-typed parse of ``et`` supplies the raw text.
     """
+    return timed_events(lines).drop("event_time")
+
+
+def timed_events(lines: DataFrame) -> DataFrame:
+    """The rows of ``explode_events`` with ``event_time``, the text of each event's own client time ``ett``."""
     env = _parsed_envelopes(lines).select(
         *_common_from_variant(),
         "server_time",
@@ -187,13 +192,13 @@ def explode_events(lines: DataFrame) -> DataFrame:
     pairs = F.arrays_zip(F.col("et").alias("e"), F.col("et_text").alias("t"))
     events = env.select(*COMMON_COLUMNS, "server_time", "dt", F.explode(pairs).alias("p"))
     events = events.where(_is_event(F.col("p.e"))).select(
-        *COMMON_COLUMNS, F.from_json(F.col("p.t"), "en string, kv string").alias("ev"),
+        *COMMON_COLUMNS, F.from_json(F.col("p.t"), "ett string, en string, kv string").alias("ev"),
         F.try_variant_get(F.col("p.e"), "$.kv", "variant").alias("kv"), "server_time", "dt")
     # The string-typed parse drops a text's quotes and turns null into NULL.
     bare = F.schema_of_variant("kv").isin("STRING", "VOID")
     payload = F.when(bare, F.to_json("kv")).otherwise(F.col("ev.kv"))
     return events.select(*COMMON_COLUMNS, F.col("ev.en").alias("event_name"),
-                         payload.alias("event_json"), "server_time", "dt")
+                         payload.alias("event_json"), "server_time", "dt", F.col("ev.ett").alias("event_time"))
 
 
 def log_records(lines: DataFrame) -> DataFrame:

@@ -964,3 +964,30 @@ LEFT JOIN (SELECT DISTINCT dt, id, name FROM base_lookup WHERE kind = 'base_regi
 GROUP BY p.dt, o.province_id
 """
 REFERENCE_SQL["live_province_sales"] = LIVE_PROVINCE_SALES
+
+CART_PRICE_AT_ORDER = """
+SELECT l.*, c.id AS cart_id, c.t AS cart_time, c.cart_price, c.sku_num AS cart_num, l.order_price - c.cart_price AS price_change
+FROM (SELECT DISTINCT id, order_id, user_id, sku_id, order_price, create_time FROM order_detail) l
+LEFT JOIN (SELECT *, coalesce(operate_time, create_time) AS t FROM cart_info) c
+       ON c.user_id = l.user_id AND c.sku_id = l.sku_id AND c.t <= l.create_time
+QUALIFY row_number() OVER (PARTITION BY l.id ORDER BY c.t DESC NULLS LAST, c.id DESC, c.dt DESC) = 1
+"""
+
+ORDERED_FUNNEL = _q(LINE_KINDS, ENVELOPES, """steps AS (
+    SELECT DISTINCT mid_id, ett::BIGINT AS t,
+      CASE en WHEN 'display' THEN CASE kv->>'$.action' WHEN '1' THEN 1 WHEN '2' THEN 2 END
+              WHEN 'newsdetail' THEN 3 WHEN 'favorites' THEN 4 END AS step,
+      CASE en WHEN 'favorites' THEN kv->>'$.course_id' ELSE kv->>'$.goodsid' END AS product_id
+    FROM (SELECT mid_id, e->>'$.en' AS en, e->>'$.ett' AS ett,
+            CASE WHEN json_type(e, '$.kv') = 'VARCHAR' THEN json(e->>'$.kv') ELSE json_extract(e, '$.kv') END AS kv
+          FROM (SELECT mid_id, unnest(et) AS e FROM envelopes) WHERE json_type(e) = 'OBJECT')
+    WHERE mid_id <> '' AND regexp_full_match(ett, '[0-9]{13}'))""", body="""
+    SELECT a.product_id, count(DISTINCT a.mid_id) AS shown, count(DISTINCT b.mid_id) AS clicked,
+      count(DISTINCT c.mid_id) AS viewed, count(DISTINCT d.mid_id) AS favoured
+    FROM steps a
+    LEFT JOIN steps b ON b.step = 2 AND b.mid_id = a.mid_id AND b.product_id = a.product_id AND b.t > a.t
+    LEFT JOIN steps c ON c.step = 3 AND c.mid_id = b.mid_id AND c.product_id = b.product_id AND c.t > b.t
+    LEFT JOIN steps d ON d.step = 4 AND d.mid_id = c.mid_id AND d.product_id = c.product_id AND d.t > c.t
+    WHERE a.step = 1 AND a.product_id <> '' GROUP BY 1""")
+
+REFERENCE_SQL.update({"cart_price_at_order": CART_PRICE_AT_ORDER, "ordered_funnel": ORDERED_FUNNEL})

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import pytest
 
-from martflow.plans import catalog, queries, ranges, reconcile, stateful
+from martflow.plans import analyses, catalog, queries, ranges, reconcile, stateful
 from martflow.plans.reference_sql import REFERENCE_SQL
 from oracle import compare, duck
 
-QUICK = sorted(n for n in REFERENCE_SQL if any(hasattr(m, n) for m in (queries, ranges, catalog, reconcile)))
+QUICK = sorted(n for n in REFERENCE_SQL if any(hasattr(m, n) for m in (queries, ranges, catalog, reconcile, analyses)))
 STATEFUL = ["shop_extract_day", "log_detail_day", "topic_bootstrap", "daily_run"]
 
 
 def resolve(name: str):
-    for module in (queries, ranges, catalog, reconcile, stateful):
+    for module in (queries, ranges, catalog, reconcile, analyses, stateful):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
