@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,8 +106,13 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
 
 
-def pseudonymous_texts(spark: SparkSession, root: str, key: str = "corpus") -> DataFrame:
-    """Per document, its text with personal data replaced by pseudonyms, and how many were; ``key`` is to be kept secret."""
+def pseudonymous_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its text with personal data replaced by pseudonyms, and how many were.
+
+    The session setting ``spark.martflow.pseudonyms.key`` holds the secret key. Without it every call draws a new one,
+    so pseudonyms are linked within the result but not with those of other calls.
+    """
+    key = spark.conf.get("spark.martflow.pseudonyms.key", None) or secrets.token_hex(32)
     docs = _documents(spark, root).select("doc_id", "text")
     return pseudonyms.pseudonymise(docs, key).select("doc.doc_id", F.col("safe_text").alias("text"), "n_replaced")
 

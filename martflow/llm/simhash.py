@@ -96,10 +96,13 @@ def near_duplicates(prints: DataFrame, max_bits: int) -> DataFrame:
     prints = stage(prints.select("id", "fingerprint"), "fingerprints")
     links = close_pairs(prints.select(F.col("fingerprint").alias("bits")).distinct(), max_bits)
     reached = components(links).withColumnRenamed("node", "fingerprint")
-    grouped = prints.join(reached, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    smallest = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
-    return grouped.join(smallest, "component").select("id", "fingerprint", "component_id")
+    # Ids meet once per fingerprint first, so that a group of copies is no hot key among the components.
+    component = F.coalesce("component", "fingerprint").alias("component")
+    first = prints.groupBy("fingerprint").agg(F.min("id").alias("first")).join(reached, "fingerprint", "left").select(
+        "fingerprint", "first", component)
+    smallest = first.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = stage(first.join(smallest, "component").select("fingerprint", "component_id"), "groups")
+    return prints.join(named, "fingerprint").select("id", "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:

@@ -12,6 +12,7 @@ import itertools
 
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,26 +76,60 @@ class TokenTree:
         return text[:at] + inserted + text[at + removed:]
 
 
+COUNTS = ("before", "after", "n_chars", "encoded_chars")
+TREE_TYPE = pa.struct([("lengths", pa.list_(pa.int32())), ("sums", pa.list_(pa.int64()))])
+TREE = "struct<lengths: array<int>, sums: array<long>>"
+
+
+def _stored_tree(tree: dict | None, text: str, encoder: WordEncoder) -> TokenTree:
+    """The stored tree of a text, or a new one if there is none or it belongs to another text."""
+    if tree and sum(tree["lengths"]) == len(text):
+        return TokenTree(tree["lengths"], tree["sums"])
+    return TokenTree.build(text, encoder)
+
+
+def token_trees(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``docs(text)`` with its column ``tree``, to be stored with the texts: leaf lengths in characters, and token sums.
+
+    ``tree.sums[1]`` is the number of tokens. Null texts count as empty. A column of that name is replaced.
+    """
+    tokenizer_json = _tokenizer(docs, tokenizer_path)
+
+    @F.arrow_udf(TREE)
+    def built(texts: pa.Array) -> pa.Array:
+        encoder = word_encoder(tokenizer_json.value)
+        trees = (TokenTree.build(text.as_py() or "", encoder) for text in texts)
+        return pa.array([{"lengths": tree.lengths, "sums": tree.sums} for tree in trees], TREE_TYPE)
+
+    return docs.withColumn("tree", built("text"))
+
+
 def recount(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc`` (the whole row) and ``counted`` for ``docs(text, edits)``.
+    """``doc`` (the whole row) and ``counted`` for ``docs(text, tree, edits)``, where ``tree`` comes from ``token_trees`` or from here.
 
     ``edits`` is an array of ``at, removed, inserted``, applied in order to the text as it then is. ``counted``
-    holds ``before`` and ``after`` (tokens), ``n_chars`` of the final text and ``encoded_chars``, what the edits encoded again.
-    Null texts count as empty, null arrays as no edits, null insertions as deletions.
+    holds ``before`` and ``after`` (tokens), ``n_chars`` of the final text, ``encoded_chars``, what the edits encoded again,
+    and the new ``text`` and ``tree``, from which later edits go on. Null texts count as empty, null arrays as no edits, null
+    insertions as deletions. A tree that is null or whose length differs from its text's is built anew.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        tokenizer_json = docs.sparkSession.sparkContext.broadcast(file.read())
+    tokenizer_json = _tokenizer(docs, tokenizer_path)
 
-    @F.arrow_udf("before long, after long, n_chars long, encoded_chars long")
-    def counted(texts: pa.Array, edits: pa.Array) -> pa.Array:
+    @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS) + f", text string, tree {TREE}")
+    def counted(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> pa.Array:
         encoder, rows = word_encoder(tokenizer_json.value), []
-        for text, changes in zip(texts, edits):
+        for text, stored, changes in zip(texts, trees, edits):
             text = text.as_py() or ""
-            tree = TokenTree.build(text, encoder)
+            tree = _stored_tree(stored.as_py(), text, encoder)
             before, tree.encoded = tree.sums[1], 0
             for change in changes.as_py() or []:
                 text = tree.edit(text, change["at"] or 0, change["removed"] or 0, change["inserted"] or "", encoder)
-            rows.append({"before": before, "after": tree.sums[1], "n_chars": len(text), "encoded_chars": tree.encoded})
-        return pa.array(rows, pa.struct([(name, pa.int64()) for name in ("before", "after", "n_chars", "encoded_chars")]))
+            rows.append({"before": before, "after": tree.sums[1], "n_chars": len(text), "encoded_chars": tree.encoded,
+                         "text": text, "tree": {"lengths": tree.lengths, "sums": tree.sums}})
+        return pa.array(rows, pa.struct([*((name, pa.int64()) for name in COUNTS), ("text", pa.string()), ("tree", TREE_TYPE)]))
+
+    return docs.select(F.struct("*").alias("doc"), counted("text", "tree", "edits").alias("counted"))
+
 
-    return docs.select(F.struct("*").alias("doc"), counted("text", "edits").alias("counted"))
+def _tokenizer(docs: DataFrame, path: str) -> Broadcast[str]:
+    with open(path, encoding="utf-8") as file:
+        return docs.sparkSession.sparkContext.broadcast(file.read())
