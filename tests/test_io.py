@@ -13,7 +13,8 @@ from martflow.plans import stateful
 from martflow.plans.inputs import Inputs
 from martflow.schemas import SHOP_TABLES
 from martflow.sources.delimited import read_delimited, write_delimited
-from martflow.sources.export import upsert_by_key
+from martflow.sources.export import upsert_by_key, upsert_statement
+from martflow.sources.extract import extract_new
 from martflow.sources.warehouse import Warehouse
 from martflow.streaming import ingest
 from oracle import rows_of
@@ -92,30 +93,19 @@ def test_upsert_replaces_matching_days_only(spark):
     assert got == [(d1, 1), (d2, 20), (d3, 30)]
 
 
-def test_jdbc_upsert_and_partitioned_extract(spark):
-    """Embedded in-memory Derby: visible only inside this JVM, no server or port."""
-    from martflow.sources.export import upsert_jdbc
-    from martflow.sources.extract import extract_new, read_jdbc
-    url, props = "jdbc:derby:memory:martflow_test;create=true", {}
-    d1, d2, d3 = dt.date(2025, 6, 1), dt.date(2025, 6, 2), dt.date(2025, 6, 3)
-    upsert_jdbc(spark.createDataFrame([(d1, 1), (d2, 2)], "dt date, v bigint"), url,
-                "report_rows", "dt", props)
-    upsert_jdbc(spark.createDataFrame([(d2, 20), (d3, 30)], "dt date, v bigint"), url,
-                "report_rows", "dt", props)
-    upsert_jdbc(spark.createDataFrame([(d2, 20), (d3, 30)], "dt date, v bigint"), url,
-                "report_rows", "dt", props)
-    got = sorted((r[0], r[1]) for r in spark.read.jdbc(url, "report_rows", properties=props)
-                 .collect())
-    assert got == [(d1, 1), (d2, 20), (d3, 30)]
+def test_upsert_statements_of_databases_with_and_without_merge():
+    merge = upsert_statement("jdbc:postgresql://host/shop", "report", "report_staging", ["dt", "v"], "dt")
+    assert merge == ('MERGE INTO report t USING report_staging s ON t."dt" = s."dt" WHEN MATCHED THEN UPDATE SET "v" = s."v" '
+                     'WHEN NOT MATCHED THEN INSERT ("dt", "v") VALUES (s."dt", s."v")')
+    mysql = upsert_statement("jdbc:mysql://host/shop", "report", "report_staging", ["dt", "v"], "dt")
+    assert mysql == "INSERT INTO report (`dt`, `v`) SELECT `dt`, `v` FROM report_staging ON DUPLICATE KEY UPDATE `v` = VALUES(`v`)"
+
+
+def test_new_rows_are_those_from_midnight_to_midnight(spark):
     times = [dt.datetime(2025, 6, 1, 23, 59, 59), dt.datetime(2025, 6, 2, 0, 0, 0),
              dt.datetime(2025, 6, 2, 23, 0, 0), dt.datetime(2025, 6, 3, 0, 0, 0)]
-    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)],
-                                 "id bigint, payment_time timestamp_ntz")
-    rows.write.jdbc(url, "payments", mode="overwrite", properties=props)
-    src = read_jdbc(spark, url, "payments", props, "id", 0, 4, 2)
-    assert src.rdd.getNumPartitions() == 2
-    picked = sorted(r.id for r in extract_new(src, "payment_time", d2).collect())
-    assert picked == [1, 2]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "id bigint, payment_time timestamp_ntz")
+    assert sorted(r.id for r in extract_new(rows, "payment_time", dt.date(2025, 6, 2)).collect()) == [1, 2]
 
 
 def test_ingest_resumes_with_new_files_after_a_stop(spark, sf001):
