@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
@@ -25,6 +26,13 @@ from martflow.llm.lines import PerfectHash
 
 #: Contractions, letters, digits or other signs with at most one space before them, and white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The letters, numbers and white space below U+0250, as ranges for a character class.
+LETTERS, NUMBERS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
+#: ``WORDS`` for texts of Latin letters and common punctuation, which the faster standard library can split.
+LATIN_WORDS = (rf" ?[{LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[{NUMBERS}]+| ?[^{SPACES}{LETTERS}{NUMBERS}]+"
+               rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+#: Characters that ``LATIN_WORDS`` cannot tell apart.
+NOT_LATIN = "[^\x00-ɏ\u2010-\u2027\u2030-\u205e]"
 #: Characters of a text that are split at once.
 SEGMENT = 1 << 18
 #: Characters of all words that a Python worker remembers; beyond that it forgets those not seen lately.
@@ -43,7 +51,9 @@ class ByteEncoder:
         self.slots = [b""] * len(hashes)
         for slot, token in zip(self.table.slots(hashes), self.ranks):
             self.slots[slot] = token
-        self.split = regex.compile(WORDS).findall
+        self.pairs = {(*token,): rank for token, rank in self.ranks.items() if len(token) == 2}
+        self.latin, self.any_script = re.compile(LATIN_WORDS).findall, regex.compile(WORDS).findall
+        self.not_latin = re.compile(NOT_LATIN).search
         self.gap = regex.compile(r"(?<=\S)\s").search
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -53,6 +63,9 @@ class ByteEncoder:
     def _hashes(tokens: list[bytes]) -> np.ndarray:
         return np.array([xxhash.xxh3_64_intdigest(token) for token in tokens], np.uint64)
 
+    def split(self, text: str) -> list[str]:
+        return (self.any_script if self.not_latin(text) else self.latin)(text)
+
     def segments(self, text: str) -> Iterator[str]:
         """Parts of a text, cut only between a word and white space: no match of the pattern spans such a place."""
         start = 0
@@ -94,7 +107,7 @@ class ByteEncoder:
         """Remembers the ids of new words; when there are too many, only those of late stay."""
         if self.remembered > REMEMBERED // 2:
             self.older, self.known, self.remembered = self.known, {}, 0
-        missing = [word for word in set(words) if word not in self.known]
+        missing = set(words).difference(self.known)
         self.remembered += sum(map(len, missing))
         self.known.update((word, self.older[word]) for word in missing if word in self.older)
         if new := [word for word in missing if word not in self.older]:
@@ -112,7 +125,7 @@ class ByteEncoder:
         """
         rank, size = self.ranks.get, len(word)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        joined = [rank(word[i:i + 2]) for i in range(size - 1)] + [None]
+        joined = [*map(self.pairs.get, zip(word, word[1:])), None]
         heap = [found * size + i for i, found in enumerate(joined) if found is not None]
         heapify(heap)
         while heap:

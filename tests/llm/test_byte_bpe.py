@@ -43,6 +43,15 @@ def test_ids_equal_the_library_and_decode_to_the_text(library, encoder):
         assert encoder.decode(ids).decode() == text
 
 
+def test_both_split_patterns_agree_on_every_latin_character(library, encoder):
+    rng = random.Random(5)
+    characters = [chr(i) for i in [*range(0x250), *range(0x2010, 0x2028), *range(0x2030, 0x205f)]]
+    for _ in range(2000):
+        text = "".join(rng.choices(characters, k=50)) + "".join(rng.choices(" 'sltvermd\n", k=20))
+        assert not encoder.not_latin(text) and encoder.latin(text) == encoder.any_script(text)
+        assert array.array("I", b"".join(encoder.encode([text]))).tolist() == library.encode_ordinary(text)
+
+
 def test_long_texts_are_split_in_segments_without_a_trace(library, encoder, monkeypatch):
     monkeypatch.setattr(byte_bpe, "SEGMENT", 7)
     for text in ODD + random_texts(300):
