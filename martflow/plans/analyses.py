@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martflow.functions.dates import to_day
-from martflow.operators import funnel, logs, purchases
+from martflow.functions.dates import month_start, to_day
+from martflow.operators import funnel, logs, marketing, model, purchases
 from martflow.plans.components import stored
 from martflow.plans.inputs import Inputs
 from martflow.plans.workspace import new_warehouse
@@ -44,3 +45,21 @@ def repeat_purchase_curve(spark: SparkSession, root: str, day: Day = None) -> Da
     """How long customers take to order again, as of D."""
     src = Inputs(spark, root)
     return purchases.repeat_purchase_curve(src.table("order_info"), src.day(day))
+
+
+def campaign_performance(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
+    """Adverts, orders and payments of every campaign of D, to date."""
+    src = Inputs(spark, root)
+    d = src.day(day)
+    links = src.table("activity_order").where(F.col("dt") <= F.lit(d))
+    return marketing.campaign_performance(src.table("activity_info"), marketing.advert_counts(src.lines(None, d)), links, src.merged_orders(d), d)
+
+
+def sales_cube(spark: SparkSession, root: str, day: Day = None) -> DataFrame:
+    """Sales of D's month to date by province, category and brand, with every subtotal."""
+    src = Inputs(spark, root)
+    d = src.day(day)
+    first = month_start(d)
+    month = F.col("dt").between(F.lit(first), F.lit(d))
+    paths = marketing.catalogue_paths(src.table("sku_info").where(month), src.table("base_lookup").where(month))
+    return marketing.sales_cube(model.fact_order_detail(src.table("order_detail"), src.table("order_info"), first, d), paths, d)

@@ -991,3 +991,43 @@ ORDERED_FUNNEL = _q(LINE_KINDS, ENVELOPES, """steps AS (
     WHERE a.step = 1 AND a.product_id <> '' GROUP BY 1""")
 
 REFERENCE_SQL.update({"cart_price_at_order": CART_PRICE_AT_ORDER, "ordered_funnel": ORDERED_FUNNEL})
+
+CAMPAIGN_PERFORMANCE = _q(DAY, LINE_KINDS.replace("app_log", "(SELECT line, max(dt) AS dt FROM app_log WHERE dt <= (SELECT d FROM p) GROUP BY line)"),
+                          ENVELOPES, BASE_EVENTS, """ads AS (
+    SELECT json_extract_string(event_json, '$.activityId') AS activity, json_extract_string(event_json, '$.action') AS action
+    FROM base_events WHERE event_name = 'ad'),
+  sales AS (
+    SELECT l.activity_id, count(*) AS orders, count(m.payment_time) AS paid,
+      sum(m.final_total_amount) FILTER (m.payment_time IS NOT NULL) AS amount,
+      sum(m.benefit_reduce_amount) FILTER (m.payment_time IS NOT NULL) AS discount
+    FROM (SELECT DISTINCT order_id, activity_id FROM activity_order WHERE dt <= (SELECT d FROM p)) l
+    JOIN (SELECT o.id, max(s.operate_time) FILTER (s.order_status = '1002') AS payment_time,
+                 arg_max(o.final_total_amount, o.dt) AS final_total_amount, arg_max(o.benefit_reduce_amount, o.dt) AS benefit_reduce_amount
+          FROM order_info o JOIN order_status_log s ON s.order_id = o.id AND s.dt = o.dt
+          WHERE o.dt <= (SELECT d FROM p) GROUP BY o.id) m ON m.id = l.order_id
+    GROUP BY 1)""", body="""
+    SELECT a.id, a.activity_name, coalesce(c.shown, 0) AS shown_count, coalesce(c.clicked, 0) AS clicked_count,
+      c.clicked::DOUBLE / nullif(c.shown, 0) AS click_rate, coalesce(s.orders, 0) AS order_count, coalesce(s.paid, 0) AS paid_count,
+      coalesce(s.amount, 0)::DECIMAL(38,2) AS paid_amount, coalesce(s.discount, 0)::DECIMAL(38,2) AS discount_amount, a.dt
+    FROM (SELECT DISTINCT id, activity_name, dt FROM activity_info WHERE dt = (SELECT d FROM p)) a
+    LEFT JOIN (SELECT activity, count(*) FILTER (action = '1') AS shown, count(*) FILTER (action = '2') AS clicked
+               FROM ads GROUP BY 1) c ON c.activity = a.id::VARCHAR
+    LEFT JOIN sales s ON s.activity_id = a.id""")
+
+SALES_CUBE = _q(DAY, """days AS (SELECT date_trunc('month', d)::DATE AS first, d AS last FROM p),
+  skus AS (SELECT DISTINCT s.dt, s.id, s.tm_id, c2.parent_id AS category1_id FROM sku_info s
+    JOIN base_lookup t ON t.kind = 'base_trademark' AND t.id = s.tm_id AND t.dt = s.dt
+    JOIN base_lookup u ON u.kind = 'spu_info' AND u.id = s.spu_id AND u.dt = s.dt
+    JOIN base_lookup c3 ON c3.kind = 'base_category3' AND c3.id = s.category3_id AND c3.dt = s.dt
+    JOIN base_lookup c2 ON c2.kind = 'base_category2' AND c2.id = c3.parent_id AND c2.dt = s.dt
+    JOIN base_lookup c1 ON c1.kind = 'base_category1' AND c1.id = c2.parent_id AND c1.dt = s.dt)""", body="""
+    SELECT grouping(o.province_id) = 0 AS by_province, grouping(s.category1_id) = 0 AS by_category, grouping(s.tm_id) = 0 AS by_brand,
+      o.province_id, s.category1_id, s.tm_id, count(DISTINCT l.order_id) AS order_count, count(DISTINCT l.user_id) AS buyer_count,
+      sum(l.sku_num)::BIGINT AS sku_num, sum((l.order_price * l.sku_num)::DECIMAL(16,2))::DECIMAL(38,2) AS total_amount, (SELECT d FROM p) AS dt
+    FROM (SELECT DISTINCT * FROM order_detail) l
+    JOIN (SELECT DISTINCT dt, id, province_id FROM order_info) o ON o.id = l.order_id AND o.dt = l.dt
+    JOIN skus s ON s.id = l.sku_id AND s.dt = l.dt
+    WHERE l.dt BETWEEN (SELECT first FROM days) AND (SELECT last FROM days)
+    GROUP BY CUBE (o.province_id, s.category1_id, s.tm_id) HAVING count(*) > 0""")
+
+REFERENCE_SQL.update({"campaign_performance": CAMPAIGN_PERFORMANCE, "sales_cube": SALES_CUBE})
