@@ -101,7 +101,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = _documents(spark, root).select(
         "doc_id", "text", F.coalesce(_fold(F.col("doc_id"), 5) == 0, F.lit(False)).alias("held_out"))
     labels = read_input(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = ranking.train(docs.where("not held_out").join(labels, "doc_id").select("doc_id", "text", "label"), GOOD_FROM)
+    seen = docs.where("not held_out").select("doc_id", ranking.features(F.col("text")).alias("x"))
+    model = ranking.train(seen.join(labels, "doc_id"), GOOD_FROM)
     scored = docs.select("doc_id", "held_out", ranking.quality(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
 

@@ -15,34 +15,59 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.llm.features import sample_each, style, vectors
+from martflow.llm.features import style, vectors
 from martflow.llm.storage import stage
 
-#: Documents of each label that a model is fitted on by default.
-TRAINING_ROWS = 20_000
 #: Opponents that each training document meets.
 OPPONENTS = 5
+#: Parts of the random order of documents, each of which is numbered on its own.
+SLICES = 1024
+#: Inverse of the largest error, as a share of all scores, of the range that is searched for the threshold.
+ACCURACY = 10_000
 
 
-def preferences(points: DataFrame) -> DataFrame:
-    """``features, label`` from ``points(label, x)``: differences between good and bad documents, both ways round.
+def _numbered(points: DataFrame) -> DataFrame:
+    """``points`` with ``rank``, the place from 0 of each document among those of its label in a random order.
 
-    Documents of either label are put in a random order, and each of the more frequent label meets ``OPPONENTS``
-    of the other, in turn.
+    The order is that of a hash and the same in every run. It is cut into slices, so that no task sorts a whole label.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("x"))
-    ranked = points.withColumn("rank", F.row_number().over(order) - 1)
-    sizes = {r.label: r.n for r in points.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    many, few = sorted((0, 1), key=lambda label: -sizes.get(label, 0))
-    left = ranked.where(F.col("label") == many).select(F.col("x").alias("a"), F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(OPPONENTS - 1)), lambda i: (F.col("rank") * OPPONENTS + i) % max(1, sizes.get(few, 0)))).alias("rank"))
-    right = ranked.where(F.col("label") == few).select(F.col("x").alias("b"), "rank")
-    sign = 1.0 if many == 1 else -1.0
-    met = left.join(right, "rank").select(F.explode(F.array(F.lit(1.0), F.lit(0.0))).alias("label"), "a", "b")
-    turn = (F.col("label") * 2 - 1) * sign
+    mixed = points.withColumn("place", F.xxhash64("doc_id", "x")).withColumn("slice", F.pmod("place", F.lit(SLICES)))
+    sizes = mixed.groupBy("label", "slice").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("label").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("label", "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("label", "slice").orderBy("place"))
+    return mixed.join(starts, ["label", "slice"]).select("label", "x", (F.col("start") + within - 1).alias("rank"))
+
+
+def preferences(points: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """``features, label`` from ``points(doc_id, label, x)``: differences between good and bad documents.
+
+    Each document of the more frequent label meets ``OPPONENTS`` of the other, which take turns in groups of that size.
+    Every other difference is taken the other way round, with label 0. ``sizes`` counts the documents of both labels.
+    """
+    many, few = sorted((0, 1), key=lambda label: -sizes[label])
+    groups = -(-sizes[few] // OPPONENTS)
+    ranked = _numbered(points)
+    left = ranked.where(F.col("label") == many).select(F.col("x").alias("a"), (F.col("rank") % groups).alias("group"))
+    # The first documents also fill up the last group.
+    seats = F.explode(F.sequence("rank", F.lit(groups * OPPONENTS - 1).cast("long"), F.lit(sizes[few]).cast("long")))
+    right = ranked.where(F.col("label") == few).select(F.col("x").alias("b"), seats.alias("seat")).withColumn(
+        "group", F.floor(F.col("seat") / OPPONENTS))
+    met = left.join(right, "group").select("a", "b", (F.col("seat") % 2).cast("double").alias("label"))
+    turn = (F.col("label") * 2 - 1) * (1.0 if many == 1 else -1.0)
     return met.select("label", array_to_vector(F.zip_with("a", "b", lambda a, b: (a - b) * turn)).alias("features"))
 
 
+def _gap(scores: DataFrame, size: int, below: int) -> float:
+    """Half way between the scores on both sides of the place that has ``below`` of all ``size`` scores before it."""
+    ends = [max(0.0, (below - 1) / size - 2 / ACCURACY), min(1.0, (below + 1) / size + 2 / ACCURACY)]
+    low, high = scores.agg(F.percentile_approx("score", ends, ACCURACY)).first()[0]
+    # Only the scores near that place are put in order.
+    before, near = scores.agg(F.count_if(F.col("score") < low), F.count_if(F.col("score").between(low, high))).first()
+    places = [(below - 1 - before) / (near - 1), (below - before) / (near - 1)]
+    return sum(scores.where(F.col("score").between(low, high)).agg(F.percentile("score", F.array(*map(F.lit, places)))).first()[0]) / 2
+
+
 class QualityModel:
     """Linear scores; ``threshold`` is the score at which a document is as good as rejected."""
 
@@ -55,28 +80,26 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(margin + np.log(self.level / (1 - self.level)), -50, 50))))
 
 
-def train(labelled: DataFrame, level: float, rows: int = TRAINING_ROWS) -> QualityModel:
-    """A model from ``labelled(doc_id, text, label)``, label 1 for good and 0 for bad; other labels are ignored.
+def features(text: Column) -> Column:
+    """What a model sees of each whole text; a null text counts as empty."""
+    return vectors(text, style)
+
+
+def train(labelled: DataFrame, level: float) -> QualityModel:
+    """A model from all of ``labelled(doc_id, text, label)``, label 1 for good and 0 for bad; other labels are ignored.
 
-    It is fitted on all documents of a label, or about ``rows`` of them if there are more, so a rare label is learned too;
-    the threshold counts either label by its share of all documents. Without documents of both labels all texts score ``level``.
+    Instead of ``text`` there may be its ``features`` as ``x``, which are shorter to join with labels.
+    Without documents of both labels all texts score ``level``.
     """
-    labelled = labelled.where("label in (0, 1)")
-    sampled = sample_each(labelled, "label", rows)
-    points = stage(sampled.select("label", vectors(F.col("text"), style).alias("x")), "quality-training")
-    total, used = ({r.label: r["count"] for r in table.groupBy("label").count().collect()} for table in (labelled, points))
-    if len(used) < 2:
+    x = F.col("x") if "x" in labelled.columns else features(F.col("text"))
+    points = stage(labelled.where("label in (0, 1)").select("doc_id", "label", x.alias("x")), "quality-training")
+    sizes = {r.label: r["count"] for r in points.groupBy("label").count().collect()}
+    if len(sizes) < 2:
         return QualityModel(np.zeros(len(style(b""))), 0.0, level)
-    fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=100).fit(stage(
-        preferences(points).select("label", vector_to_array("features").alias("x")), "preferences").select("label", array_to_vector("x").alias("features")))
-    weights = fitted.coefficients.toArray()
-    stands_for = {label: round(100 * total[label] / used[label]) for label in used}
-    scores = points.select(F.when(F.col("label") == 0, stands_for[0]).otherwise(stands_for[1]).alias("stands_for"), F.aggregate(F.zip_with("x", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w),
-                                       F.lit(0.0), lambda total, x: total + x).alias("score"))
-    # Half way between the scores on both sides of the place where as many documents are left out as are bad.
-    bad, last = used[0] * stands_for[0], sum(used[label] * stands_for[label] for label in used) - 1
-    around = scores.agg(F.percentile("score", F.array(F.lit((bad - 1) / last), F.lit(bad / last)), F.col("stands_for"))).first()[0]
-    return QualityModel(weights, sum(around) / 2, level)
+    fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=100).fit(preferences(points, sizes))
+    scores = fitted.transform(points.select(array_to_vector("x").alias("features"))).select(
+        vector_to_array("rawPrediction")[1].alias("score"))
+    return QualityModel(fitted.coefficients.toArray(), _gap(scores, sum(sizes.values()), sizes[0]), level)
 
 
 def quality(text: Column, model: QualityModel) -> Column:

@@ -290,5 +290,25 @@ def test_quality_of_held_out_texts(spark, sf01):
 def test_a_rare_label_is_learned_from_a_large_table(spark):
     good = spark.range(200_000).selectExpr("id AS doc_id", "concat('the weather of day ', id, ' was mild and dry') AS text", "1 AS label")
     bad = spark.range(5).selectExpr("-id - 1 AS doc_id", "concat('$$$ !!! ', id, ' ### BUY ###') AS text", "0 AS label")
-    model = ranking.train(good.union(bad), 0.3, rows=2000)
+    model = ranking.train(good.union(bad), 0.3)
     assert model.score(b"$$$ !!! 77 ### BUY ###") < 0.3 <= model.score(b"the weather of day 5 was mild and dry")
+
+
+def test_as_many_texts_are_rejected_as_are_labelled_bad_in_a_large_table(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "pmod(hash(id, 1), 60) AS marks", "sha2(string(id), 256) AS code").selectExpr(
+        "doc_id", "concat(repeat('ab ', 1 + pmod(hash(code), 90)), code, repeat('!', marks)) AS text",
+        "int(pmod(hash(code, 2), 80) > marks) AS label").localCheckpoint()
+    model = ranking.train(docs, 0.3)
+    rejected = docs.where(ranking.quality(F.col("text"), model) < 0.3).count()
+    assert abs(rejected - docs.where("label = 0").count()) <= 2
+
+
+def test_every_document_takes_part_in_preferences(spark):
+    for good, bad in ((3000, 1203), (4, 900), (1, 1)):
+        points = spark.range(good + bad).selectExpr("id AS doc_id", f"int(id < {good}) AS label", f"IF(id < {good}, array(double(id), 0D), array(0D, double(id))) AS x")
+        met = [(r.label, *r.features) for r in ranking.preferences(points, {1: good, 0: bad}).collect()]
+        met = [(a, -b) if label else (-a, b) for label, a, b in met]
+        assert len(met) == 5 * max(good, bad)
+        assert {a for a, _ in met} == set(range(good)) and {b for _, b in met} == set(range(good, good + bad))
+        often = collections.Counter(pair[int(good >= bad)] for pair in met)
+        assert max(often.values()) - min(often.values()) <= -(-max(good, bad) * 5 // min(good, bad))
