@@ -2,7 +2,7 @@
 
 A logistic regression over byte trigrams tells language families apart. Within a family, where
 languages share much of their spelling, one linear support vector machine per pair of languages
-votes. Both are trained with Spark ML on a bounded sample of each language.
+votes. Both are trained with Spark ML on all labelled documents.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.features import sample_each, trigrams, vectors
+from martflow.llm.features import trigrams, vectors
 from martflow.llm.storage import stage
 
 #: ISO 639-1 codes by family; a language that is not listed is a family of its own.
@@ -27,8 +27,6 @@ FAMILIES = {
     "slavic": ("be", "bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
 }
 SIZE = 1024
-#: Labelled documents of each language that a model is trained on, unless told otherwise.
-ROWS_PER_LANGUAGE = 4000
 UNKNOWN = "und"
 
 
@@ -65,14 +63,12 @@ class LanguageModel:
         return language, float(chance / (1 + np.exp(-2 * min(margins[language], 50))))
 
 
-def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
-    """A model from ``labelled(doc_id, text, lang)``; null labels are ignored, no labels give a model that knows none.
-
-    About ``rows_per_language`` documents of each language are used, and all of a language that has
-    fewer, so a rare language is learned however large the others are.
-    """
-    rows = sample_each(labelled.where("lang is not null"), "lang", rows_per_language)
-    rows = stage(rows.select("lang", vectors(F.col("text"), lambda t: trigrams(t, SIZE)).alias("x")), "language-training")
+def train(labelled: DataFrame) -> LanguageModel:
+    """A model from all of ``labelled(doc_id, text, lang)``; null labels are ignored, no labels give a model that knows none."""
+    # Single precision halves the stored table and the batches that its readers hold.
+    x = vectors(F.col("text"), lambda t: trigrams(t, SIZE)).cast("array<float>")
+    rows = labelled.where("lang is not null").select("lang", x.alias("x"))
+    rows = stage(rows, "language-training")
     known = sorted(r.lang for r in rows.select("lang").distinct().collect())
     languages: dict[str, list[str]] = {}
     for name in known:

@@ -280,6 +280,12 @@ def test_a_rare_language_is_learned_from_a_large_table(spark):
     assert model.predict("päivän sää".encode())[0] == "fi" and model.predict(b"the weather")[0] == "en"
 
 
+def test_confidence_follows_the_shares_of_all_documents(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'the same text' AS text", "IF(id % 5 = 0, 'fi', 'en') AS lang")
+    language_, score = language.train(docs).predict(b"the same text")
+    assert language_ == "en" and score == pytest.approx(0.8, abs=0.01)
+
+
 def test_quality_of_held_out_texts(spark, sf01):
     found = queries.quality_scores(spark, sf01).join(spark.read.parquet(os.path.join(sf01, "labels.parquet")), "doc_id")
     assert found.where("held_out").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.95
