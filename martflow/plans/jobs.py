@@ -123,6 +123,12 @@ def _base_events(lines: DataFrame) -> DataFrame:
         "event_type", F.when(name.isin(list(events.EVENT_TABLES)), name).otherwise("other"))
 
 
+def day_lines(spark: SparkSession, source: str, day: _dt.date) -> DataFrame:
+    """Landed lines of D, dealt out to all cores: one day often lies in a single part of the landed file."""
+    lines = read_input(spark, source, "app_log").where(F.col("dt") == F.lit(day))
+    return lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def log_detail_day(spark: SparkSession, source: str, wh: Warehouse, day: _dt.date) -> DataFrame:
     """Launch table, base event table and ten typed event tables for arrival day D.
 
@@ -130,10 +136,10 @@ def log_detail_day(spark: SparkSession, source: str, wh: Warehouse, day: _dt.dat
     read back: each typed table reads only its own type's files instead
     of re-parsing the envelopes or rescanning the whole day.
     """
-    lines = read_input(spark, source, "app_log").where(F.col("dt") == F.lit(day))
+    lines = day_lines(spark, source, day)
     parsed = _base_events(lines)
     together([
-        lambda: wh.write_day(logs.parse_launches(lines), "dwd/parse_launches", day),
+        lambda: wh.write_day(logs.parse_launches(lines).hint("rebalance"), "dwd/parse_launches", day),
         lambda: wh.write_day(parsed, "dwd/explode_events", day, partition_by=["event_type"])])
     base = wh.read_day("dwd/explode_events", day, schema=parsed.drop("dt").schema)
     # The filter on the type prunes to that type's folder of the day.

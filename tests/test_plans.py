@@ -4,12 +4,14 @@ read only the columns they need, and never plan an all-pairs join."""
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from martflow.plans import jobs, ranges
 from martflow.plans import queries as q
-from martflow.plans import ranges
 
 DAY_QUERIES = ["clean_log_lines", "parse_launches", "explode_events", "display_events",
                "device_daily", "user_daily", "sku_daily", "coupon_daily", "sale_detail_daily",
@@ -60,3 +62,11 @@ def test_fact_reads_are_pruned(spark, sf001):
 def test_range_reports_build_no_device_day_grid(spark, sf001):
     text = plan(ranges.device_reports_range(spark, sf001))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_lines_of_one_day_are_parsed_by_many_tasks(spark, tmp_path):
+    day = dt.date(2025, 6, 1)
+    lines = spark.range(1000).select(F.col("id").cast("string").alias("line"), F.lit(day).alias("dt"))
+    lines.coalesce(1).write.parquet(f"{tmp_path}/app_log.parquet")
+    filled = jobs.day_lines(spark, str(tmp_path), day).select(F.spark_partition_id()).distinct().count()
+    assert filled == int(spark.conf.get("spark.sql.shuffle.partitions"))
