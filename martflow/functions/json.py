@@ -18,8 +18,15 @@ def string_struct(keys: list[str]) -> T.StructType:
 
 
 def json_fields(text: Column, keys: list[str]) -> Column:
-    """Parse ``text`` into a struct holding ``keys`` as strings; NULL unless it is one valid JSON value."""
-    return F.when(is_one_value(text), F.from_json(text, string_struct(keys), STRICT))
+    """Parse ``text`` into a struct holding ``keys`` as strings; NULL unless it is one valid JSON value.
+
+    An object is read as the only element of an array, which checks and parses it in one go.
+    """
+    fields = string_struct(keys)
+    rows = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(fields), STRICT)
+    # The lambda names the parsed array, so that it is not parsed once for each use.
+    only = F.get(F.transform(F.array(rows), lambda r: F.when(F.size(r) == 1, F.get(r, F.lit(0)))), F.lit(0))
+    return F.when(text.startswith("{"), only).otherwise(F.when(is_one_value(text), F.from_json(text, fields, STRICT)))
 
 
 #: Options under which the parser accepts only standard JSON.

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.json import is_one_value, json_fields
+from martflow.functions.json import is_one_value, json_fields, string_struct
 from martflow.functions.text import (
     is_braced,
     is_envelope_line,
@@ -114,11 +114,8 @@ def parse_launches(lines: DataFrame) -> DataFrame:
 
 
 def _common_from_variant() -> list[Column]:
-    """The 17 device columns of the envelope variant ``v``'s ``cm`` object; '' when absent."""
-    return [
-        F.coalesce(F.try_variant_get(F.col("v"), f"$.cm.{key}", "string"), F.lit("")).alias(name)
-        for key, name in COMMON_FIELDS
-    ]
+    """The 17 device columns of an envelope's ``cm`` object; '' when absent."""
+    return [F.coalesce(F.col("cm")[key], F.lit("")).alias(name) for key, name in COMMON_FIELDS]
 
 
 def _events_array(v: Column) -> Column:
@@ -133,8 +130,7 @@ def _length(arr: Column) -> Column:
 
 def _is_event(e: Column) -> Column:
     """An ``et`` element that is a JSON object holding both ``en`` and ``kv``."""
-    return (F.schema_of_variant(e).startswith("OBJECT")
-            & F.try_variant_get(e, "$.en", "string").isNotNull()
+    return (F.try_variant_get(e, "$.en", "string").isNotNull()  # only objects have keys
             & F.try_variant_get(e, "$.kv", "variant").isNotNull())
 
 
@@ -147,14 +143,19 @@ def _allow_repeated_keys(lines: DataFrame) -> None:
 
 
 def _parsed_envelopes(lines: DataFrame) -> DataFrame:
-    """Kept envelopes as (line, server_time, body, v variant of the body, dt); v is NULL if unparseable."""
+    """Kept envelopes as (line, server_time, body, v variant of the body, cm its device fields, dt); v is NULL if unparseable.
+
+    The body is parsed as the only element of an array, as the parser ignores what follows a value.
+    """
     _allow_repeated_keys(lines)
-    return envelope_lines(lines).select(
+    parsed = envelope_lines(lines).select(
         "line", F.substring("line", 1, 13).alias("server_time"),
         _envelope_body(F.col("line")).alias("body"),
         "dt",
-    ).withColumn("body", F.when(is_one_value(F.col("body")), F.col("body"))
-                 ).select("line", "server_time", "body", F.try_parse_json("body").alias("v"), "dt")
+    ).withColumn("values", F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))))
+    first, second = (F.try_variant_get("values", f"$[{i}]", "variant") for i in (0, 1))
+    device = F.try_variant_get("v", "$.cm", string_struct([key for key, _ in COMMON_FIELDS]).simpleString())
+    return parsed.select("line", "server_time", "body", F.when(second.isNull(), first).alias("v"), "dt").withColumn("cm", device)
 
 
 def parse_envelopes(lines: DataFrame) -> DataFrame:
@@ -195,7 +196,7 @@ def timed_events(lines: DataFrame) -> DataFrame:
         *COMMON_COLUMNS, F.from_json(F.col("p.t"), "ett string, en string, kv string").alias("ev"),
         F.try_variant_get(F.col("p.e"), "$.kv", "variant").alias("kv"), "server_time", "dt")
     # The string-typed parse drops a text's quotes and turns null into NULL.
-    bare = F.schema_of_variant("kv").isin("STRING", "VOID")
+    bare = F.schema_of_variant("kv").rlike("^(STRING|VOID)$")
     payload = F.when(bare, F.to_json("kv")).otherwise(F.col("ev.kv"))
     return events.select(*COMMON_COLUMNS, F.col("ev.en").alias("event_name"),
                          payload.alias("event_json"), "server_time", "dt", F.col("ev.ett").alias("event_time"))

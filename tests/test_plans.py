@@ -10,6 +10,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from martflow.operators import logs
 from martflow.plans import jobs, ranges
 from martflow.plans import queries as q
 
@@ -70,3 +71,10 @@ def test_lines_of_one_day_are_parsed_by_many_tasks(spark, tmp_path):
     lines.coalesce(1).write.parquet(f"{tmp_path}/app_log.parquet")
     filled = jobs.day_lines(spark, str(tmp_path), day).select(F.spark_partition_id()).distinct().count()
     assert filled == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_envelopes_are_parsed_once_and_device_fields_read_together(spark):
+    lines = spark.createDataFrame([("x", dt.date(2025, 6, 1))], "line string, dt date")
+    plan = logs.explode_events(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$.cm") == 1
+    assert plan.count("from_json(") == 2  # the texts of the events, then each event
