op1_pseudonyms: search texts for personal data once, with fewer patterns per place

Symptom: Pseudonymising texts spent most of its time on texts and places without any personal data.
Evidence: One stage took all the time, 1,521 JVM CPU seconds a GB over 0.10 GB (51,282 documents). Every text was searched twice, and at each character every pattern was tried.
Fix: All patterns but the one for email addresses are tried only at a digit, a plus sign or a bracket, where they start. Only texts with a match are searched again, to split them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1130 -> 237 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 91 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11922 -> 1185 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 262 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 564 -> 155 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 51 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -37,6 +37,9 @@ PATTERNS = {
     "national": r"(?<!\d)(?<!\d[.,:/-])(?:(?:1[ \xA0.-])?(?:\(\d{3}\)[ \xA0-]?|[2-9]\d\d[ \xA0./-])\d{3}[ \xA0.-]\d{4}"
                 rf"|(?=\(0\d{{1,4}}\)|0[1-9]\d{{0,3}}[ \xA0./-])\(?0(?:{GAP}\d){{8,10}})(?!\d)",
 }
+#: The patterns as one search. All but email addresses start with a digit, a plus sign or a bracket; testing
+#: that first spares most places of a text their patterns.
+SEARCH = PATTERNS["email"] + r"|(?=[\d+(])(?:" + "|".join(p for kind, p in PATTERNS.items() if kind != "email") + ")"
 FIRST_DAY = "1700-01-01"
 #: Days of the 400 years from FIRST_DAY on, as two factors.
 DAYS = (189, 773)
@@ -155,13 +158,12 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     A null text stays null with 0 replacements; values that fail validation stay as they are. Columns
     other than ``text`` are not looked at. No shuffle, and only matches cost more than the search.
     """
-    pattern = "|".join(PATTERNS.values())
     text = F.col("doc.text")
-    rows = docs.select(F.struct("*").alias("doc")).select(
-        "doc", F.split(text, pattern).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+    rows = docs.select(F.struct("*").alias("doc")).select("doc", F.regexp_extract_all(text, F.lit(SEARCH), F.lit(0)).alias("found"))
     replaced = F.transform("found", lambda x: F.struct(x.alias("old"), pseudonym(x, key).alias("new")))
-    rows = rows.select("doc", "between", F.when(F.size("found") > 0, replaced).otherwise(
+    rows = rows.select("doc", F.when(F.size("found") > 0, replaced).otherwise(
         F.array().cast("array<struct<old:string,new:string>>")).alias("found"))
-    joined = F.array_join(F.flatten(F.zip_with("between", "found", lambda part, x: F.array(
+    joined = F.array_join(F.flatten(F.zip_with(F.split(text, SEARCH), "found", lambda part, x: F.array(
         part, F.coalesce(x["new"], x["old"], F.lit(""))))), "")
-    return rows.select("doc", joined.alias("safe_text"), F.size(F.filter("found", lambda x: x["new"].isNotNull())).alias("n_replaced"))
+    return rows.select("doc", F.when(F.size("found") > 0, joined).otherwise(text).alias("safe_text"),
+                       F.size(F.filter("found", lambda x: x["new"].isNotNull())).alias("n_replaced"))

@@ -254,6 +254,25 @@ def test_one_value_in_several_layouts_gets_one_pseudonym_in_those_layouts(spark)
     assert pseudonyms.pseudonymise(spark.createDataFrame([(others,)], "text string"), "k").first().safe_text == others
 
 
+def test_one_search_finds_what_the_patterns_find_in_turn(spark):
+    rng = random.Random(5)
+    # Made-up texts, dense in what may look like personal data.
+    parts = ["+1 (415) 555-0132", "(020) 7946 0958", "(0)", "10.0.0.1", "4111 1111 1111 1111", "31.12.1999", "a.b@c.org",
+             *"0123456789+()@.-/ ax\xa0é"]
+    texts = [(i, "".join(rng.choices(parts, k=rng.randrange(40)))) for i in range(2000)] + [(-1, None), (-2, ""), (-3, "no match"), (-3, "no match")]
+    docs = spark.createDataFrame(texts, "id int, text string")
+    plain = "|".join(pseudonyms.PATTERNS.values())
+    found, expected = (F.regexp_extract_all("text", F.lit(p), F.lit(0)) for p in (pseudonyms.SEARCH, plain))
+    assert docs.where(~found.eqNullSafe(expected)).count() == 0 and docs.where(F.size(expected) > 1).count() > 100
+    safe = pseudonyms.pseudonymise(docs, "k")
+    assert sorted((r.doc.id, r.safe_text, r.n_replaced) for r in safe.where("doc.id < -1").collect()) == [
+        (-3, "no match", 0), (-3, "no match", 0), (-2, "", 0)]
+    assert safe.where("doc.id = -1").select("safe_text", "n_replaced").first() == (None, 0)
+    # Only digits change in a text without email addresses, and each stays in its place.
+    safe_layout, layout = (F.regexp_replace(c, r"\d+", "0") for c in ("safe_text", "doc.text"))
+    assert safe.where(~safe_layout.eqNullSafe(layout) & ~F.col("doc.text").contains("@")).count() == 0
+
+
 def test_recounting_edits_equals_counting_anew(tokenizer):
     rng = random.Random(11)
     with open(queries.tokenizer_path(), encoding="utf-8") as file:
