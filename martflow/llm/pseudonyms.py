@@ -8,6 +8,8 @@ every document, so equal values stay linked and different ones stay apart.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,12 +66,20 @@ def permute(value: Column, left: Column | int, right: Column | int, key: str, ki
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), exact, step, lambda s: s["a"] * right + s["b"])
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _digits(digits: Column, key: str, kind: str) -> Column:
     """A string of up to 18 digits permuted among those of its length."""
-    length = F.length(digits)
-    right = F.rpad(F.lit("1"), F.floor(length / 2).cast("int") + 1, F.lit("0")).cast("long")
-    left = F.rpad(F.lit("1"), (length - F.floor(length / 2)).cast("int") + 1, F.lit("0")).cast("long")
-    return F.lpad(permute(digits.cast("long"), left, right, key, kind).cast("string"), length, F.lit("0"))
+    def permuted(digits: Column) -> Column:
+        length = F.length(digits)
+        right = F.rpad(F.lit("1"), F.floor(length / 2).cast("int") + 1, F.lit("0")).cast("long")
+        left = F.rpad(F.lit("1"), (length - F.floor(length / 2)).cast("int") + 1, F.lit("0")).cast("long")
+        return F.lpad(permute(digits.cast("long"), left, right, key, kind).cast("string"), length, F.lit("0"))
+
+    return _once(digits, permuted)
 
 
 def _fill(found: Column, digits: Column) -> Column:
@@ -121,7 +131,8 @@ def _card(found: Column, key: str) -> Column:
     number = F.when(F.call_function("luhn_check", plain), plain).when(
         (F.length(found) > F.length(plain)) & F.call_function("luhn_check", first), first)
     body = _digits(F.substring(number, F.lit(1), F.length(number) - 1), key, "card")
-    card = F.get(F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))), lambda x: F.call_function("luhn_check", x)), F.lit(0))
+    card = _once(body, lambda body: F.get(F.filter(F.transform(
+        F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))), lambda x: F.call_function("luhn_check", x)), F.lit(0)))
     return _fill(found, F.concat(card, F.substring(plain, F.length(number) + 1, F.length(plain))))
 
 

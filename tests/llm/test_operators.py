@@ -273,6 +273,11 @@ def test_one_search_finds_what_the_patterns_find_in_turn(spark):
     assert safe.where(~safe_layout.eqNullSafe(layout) & ~F.col("doc.text").contains("@")).count() == 0
 
 
+def test_a_pseudonym_reads_its_digits_once(spark):
+    made = str(pseudonyms._digits(F.col("found_digits"), "k", "phone"))
+    assert made.count("found_digits") == 1
+
+
 def test_recounting_edits_equals_counting_anew(tokenizer):
     rng = random.Random(11)
     with open(queries.tokenizer_path(), encoding="utf-8") as file:
