silent_devices: trim only the log lines that need it

Symptom: Reading the log took most of the CPU time of silent_devices, and the time a line cost rose with the size of the log.
Evidence: The check of a line trimmed it several times over, and trimming goes over the whole text and builds arrays of its length. Finding the launch lines among 531,181 lines took about 3.5 s, against 1.1 to 1.3 s for reading them (local session).
Fix: A line whose first and last characters are already braces is taken as it is; only others are trimmed. All queries that read log lines use this check.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 262 -> 178 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 931 -> 377 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.54 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 248 -> 189 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -34,11 +34,15 @@ def _envelope_body(line: Column) -> Column:
 
 
 def _kind(line: Column) -> Column:
-    """'event', 'launch' or NULL (malformed) for one raw line."""
+    """'event', 'launch' or NULL (malformed) for one raw line.
+
+    Most lines have nothing to trim. Those are told by their first and last character, as trimming goes over the whole text.
+    """
     envelope = is_envelope_line(line)
     launch = (~envelope) & F.coalesce(line.contains("start"), F.lit(False)) \
-        & is_braced(strip_control(line))
-    return (F.when(envelope & is_braced(_envelope_body(line)), F.lit("event"))
+        & (is_braced(line) | is_braced(strip_control(line)))
+    bare_body = (F.substring(line, 15, 1) == "{") & line.endswith("}")
+    return (F.when(envelope & (bare_body | is_braced(_envelope_body(line))), F.lit("event"))
             .when(launch, F.lit("launch")))
 
 
@@ -108,8 +112,9 @@ def parse_launches(lines: DataFrame) -> DataFrame:
     """
     keys = [k for k, _ in COMMON_FIELDS] + LAUNCH_FIELDS
     names = COMMON_COLUMNS + LAUNCH_FIELDS
-    parsed = launch_lines(lines).select(
-        json_fields(strip_control(F.col("line")), keys).alias("j"), "dt")
+    line = F.col("line")
+    record = F.when(is_braced(line), line).otherwise(strip_control(line))
+    parsed = launch_lines(lines).select(json_fields(record, keys).alias("j"), "dt")
     return parsed.select(*[F.col("j")[k].alias(n) for k, n in zip(keys, names)], "dt")
 
 

@@ -165,3 +165,13 @@ def test_quality_counts_agree_with_the_parsers_on_trailing_text(spark):
     quality = logs.log_quality(lines).first()
     blank = logs.parse_launches(lines).where("mid_id IS NULL").count()
     assert (quality.bad_launch_json, quality.events) == (blank, logs.explode_events(lines).count()) == (2, 1)
+
+
+def test_padding_does_not_change_what_a_line_is(spark):
+    bare = [launch(), launch(), envelope([])]
+    padded = ["\x00 " + launch() + "\t\n", envelope([]) + "|", TS + "| " + json.dumps({"cm": {}}) + " \x1f||"]
+    neither = [None, "", "{", "}", TS + "|", TS + "|{", TS + "|}", launch() + "|", "x" + launch()]
+    kept = logs.clean_log_lines(frame(spark, bare + padded + neither))
+    assert sorted(r.line for r in kept.collect()) == sorted(bare + padded)
+    launches = logs.parse_launches(frame(spark, [launch(), launch(), "\x00 " + launch() + "\t\n", None, ""]))
+    assert launches.count() == 3 and launches.distinct().count() == 1

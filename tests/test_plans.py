@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,3 +79,9 @@ def test_envelopes_are_parsed_once_and_device_fields_read_together(spark):
     plan = logs.explode_events(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("$.cm") == 1
     assert plan.count("from_json(") == 2  # the texts of the events, then each event
+
+
+def test_log_lines_with_nothing_to_trim_are_not_trimmed(spark, sf001):
+    """Trimming goes over a whole line, so the ends of the line itself are looked at first."""
+    text = plan(q.silent_devices(spark, sf001))
+    assert re.search(r"StartsWith\(line#\d+, \{\) AND EndsWith\(line#\d+, \}\)\) OR", text)
