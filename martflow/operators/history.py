report_export: compute the daily user rows of the member report once

Symptom: report_export read the log and the shop tables more often than its reports need.
Evidence: The member report's history counted users and days from two separate passes over the daily user rows, so two stages read and summed the same 96,815 rows.
Fix: One aggregate with grouping sets counts both, and days without users come from the calendar instead of a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 863 -> 492 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.35 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 3746 -> 1782 s, shuffle 0.63 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 18.65 -> 13.94 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 866 -> 552 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.35 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -133,27 +133,32 @@ def member_summary_history(user_daily: DataFrame, first: _dt.date, last: _dt.dat
 
     As of D, a user is known once its first daily row is on or before D, and
     paying once its first payment day is; those are running counts. Active,
-    new and new paying users are counts of that very day.
+    new and new paying users are counts of that very day. Users and days are
+    grouped in one pass, so the daily rows are computed once.
     """
     rows = user_daily.where(F.col("dt") <= F.lit(last))
-    per_user = rows.groupBy("user_id").agg(
+    online, paid = F.col("login_count") > 0, F.col("payment_count") > 0
+    grouped = rows.groupingSets([["user_id"], ["dt"]], "user_id", "dt").agg(
+        F.grouping("user_id").alias("is_day"),
         F.min("dt").alias("seen"),
-        F.min(F.when(F.col("login_count") > 0, F.col("dt"))).alias("login"),
-        F.min(F.when(F.col("payment_count") > 0, F.col("dt"))).alias("pay"))
-    firsts = per_user.select(F.explode(F.array(
-        F.struct(F.lit("users").alias("m"), F.col("seen").alias("dt")),
-        F.struct(F.lit("payment_users").alias("m"), F.col("pay").alias("dt")),
-        F.struct(F.lit("day_new_users").alias("m"), F.col("login").alias("dt")),
-        F.struct(F.lit("day_new_payment_users").alias("m"), F.col("pay").alias("dt")))).alias("e")
-    ).select("e.m", "e.dt").where(F.col("dt").isNotNull())
-    daily_active = rows.where(F.col("login_count") > 0).select(
-        F.lit("day_users").alias("m"), "dt")
-    counts = firsts.unionByName(daily_active).groupBy("dt").pivot(
+        F.min(F.when(online, F.col("dt"))).alias("login"),
+        F.min(F.when(paid, F.col("dt"))).alias("pay"),
+        F.count_if(online).alias("active"))
+
+    def mark(m: str, day: str, n: Column) -> Column:
+        return F.struct(F.lit(m).alias("m"), F.col(day).alias("dt"), n.cast("bigint").alias("n"))
+
+    one = F.lit(1)
+    marks = grouped.select(F.explode(
+        F.when(F.col("is_day") == 1, F.array(mark("day_users", "seen", F.col("active")))).otherwise(F.array(
+            mark("users", "seen", one), mark("payment_users", "pay", one),
+            mark("day_new_users", "login", one), mark("day_new_payment_users", "pay", one)))).alias("e")
+    ).select("e.*").where(F.col("dt").isNotNull())
+    every_day = _calendar(user_daily, first, last).select(
+        F.lit("day_users").alias("m"), "dt", F.lit(0).cast("bigint").alias("n"))
+    filled = marks.unionByName(every_day).groupBy("dt").pivot(
         "m", ["users", "payment_users", "day_new_users", "day_new_payment_users", "day_users"]
-    ).count()
-    days = _calendar(user_daily, first, last).unionByName(
-        counts.select("dt").where(F.col("dt") < F.lit(first)))
-    filled = days.join(counts, "dt", "left").na.fill(0)
+    ).agg(F.sum("n")).na.fill(0)
     upto = Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
     out = filled.select(
         "dt", "day_users", "day_new_users", "day_new_payment_users",

@@ -11,9 +11,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.operators import logs
+from martflow.operators import history, logs
 from martflow.plans import jobs, ranges
 from martflow.plans import queries as q
+from martflow.plans.inputs import Inputs
 
 DAY_QUERIES = ["clean_log_lines", "parse_launches", "explode_events", "display_events",
                "device_daily", "user_daily", "sku_daily", "coupon_daily", "sale_detail_daily",
@@ -85,3 +86,10 @@ def test_log_lines_with_nothing_to_trim_are_not_trimmed(spark, sf001):
     """Trimming goes over a whole line, so the ends of the line itself are looked at first."""
     text = plan(q.silent_devices(spark, sf001))
     assert re.search(r"StartsWith\(line#\d+, \{\) AND EndsWith\(line#\d+, \}\)\) OR", text)
+
+
+def test_member_history_reads_the_log_once(spark, sf001):
+    src = Inputs(spark, sf001)
+    day = src.day(None)
+    text = plan(history.member_summary_history(src.user_daily(None, day), src.first_day, day))
+    assert sum("app_log.parquet" in line for line in text.splitlines() if line.startswith("Location")) == 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from martflow.operators import reports
+from martflow.operators import history, reports
 
 D = dt.date(2024, 1, 21)  # a Sunday
 
@@ -139,3 +139,16 @@ def test_literal_topic_measures(spark):
     orig = topics.sku_topic(sku, catalogue, D, literal=True).first()
     assert (fixed.payment_count, fixed.payment_num, float(fixed.payment_amount)) == (1, 3, 30.0)
     assert (orig.payment_count, orig.payment_num, float(orig.payment_amount)) == (1, 1, 1.0)
+
+
+def test_member_history_counts_each_day(spark):
+    first, last = D, D + dt.timedelta(days=3)
+    rows = [(1, -2, 1, 0), (1, 0, 2, 1), (1, 0, 2, 1), (2, 1, 0, 0), (2, 3, 1, 1), (None, 1, 1, None), (None, 2, None, 1), (3, 9, 1, 1)]
+    days = spark.createDataFrame([(u, D + dt.timedelta(days=n), logins, paid) for u, n, logins, paid in rows],
+                                 "user_id long, dt date, login_count long, payment_count long")
+    columns = ("day_users", "day_new_users", "day_new_payment_users", "payment_users", "users")
+    found = history.member_summary_history(days, first, last).orderBy("dt")
+    assert [tuple(r[c] for c in columns) for r in found.collect()] == [
+        (2, 0, 1, 1, 1), (1, 1, 0, 1, 3), (0, 0, 1, 2, 3), (1, 1, 1, 3, 3)]
+    empty = history.member_summary_history(days.where("false"), first, last)
+    assert [tuple(r[c] for c in columns) for r in empty.collect()] == [(0,) * 5] * 4
